@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurel.plans import catalog, countries, rankings
-from laurel.sources.tables import Catalogue
+from laurel.plans import catalog, countries, load, publishing, quality, rankings
+from laurel.session import work_dir
+from laurel.sources.tables import Catalogue, read_sheet
 
 
 def _cat(spark: SparkSession, data_dir: str) -> Catalogue:
@@ -147,3 +148,81 @@ def country_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.country_detail(_cat(spark, data_dir))
+
+
+# The sheet load, step by step and whole.
+def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_sheet(spark, f"{data_dir.rstrip('/')}/award_sheet.parquet")
+
+
+def load_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.load_editions(_sheet(spark, data_dir))
+
+
+def load_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.load_categories(_sheet(spark, data_dir))
+
+
+def load_category_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheet = _sheet(spark, data_dir)
+    return load.load_category_editions(
+        load.category_edition_keys(sheet, load.load_categories(sheet)))
+
+
+def load_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.load_works(_sheet(spark, data_dir))
+
+
+def explode_nominees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.explode_nominees(_sheet(spark, data_dir)).select(
+        "sheet_row", "position", "name", "raw_id")
+
+
+def resolve_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    entity, _ = load.resolve_entities(load.explode_nominees(_sheet(spark, data_dir)))
+    return entity
+
+
+def load_nominations(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheet = _sheet(spark, data_dir)
+    return load.load_nominations(sheet, load.category_edition_keys(sheet, load.load_categories(sheet)))
+
+
+def load_nomination_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, resolved = load.resolve_entities(load.explode_nominees(_sheet(spark, data_dir)))
+    return load.load_nomination_links(resolved)
+
+
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheet = _sheet(spark, data_dir)
+    return load.load_rejects(sheet, load.load_editions(sheet))
+
+
+def full_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publishing.full_catalogue_load(spark, _sheet(spark, data_dir),
+                                          work_dir(spark, "catalogue"))
+
+
+# Checks of the sheet and the stored catalogue.
+def decode_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.decode_sentinels(_cat(spark, data_dir))
+
+
+def sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sheet_profile(_sheet(spark, data_dir))
+
+
+def drop_repeated_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.drop_repeated_sheet_rows(_sheet(spark, data_dir))
+
+
+def validate_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_sheet(_sheet(spark, data_dir))
+
+
+def catalogue_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.catalogue_integrity_check(_cat(spark, data_dir))
+
+
+def sheet_catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sheet_catalogue_changes(_sheet(spark, data_dir), _cat(spark, data_dir))
