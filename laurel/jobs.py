@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurel.plans import catalog, countries, load, publishing, quality, rankings
+from laurel.plans import analytics, catalog, countries, load, publishing, quality, rankings
 from laurel.session import work_dir
 from laurel.sources.tables import Catalogue, read_sheet
 
@@ -226,3 +226,72 @@ def catalogue_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sheet_catalogue_changes(_sheet(spark, data_dir), _cat(spark, data_dir))
+
+
+# Scorecards, timelines, relations and sketches.
+def work_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.work_scores(_cat(spark, data_dir))
+
+
+def entity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.entity_scores(_cat(spark, data_dir))
+
+
+def entity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.entity_timeline(_cat(spark, data_dir))
+
+
+def edition_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.edition_category_matrix(_cat(spark, data_dir))
+
+
+def category_label_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_label_spans(_cat(spark, data_dir))
+
+
+def category_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_gaps(_cat(spark, data_dir))
+
+
+def shared_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.shared_wins(_cat(spark, data_dir))
+
+
+def winning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.winning_streaks(_cat(spark, data_dir))
+
+
+def first_win_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.first_win_lag(_cat(spark, data_dir))
+
+
+def category_top_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_top_winners(_cat(spark, data_dir))
+
+
+def co_nominee_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.co_nominee_pairs(_cat(spark, data_dir))
+
+
+def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.collaboration_components(_cat(spark, data_dir))
+
+
+def entity_homonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.entity_homonyms(_cat(spark, data_dir))
+
+
+def near_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.near_duplicate_names(_cat(spark, data_dir))
+
+
+def approx_distinct_nominees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_nominees(_cat(spark, data_dir))
+
+
+def nomination_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.nomination_count_quantiles(_cat(spark, data_dir))
+
+
+def heavy_hitter_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.heavy_hitter_entities(_cat(spark, data_dir))
