@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurel.plans import analytics, catalog, countries, load, publishing, quality, rankings
+from laurel.plans import (analytics, catalog, countries, incremental, load, prediction, publishing,
+                          quality, rankings)
 from laurel.session import work_dir
 from laurel.sources.tables import Catalogue, read_sheet
 
@@ -295,3 +296,30 @@ def nomination_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.heavy_hitter_entities(_cat(spark, data_dir))
+
+
+def winner_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prediction.winner_prediction(_cat(spark, data_dir))
+
+
+# Jobs that maintain or publish tables.
+def incremental_catalogue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "incremental_catalogue", fresh=True)
+    return incremental.incremental_catalogue_merge(spark, _sheet(spark, data_dir), root)
+
+
+def publish_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = _cat(spark, data_dir)
+    views = {
+        "edition_summary": lambda: catalog.edition_summary(cat),
+        "most_awarded_works": lambda: rankings.most_awarded_works(cat),
+        "perfect_works": lambda: rankings.perfect_works(cat),
+        "most_nominated_companies": lambda: rankings.most_nominated_companies(cat),
+        "win_rate": lambda: rankings.win_rate(cat),
+        "common_first_names": lambda: rankings.common_first_names(cat),
+        "most_snubbed_works": lambda: rankings.most_snubbed_works(cat),
+        "widest_winners": lambda: rankings.widest_winners(cat),
+        "title_length_pairs": lambda: rankings.title_length_pairs(cat),
+        "country_medals": lambda: countries.country_medals(cat),
+    }
+    return publishing.publish_rankings(spark, views, work_dir(spark, "rankings"))

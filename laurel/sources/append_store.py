@@ -1,0 +1,68 @@
+"""Append-only tables committed batch by batch.
+
+Each batch writes its new rows to ``<root>/<table>/batch=<n>`` for every
+table, then creates the empty marker ``<root>/_committed/<n>``. Readers
+keep only rows of committed batches, so a batch is visible in all tables
+at once or not at all. Re-running batch n (after a stop, or by mistake)
+either finds its marker and writes nothing, or overwrites its own
+uncommitted partitions before committing: no row is ever written twice.
+Partition pruning on ``batch`` keeps reads of committed data cheap, and
+earlier batches are never rewritten, so each merge costs the size of its
+batch, not of the whole catalogue.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_MARKERS = "_committed"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Committed batch numbers, ascending."""
+    fs, p = _fs(spark, f"{root}/{_MARKERS}")
+    if not fs.exists(p):
+        return []
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def last_committed(spark: SparkSession, root: str) -> int:
+    """Highest committed batch number, 0 when nothing is committed."""
+    batches = committed_batches(spark, root)
+    return batches[-1] if batches else 0
+
+
+def is_committed(spark: SparkSession, root: str, batch: int) -> bool:
+    fs, p = _fs(spark, f"{root}/{_MARKERS}/{batch:012d}")
+    return bool(fs.exists(p))
+
+
+def read(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """Rows of one table from committed batches (empty when there are none)."""
+    upto = last_committed(spark, root)
+    fs, p = _fs(spark, f"{root}/{table}")
+    if upto == 0 or not fs.exists(p):
+        return spark.createDataFrame([], schema)
+    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    df = spark.read.schema(with_batch).option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
+    return df.where(F.col("batch") <= upto).select(*schema.fieldNames())
+
+
+def write_batch(tables: dict[str, DataFrame], root: str, batch: int) -> None:
+    """Write each table's new rows into its partition of ``batch`` (overwriting a partial try)."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch:012d}")
+
+
+def commit(spark: SparkSession, root: str, batch: int) -> None:
+    """Make ``batch`` visible in every table at once."""
+    fs, p = _fs(spark, f"{root}/{_MARKERS}/{batch:012d}")
+    fs.create(p, True).close()
