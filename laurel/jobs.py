@@ -323,3 +323,7 @@ def publish_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
         "country_medals": lambda: countries.country_medals(cat),
     }
     return publishing.publish_rankings(spark, views, work_dir(spark, "rankings"))
+
+
+def country_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return countries.country_canonical_names(_cat(spark, data_dir))
