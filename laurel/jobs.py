@@ -327,3 +327,8 @@ def publish_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.country_canonical_names(_cat(spark, data_dir))
+
+
+def validated_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publishing.validated_catalogue_load(spark, _sheet(spark, data_dir),
+                                               work_dir(spark, "validated_catalogue"))
