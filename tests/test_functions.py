@@ -114,3 +114,18 @@ def test_key_sets_are_unions_of_single_keys(spark, data_root):
     via_frame = catalog.edition_winners(cat, keys)
     for other in (one_by_one, via_frame):
         assert both.exceptAll(other).count() == 0 and other.exceptAll(both).count() == 0
+
+
+def test_sql_views_with_bound_parameters(spark, data_root):
+    from laurel.plans import rankings as r
+    from laurel.sources import views
+    cat = Catalogue.read(spark, f"{data_root}/sf0.01")
+    views.register(spark, cat, prefix="t_")
+    got = spark.sql(
+        "SELECT e.name, e.entity_id, n.nomination_id, ce.edition_id FROM t_entity e "
+        "JOIN t_nomination_entity l USING (entity_id) JOIN t_nomination n USING (nomination_id) "
+        "JOIN t_category_edition ce USING (category_edition_id) JOIN t_edition ed USING (edition_id) "
+        "WHERE lower(e.name) LIKE :pattern AND ce.edition_id BETWEEN :lo AND :hi",
+        args={"pattern": "%smith%", "lo": 20, "hi": 35})
+    want = r.name_search(cat).select("name", "entity_id", "nomination_id", "edition_id")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
