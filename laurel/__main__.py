@@ -1,6 +1,6 @@
 """Command line: run one question over a table folder.
 
-    spark-submit -m laurel win_rate /data/catalogue --out /data/out/win_rate
+    spark-submit laurel/__main__.py win_rate /data/catalogue --out /data/out/win_rate
     python -m laurel --list
 
 Without ``--out`` the first rows are printed. The session comes from
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="laurel", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?", help="question to run")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--out", help="write the result to this new folder as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the questions and exit")
     args = parser.parse_args(argv)
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = build_session()
     result = queries[args.query](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=60)
     return 0

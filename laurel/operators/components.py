@@ -6,8 +6,8 @@ min-propagation node -> hub -> node, plus a pointer-jumping step (a node
 adopts its label's label), until no label changes. Every round is a pair of
 joins and grouped minimums, so the work is spread over the cluster; a hub
 or node with very many edges is reduced by partial aggregation. No pairs
-of nodes are ever materialised. The label table is checkpointed each round
-to keep lineage short.
+of nodes are ever materialised. The label table is checkpointed each round,
+so lineage never grows with the number of rounds.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ def connected_components(edges: DataFrame, node: str, hub: str,
     ``edges`` holds (node, hub) memberships; a node whose hubs have no other
     member forms a component of its own.
     """
-    e = edges.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
+    # The edge list is read every round; it is cached (its lineage is one
+    # scan and a distinct, cheap to rebuild if an executor is lost).
+    e = edges.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct().persist()
+    labels = e.select("n").distinct().withColumn("label", F.col("n"))
     for _ in range(max_rounds):
         hub_label = e.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
         node_label = e.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("label"))
@@ -41,5 +42,7 @@ def connected_components(edges: DataFrame, node: str, hub: str,
         if changed == 0:
             break
     else:
+        e.unpersist()
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    e.unpersist()
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

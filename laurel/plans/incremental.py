@@ -70,8 +70,8 @@ def merge_batch(spark: SparkSession, root: str, rows: DataFrame, batch: int) ->
         stored = {name: append_store.read(spark, root, name, schema)
                   for name, schema in {**LOADED, **STATE}.items()}
         new = _new_rows(rows, stored)
-        append_store.write_batch(new, root, batch)
-        append_store.commit(spark, root, batch)
+        attempt = append_store.write_batch(new, root, batch)
+        append_store.commit(spark, root, batch, attempt)
     finally:
         rows.unpersist()
     return True

@@ -1,18 +1,20 @@
 """Append-only tables committed batch by batch.
 
-Each batch writes its new rows to ``<root>/<table>/batch=<n>`` for every
-table, then creates the empty marker ``<root>/_committed/<n>``. Readers
-keep only rows of committed batches, so a batch is visible in all tables
-at once or not at all. Re-running batch n (after a stop, or by mistake)
-either finds its marker and writes nothing, or overwrites its own
-uncommitted partitions before committing: no row is ever written twice.
-Partition pruning on ``batch`` keeps reads of committed data cheap, and
-earlier batches are never rewritten, so each merge costs the size of its
-batch, not of the whole catalogue.
+Each try at batch n writes its new rows for every table into a fresh folder
+``<root>/<table>/batch=<n>/attempt=<id>``, then creates the empty marker
+``<root>/_committed/<n>-<id>``. Readers keep only rows of committed
+(batch, attempt) pairs, so a batch is visible in all tables at once or not
+at all, and rows of an interrupted try are never read. Re-running batch n
+(after a stop, or by mistake) finds its marker and writes nothing: no row
+is ever counted twice, and nothing is deleted or overwritten. Earlier
+batches are never rewritten, so each merge costs the size of its batch,
+not of the whole catalogue.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,43 +28,53 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Committed batch numbers, ascending."""
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed batch number -> the attempt that committed it."""
     fs, p = _fs(spark, f"{root}/{_MARKERS}")
     if not fs.exists(p):
-        return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+        return {}
+    out: dict[int, str] = {}
+    for name in sorted(s.getPath().getName() for s in fs.listStatus(p)):
+        batch, attempt = name.split("-", 1)
+        out.setdefault(int(batch), attempt)
+    return out
 
 
 def last_committed(spark: SparkSession, root: str) -> int:
     """Highest committed batch number, 0 when nothing is committed."""
-    batches = committed_batches(spark, root)
-    return batches[-1] if batches else 0
+    return max(committed(spark, root), default=0)
 
 
 def is_committed(spark: SparkSession, root: str, batch: int) -> bool:
-    fs, p = _fs(spark, f"{root}/{_MARKERS}/{batch:012d}")
-    return bool(fs.exists(p))
+    return batch in committed(spark, root)
 
 
-def read(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+def read(spark: SparkSession, root: str, table: str, schema: T.StructType,
+         with_batch: bool = False) -> DataFrame:
     """Rows of one table from committed batches (empty when there are none)."""
-    upto = last_committed(spark, root)
+    done = committed(spark, root)
+    fields = schema.fields + ([T.StructField("batch", T.LongType())] if with_batch else [])
     fs, p = _fs(spark, f"{root}/{table}")
-    if upto == 0 or not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    df = spark.read.schema(with_batch).option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
-    return df.where(F.col("batch") <= upto).select(*schema.fieldNames())
-
-
-def write_batch(tables: dict[str, DataFrame], root: str, batch: int) -> None:
-    """Write each table's new rows into its partition of ``batch`` (overwriting a partial try)."""
+    if not done or not fs.exists(p):
+        return spark.createDataFrame([], T.StructType(fields))
+    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType()),
+                                         T.StructField("attempt", T.StringType())])
+    df = spark.read.schema(full).option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
+    # One row per committed batch: bounded by the number of batches, listed here anyway.
+    keys = spark.createDataFrame(sorted(done.items()), "batch long, attempt string")
+    return (df.join(F.broadcast(keys), ["batch", "attempt"], "left_semi")
+            .select(*[f.name for f in fields]))
+
+
+def write_batch(tables: dict[str, DataFrame], root: str, batch: int) -> str:
+    """Write each table's new rows for ``batch`` into a fresh attempt folder; returns the attempt."""
+    attempt = uuid.uuid4().hex
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch:012d}")
+        df.write.parquet(f"{root}/{name}/batch={batch:012d}/attempt={attempt}")
+    return attempt
 
 
-def commit(spark: SparkSession, root: str, batch: int) -> None:
-    """Make ``batch`` visible in every table at once."""
-    fs, p = _fs(spark, f"{root}/{_MARKERS}/{batch:012d}")
-    fs.create(p, True).close()
+def commit(spark: SparkSession, root: str, batch: int, attempt: str) -> None:
+    """Make one attempt of ``batch`` visible in every table at once."""
+    fs, p = _fs(spark, f"{root}/{_MARKERS}/{batch:012d}-{attempt}")
+    fs.create(p, False).close()

@@ -41,8 +41,8 @@ def stream_entity_wins(spark: SparkSession, links_source: str, cat: Catalogue, r
         number = epoch_id + 1
         if append_store.is_committed(batch.sparkSession, root, number):
             return
-        append_store.write_batch({"counts": batch.select(*COUNTS.fieldNames())}, root, number)
-        append_store.commit(batch.sparkSession, root, number)
+        attempt = append_store.write_batch({"counts": batch.select(*COUNTS.fieldNames())}, root, number)
+        append_store.commit(batch.sparkSession, root, number, attempt)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).queryName("entity_wins"))
@@ -52,12 +52,8 @@ def stream_entity_wins(spark: SparkSession, links_source: str, cat: Catalogue, r
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """The latest committed counts, one row per entity."""
-    upto = append_store.last_committed(spark, root)
-    if upto == 0:
-        return spark.createDataFrame([], COUNTS)
-    schema = T.StructType(COUNTS.fields + [T.StructField("batch", T.LongType())])
-    df = (spark.read.schema(schema).option("basePath", f"{root}/counts").parquet(f"{root}/counts")
-          .where(F.col("batch") <= upto).withColumn("newest", -F.col("batch")))
+    df = (append_store.read(spark, root, "counts", COUNTS, with_batch=True)
+          .withColumn("newest", -F.col("batch")))
     return keep_first(df, ["entity_id"], ["newest"], ["nominations", "wins"]).select(*COUNTS.fieldNames())
 
 
