@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laurel.session import reliable_checkpoint
+
 
 def connected_components(edges: DataFrame, node: str, hub: str,
                          max_rounds: int = 1000) -> DataFrame:
@@ -35,7 +37,7 @@ def connected_components(edges: DataFrame, node: str, hub: str,
                   .select(F.col("a.n").alias("n"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
                           .alias("label")))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = reliable_checkpoint(jumped)
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from laurel.session import reliable_checkpoint
+
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str,
                 partitions: int | None = None) -> DataFrame:
@@ -32,7 +34,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str,
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), 33) + 1))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = reliable_checkpoint(ranged)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a window over it stays tiny whatever the data size.
     offsets = counts.withColumn(

@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laurel.session import reliable_checkpoint
+
 _SUBSTRINGS = ("flatten(transform(sequence(1, length(name)), p -> "
                "transform(sequence(1, length(name) - p + 1), l -> substr(name, p, l))))")
 
@@ -49,22 +51,21 @@ def merge_groups(ranked: DataFrame, exempt: Sequence[str], max_rounds: int = 100
     is_exempt = F.lit(False)
     for word in exempt:
         is_exempt = is_exempt | F.col("name").contains(word)
-    rows = rows.withColumn("exempt", is_exempt).checkpoint(eager=True)
+    rows = reliable_checkpoint(rows.withColumn("exempt", is_exempt))
 
-    tokens = (rows.where(~F.col("exempt"))
-              .select("name", "rk", F.posexplode(F.concat(F.split("name", " ", -1),
-                                                          F.split("name", ";", -1)))
-                      .alias("idx", "tok"))
-              .checkpoint(eager=True))
+    tokens = reliable_checkpoint(
+        rows.where(~F.col("exempt"))
+        .select("name", "rk", F.posexplode(F.concat(F.split("name", " ", -1),
+                                                    F.split("name", ";", -1))).alias("idx", "tok")))
     wanted = tokens.select("tok").distinct()
-    contained = (rows.select("name", "rk", F.explode(F.expr(_SUBSTRINGS)).alias("tok"))
-                 .unionByName(rows.select("name", "rk", F.lit("").alias("tok")))
-                 .join(wanted, "tok", "left_semi")
-                 .distinct()
-                 .checkpoint(eager=True))
+    contained = reliable_checkpoint(
+        rows.select("name", "rk", F.explode(F.expr(_SUBSTRINGS)).alias("tok"))
+        .unionByName(rows.select("name", "rk", F.lit("").alias("tok")))
+        .join(wanted, "tok", "left_semi")
+        .distinct())
 
-    status = rows.select("name", F.when(F.col("exempt"), F.lit("S")).otherwise(F.lit("U"))
-                         .alias("status")).checkpoint(eager=True)
+    status = reliable_checkpoint(rows.select(
+        "name", F.when(F.col("exempt"), F.lit("S")).otherwise(F.lit("U")).alias("status")))
     for _ in range(max_rounds):
         if status.where(F.col("status") == "U").limit(1).count() == 0:
             break
@@ -79,12 +80,12 @@ def merge_groups(ranked: DataFrame, exempt: Sequence[str], max_rounds: int = 100
                    .join(per_token, "tok", "left")
                    .groupBy("name")
                    .agg(F.max(hit).alias("any_hit"), F.max(unsure).alias("any_unsure")))
-        status = (status.join(verdict, "name", "left")
-                  .select("name", F.when(F.col("status") != "U", F.col("status"))
-                          .when(F.col("any_hit"), F.lit("M"))
-                          .when(~F.col("any_unsure"), F.lit("S"))
-                          .otherwise(F.lit("U")).alias("status"))
-                  .checkpoint(eager=True))
+        status = reliable_checkpoint(
+            status.join(verdict, "name", "left")
+            .select("name", F.when(F.col("status") != "U", F.col("status"))
+                    .when(F.col("any_hit"), F.lit("M"))
+                    .when(~F.coalesce(F.col("any_unsure"), F.lit(False)), F.lit("S"))
+                    .otherwise(F.lit("U")).alias("status")))
     else:
         raise RuntimeError("token merge did not settle")
 

@@ -29,6 +29,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from laurel.session import reliable_checkpoint
+
 from laurel.functions.sentinels import is_present, is_true
 from laurel.sources.tables import Catalogue
 
@@ -100,7 +102,7 @@ def winner_prediction(cat: Catalogue, last_training_edition: int = 80,
                       seed: int = 7) -> DataFrame:
     """Score the nominations of the scored editions with a model of the training editions."""
     feats = nomination_features(cat, last_training_edition)
-    feats = feats.checkpoint(eager=True)
+    feats = reliable_checkpoint(feats)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = assembler.transform(feats.where(F.col("edition_id") <= last_training_edition))
     score = assembler.transform(feats.where(F.col("edition_id").between(first_scored_edition,

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every laurel session wants: adaptive execution (coalescing small
 # shuffle partitions, splitting skewed join partitions), UTC time and no UI.
@@ -79,3 +79,14 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     if base.startswith("/"):
         os.makedirs(base, exist_ok=True)
     return base
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder, setting it up if needed.
+
+    Cuts the lineage of iterative jobs; the files live in the folder named by
+    ``spark.checkpoint.dir``, readable by every executor, so a lost executor
+    never forces a recomputation from the start.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
