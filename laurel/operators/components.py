@@ -3,7 +3,8 @@
 Nodes (e.g. entities) are connected when they share a hub (e.g. a
 nomination). Labels start as the node's own id and shrink by alternating
 min-propagation node -> hub -> node, plus a pointer-jumping step (a node
-adopts its label's label), until no label changes. Every round is a pair of
+adopts its label's label, looked up once per distinct label, so a label
+shared by most nodes never becomes a hot join key), until no label changes. Every round is a pair of
 joins and grouped minimums, so the work is spread over the cluster; a hub
 or node with very many edges is reduced by partial aggregation. No pairs
 of nodes are ever materialised. The label table is checkpointed each round,
@@ -19,25 +20,32 @@ from laurel.session import reliable_checkpoint
 
 
 def connected_components(edges: DataFrame, node: str, hub: str,
-                         max_rounds: int = 1000) -> DataFrame:
+                         max_rounds: int = 1000, edges_distinct: bool = False) -> DataFrame:
     """Return ``node``, ``component`` = smallest node id in its component.
 
     ``edges`` holds (node, hub) memberships; a node whose hubs have no other
-    member forms a component of its own.
+    member forms a component of its own. Pass ``edges_distinct`` when no
+    membership repeats, to skip a deduplicating shuffle.
     """
     # The edge list is read every round; it is cached (its lineage is one
     # scan and a distinct, cheap to rebuild if an executor is lost).
-    e = edges.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct().persist()
+    e = edges.select(F.col(node).alias("n"), F.col(hub).alias("h"))
+    e = (e if edges_distinct else e.distinct()).persist()
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
     for _ in range(max_rounds):
         hub_label = e.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
-        node_label = e.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("label"))
-        jumped = (node_label.alias("a")
-                  .join(node_label.alias("b"), F.col("a.label") == F.col("b.n"), "left")
-                  .select(F.col("a.n").alias("n"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
+        node_label = e.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("label")).persist()
+        # Pointer jumping, skew-safe: in a large component most nodes share one
+        # label, so the label is never a join key of the node table itself.
+        # Each distinct label is looked up once, and that one-row-per-label
+        # mapping is joined back.
+        hops = (node_label.select(F.col("label").alias("n")).distinct()
+                .join(node_label.withColumnRenamed("label", "hop"), "n")
+                .withColumnRenamed("n", "label"))
+        jumped = (node_label.join(hops, "label", "left")
+                  .select("n", F.least("label", F.coalesce("hop", "label")).alias("label")))
         jumped = reliable_checkpoint(jumped)
+        node_label.unpersist()
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped

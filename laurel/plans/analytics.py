@@ -184,7 +184,8 @@ def collaboration_components(cat: Catalogue) -> DataFrame:
     """Connected clusters of entities linked through shared nominations."""
     links = _counted(cat.nomination_entity.join(cat.nomination.select("nomination_id"),
                                                 "nomination_id", "left_semi"), cat)
-    comp = connected_components(links, "entity_id", "nomination_id")
+    # Stored links never repeat a (entity, nomination) row.
+    comp = connected_components(links, "entity_id", "nomination_id", edges_distinct=True)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("entity_id", "component", "size")
 
