@@ -84,18 +84,23 @@ def explode_nominees(sheet: DataFrame) -> DataFrame:
     at the same position if there is one. Also carries ``ceremony`` and
     the row's ``nomination_id`` for the later steps.
     """
-    rows = sheet.where(F.col("nominees").isNotNull() | F.col("nominee_ids").isNotNull())
-    names = F.transform(F.split("nominees", ",", -1), lambda x: F.trim(x))
-    ids = F.transform(F.split("nominee_ids", ",", -1), lambda x: F.trim(x))
-    pieces = (F.when(F.col("nominees").isNull(),
-                     F.transform(ids, lambda x: F.struct(F.lit(None).cast("string").alias("name"),
-                                                          x.alias("rid"))))
-              .otherwise(F.transform(names, lambda x, i: F.struct(
-                  x.alias("name"), F.try_element_at(ids, i + 1).alias("rid")))))
-    return (rows.select("sheet_row", "ceremony", nomination_id().alias("nomination_id"),
-                        F.posexplode(pieces).alias("position", "p"))
-            .select("sheet_row", "position", F.col("p.name").alias("name"),
-                    F.when(~F.col("p.rid").isin("?", ""), F.col("p.rid")).alias("raw_id"),
+    # Plain split/explode (no lambda functions), so the whole step stays in
+    # generated code; the id list is split again per position, which is
+    # cheaper than an interpreted array transform.
+    keep = ["sheet_row", "ceremony", nomination_id().alias("nomination_id")]
+    named = (sheet.where(F.col("nominees").isNotNull())
+             .select(*keep, "nominee_ids",
+                     F.posexplode(F.split("nominees", ",", -1)).alias("position", "piece"))
+             .select("sheet_row", "position", F.trim("piece").alias("name"),
+                     F.trim(F.try_element_at(F.split("nominee_ids", ",", -1), F.col("position") + 1))
+                     .alias("rid"), "ceremony", "nomination_id"))
+    ids_only = (sheet.where(F.col("nominees").isNull() & F.col("nominee_ids").isNotNull())
+                .select(*keep, F.posexplode(F.split("nominee_ids", ",", -1)).alias("position", "piece"))
+                .select("sheet_row", "position", F.lit(None).cast("string").alias("name"),
+                        F.trim("piece").alias("rid"), "ceremony", "nomination_id"))
+    return (named.unionByName(ids_only)
+            .select("sheet_row", "position", "name",
+                    F.when(~F.col("rid").isin("?", ""), F.col("rid")).alias("raw_id"),
                     "ceremony", "nomination_id"))
 
 
