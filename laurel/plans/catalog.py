@@ -51,7 +51,7 @@ def edition_winners(cat: Catalogue, edition_id=50) -> DataFrame:
     linked = (cat.nomination_entity.join(won.select("nomination_id", "category_edition_id",
                                                     "film_id"), "nomination_id")
               .join(entities(cat), "entity_id"))
-    qualifying = linked.join(cat.film.withColumnRenamed("film_id", "film_id"), "film_id")
+    qualifying = linked.join(cat.film, "film_id")
     works = (qualifying.select("category_edition_id", F.col("film_id").alias("work_id"), "title")
              .groupBy("category_edition_id")
              .agg(F.array_sort(F.collect_set(F.struct("work_id", "title"))).alias("works")))

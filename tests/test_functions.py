@@ -1,7 +1,6 @@
 """Column expressions and small plans on rows built by the tests."""
 
 
-from pyspark.sql import functions as F
 
 from laurel.functions.sentinels import is_present, is_true, present
 from laurel.functions.text import ordinal, parse_nominee_names, split_pieces
