@@ -332,3 +332,15 @@ def country_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.validated_catalogue_load(spark, _sheet(spark, data_dir),
                                                work_dir(spark, "validated_catalogue"))
+
+
+def entity_collaborator_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.entity_collaborator_top(_cat(spark, data_dir))
+
+
+def edition_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.edition_newcomers(_cat(spark, data_dir))
+
+
+def work_category_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.work_category_spread(_cat(spark, data_dir))

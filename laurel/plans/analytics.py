@@ -249,3 +249,48 @@ def heavy_hitter_entities(cat: Catalogue, threshold: float = 0.01) -> DataFrame:
     per = links.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n"))
     return (per.select("entity_id", (F.col("n") / total).alias("share"))
             .where(F.col("share") > threshold))
+
+
+def entity_collaborator_top(cat: Catalogue, k: int = 5) -> DataFrame:
+    """Per entity, the k co-nominees it shared most nominations with.
+
+    Built on the co-nominee pairs, seen from both sides; the per-entity top-k
+    is limited inside each task before the shuffle, so an entity with a
+    very large circle of co-nominees ships only k rows per task.
+    """
+    pairs = co_nominee_pairs(cat)
+    both = (pairs.select(F.col("entity_a").alias("entity_id"), F.col("entity_b").alias("partner_id"),
+                         "shared_nominations", "shared_wins")
+            .unionByName(pairs.select(F.col("entity_b").alias("entity_id"),
+                                      F.col("entity_a").alias("partner_id"),
+                                      "shared_nominations", "shared_wins")))
+    return top_k_per_group(both, ["entity_id"],
+                           [F.col("shared_nominations").desc(), F.col("shared_wins").desc(),
+                            F.col("partner_id")], k)
+
+
+def edition_newcomers(cat: Catalogue) -> DataFrame:
+    """Per edition: entities nominated for the first time, and how many of them won then."""
+    links = with_edition(links_with_outcome(cat), cat).where(F.col("edition_id").isNotNull())
+    per = _counted(links.groupBy("entity_id", "edition_id").agg(F.max("won").alias("won")), cat)
+    # One row per (entity, edition): the window is bounded by the number of editions.
+    first = F.min("edition_id").over(Window.partitionBy("entity_id"))
+    flagged = per.withColumn("is_first", F.col("edition_id") == first)
+    return (flagged.groupBy("edition_id")
+            .agg(F.count(F.lit(1)).alias("entities"),
+                 F.count_if("is_first").alias("newcomers"),
+                 F.count_if(F.col("is_first") & F.col("won")).alias("newcomer_winners")))
+
+
+def work_category_spread(cat: Catalogue, k: int = 20) -> DataFrame:
+    """Top k works by the number of distinct categories they were nominated in."""
+    noms = with_edition(cat.nomination.select("film_id", "category_edition_id",
+                                              is_true("won").alias("won")), cat, "inner")
+    per = (noms.where(F.col("category_id").isNotNull())
+           .groupBy("film_id")
+           .agg(F.count_distinct("category_id").alias("categories"),
+                F.count_distinct(F.when(F.col("won"), F.col("category_id"))).alias("categories_won")))
+    works = per.join(cat.film, "film_id").select(F.col("film_id").alias("work_id"), "title",
+                                                 "categories", "categories_won")
+    return works.orderBy(F.col("categories").desc(), F.col("categories_won").desc(),
+                         F.col("work_id")).limit(k)

@@ -32,7 +32,8 @@ LAZY_QUERIES = [
     "entity_timeline", "edition_category_matrix", "category_label_spans", "category_gaps",
     "shared_wins", "winning_streaks", "first_win_lag", "category_top_winners", "co_nominee_pairs",
     "entity_homonyms", "approx_distinct_nominees", "nomination_count_quantiles",
-    "heavy_hitter_entities", "country_canonical_names",
+    "heavy_hitter_entities", "country_canonical_names", "entity_collaborator_top", "edition_newcomers",
+    "work_category_spread",
 ]
 
 
