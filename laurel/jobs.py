@@ -344,3 +344,7 @@ def edition_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def work_category_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.work_category_spread(_cat(spark, data_dir))
+
+
+def category_winner_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.category_winner_history(_cat(spark, data_dir))

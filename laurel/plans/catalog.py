@@ -33,17 +33,14 @@ def edition_summary(cat: Catalogue) -> DataFrame:
             .select("edition_id", "year", "categories", "nominations"))
 
 
-def edition_winners(cat: Catalogue, edition_id=50) -> DataFrame:
-    """One edition's winners per category edition, with winning works and entities.
+def _winners(cat: Catalogue, ce: DataFrame) -> DataFrame:
+    """Winning rows of the given category editions with works and entities attached.
 
     One row per distinct (category edition, display name) among the won
     nominations. ``works`` and ``entities`` collect, per category edition,
     the won nominations whose film is known and that have at least one
     known entity.
     """
-    ed = key_filter(cat.edition, "edition_id", edition_id)
-    ce = cat.category_edition.join(ed, "edition_id").select(
-        "category_edition_id", "edition_id", "label", "year")
     won = (nominations(cat).where("won").select("nomination_id", "category_edition_id",
                                                 "film_id", "display_name")
            .join(ce.select("category_edition_id"), "category_edition_id", "left_semi"))
@@ -58,10 +55,27 @@ def edition_winners(cat: Catalogue, edition_id=50) -> DataFrame:
     ents = sorted_entities(qualifying.select("category_edition_id", "entity_id", "name"),
                            "category_edition_id")
     return (rows.join(works, "category_edition_id", "left").join(ents, "category_edition_id", "left")
-            .select("edition_id", "year", "category_edition_id", "label", "display_name",
-                    empty_if_null("entities").alias("entities"),
-                    F.coalesce("works", F.array().cast("array<struct<work_id:string,title:string>>"))
-                    .alias("works")))
+            .withColumn("entities", empty_if_null("entities"))
+            .withColumn("works", F.coalesce(
+                "works", F.array().cast("array<struct<work_id:string,title:string>>"))))
+
+
+def edition_winners(cat: Catalogue, edition_id=50) -> DataFrame:
+    """One edition's winners per category edition, with winning works and entities."""
+    ed = key_filter(cat.edition, "edition_id", edition_id)
+    ce = cat.category_edition.join(ed, "edition_id").select(
+        "category_edition_id", "edition_id", "label", "year")
+    return _winners(cat, ce).select("edition_id", "year", "category_edition_id", "label",
+                                    "display_name", "entities", "works")
+
+
+def category_winner_history(cat: Catalogue, category_id=46) -> DataFrame:
+    """One category's winners edition by edition, with winning works and entities."""
+    c = key_filter(cat.category.select("category_id"), "category_id", category_id)
+    ce = (cat.category_edition.join(c, "category_id").join(cat.edition, "edition_id")
+          .select("category_edition_id", "category_id", "edition_id", "label", "year"))
+    return _winners(cat, ce).select("category_id", "edition_id", "year", "category_edition_id",
+                                    "label", "display_name", "entities", "works")
 
 
 def category_history(cat: Catalogue) -> DataFrame:

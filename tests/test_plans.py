@@ -26,7 +26,7 @@ LAZY_QUERIES = [
     "parse_nominee_names", "nomination_display_labels", "most_awarded_works", "perfect_works",
     "most_snubbed_works", "most_nominated_companies", "win_rate", "never_won_entities",
     "common_first_names", "widest_winners", "widest_winners_by_name", "title_length_pairs",
-    "name_search", "country_detail", "explode_nominees", "load_works", "load_editions",
+    "name_search", "country_detail", "category_winner_history", "explode_nominees", "load_works", "load_editions",
     "decode_sentinels", "sheet_profile", "drop_repeated_sheet_rows", "validate_sheet",
     "catalogue_integrity_check", "sheet_catalogue_changes", "work_scores", "entity_scores",
     "entity_timeline", "edition_category_matrix", "category_label_spans", "category_gaps",
