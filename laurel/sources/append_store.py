@@ -49,9 +49,28 @@ def is_committed(spark: SparkSession, root: str, batch: int) -> bool:
     return batch in committed(spark, root)
 
 
+def _stale_attempts(spark: SparkSession, root: str, table: str, done: dict[int, str]) -> list[str]:
+    """Attempt folders of a table that no marker commits (interrupted tries)."""
+    fs, p = _fs(spark, f"{root}/{table}/batch=*/attempt=*")
+    statuses = fs.globStatus(p) or []
+    stale = []
+    for st in statuses:
+        path = st.getPath()
+        attempt = path.getName().split("=", 1)[1]
+        batch = int(path.getParent().getName().split("=", 1)[1])
+        if done.get(batch) != attempt:
+            stale.append(attempt)
+    return stale
+
+
 def read(spark: SparkSession, root: str, table: str, schema: T.StructType,
          with_batch: bool = False) -> DataFrame:
-    """Rows of one table from committed batches (empty when there are none)."""
+    """Rows of one table from committed batches (empty when there are none).
+
+    Keeps batches up to the last committed one and drops the few attempt
+    folders no marker commits (tries interrupted before their commit), so
+    the filter stays small however many batches have been committed.
+    """
     done = committed(spark, root)
     fields = schema.fields + ([T.StructField("batch", T.LongType())] if with_batch else [])
     fs, p = _fs(spark, f"{root}/{table}")
@@ -60,10 +79,11 @@ def read(spark: SparkSession, root: str, table: str, schema: T.StructType,
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType()),
                                          T.StructField("attempt", T.StringType())])
     df = spark.read.schema(full).option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
-    # One row per committed batch: bounded by the number of batches, listed here anyway.
-    keys = spark.createDataFrame(sorted(done.items()), "batch long, attempt string")
-    return (df.join(F.broadcast(keys), ["batch", "attempt"], "left_semi")
-            .select(*[f.name for f in fields]))
+    kept = F.col("batch") <= max(done)
+    stale = _stale_attempts(spark, root, table, done)
+    if stale:
+        kept = kept & ~F.col("attempt").isin(stale)
+    return df.where(kept).select(*[f.name for f in fields])
 
 
 def write_batch(tables: dict[str, DataFrame], root: str, batch: int) -> str:

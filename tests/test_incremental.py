@@ -71,3 +71,20 @@ def test_stream_entity_wins_equals_batch_counts(spark, data_root, tmp_path):
     got = entity_wins.run_to_end(spark, f"{src}/*", cat, str(tmp_path / "counts"), str(tmp_path / "ckpt"))
     want = entity_scores(cat).select("entity_id", "nominations", "wins")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_interrupted_attempt_is_never_read(spark, data_root, tmp_path):
+    from laurel.sources import append_store
+    from laurel.sources.schema import LOADED
+    sheet = read_sheet(spark, f"{data_root}/sf0.001/award_sheet.parquet")
+    root = str(tmp_path / "store")
+    incremental.merge_batch(spark, root, sheet.where("sheet_row <= 300"), 1)
+    before = incremental.table_counts(spark, root).collect()
+    # A try at batch 2 that stopped before its commit: rows written, no marker.
+    partial = incremental._new_rows(sheet.where("sheet_row > 300"),
+                                    {name: append_store.read(spark, root, name, schema)
+                                     for name, schema in {**LOADED, **incremental.STATE}.items()})
+    append_store.write_batch(partial, root, 2)
+    assert incremental.table_counts(spark, root).collect() == before
+    assert incremental.merge_batch(spark, root, sheet.where("sheet_row > 300"), 2) is True
+    assert_same_tables(spark, root, sheet)
