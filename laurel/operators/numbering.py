@@ -25,12 +25,13 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str,
     frame is checkpointed, so a recomputed task can never renumber rows.
     """
     order = list(order)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # monotonically_increasing_id is (partition index << 33) + position in the
     # partition, so after a range shuffle and a local sort it yields each
     # row's position inside its partition without another shuffle.
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small input; merged ranges keep their order.
+    ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order)
+              .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), 33) + 1))

@@ -66,18 +66,29 @@ def merge_batch(spark: SparkSession, root: str, rows: DataFrame, batch: int) ->
     if append_store.is_committed(spark, root, batch):
         return False
     rows = rows.persist()
+    cached: list[DataFrame] = []
     try:
         stored = {name: append_store.read(spark, root, name, schema)
                   for name, schema in {**LOADED, **STATE}.items()}
-        new = _new_rows(rows, stored)
+        new = _new_rows(rows, stored, cached)
         attempt = append_store.write_batch(new, root, batch)
         append_store.commit(spark, root, batch, attempt)
     finally:
+        for df in cached:
+            df.unpersist()
         rows.unpersist()
     return True
 
 
-def _new_rows(rows: DataFrame, st: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
+              cached: list[DataFrame] | None = None) -> dict[str, DataFrame]:
+    """New rows of every table for one batch.
+
+    Frames that several outputs read (the nominee positions and their
+    resolution) are persisted and listed in ``cached`` for the caller to
+    release after writing.
+    """
+    cached = cached if cached is not None else []
     # Editions: first row per new ceremony; a year already kept blocks a later ceremony.
     firsts = keep_first(rows, ["ceremony"], ["sheet_row"], ["year"])
     new_firsts = firsts.join(st["_ceremony_first"].select("ceremony"), "ceremony", "left_anti")
@@ -112,7 +123,8 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame]) -> dict[str, DataFrame]
     new_work = load_works(rows).join(st["work"].select("work_id"), "work_id", "left_anti")
 
     # Entities: register new ids; resolve id-less nominees against stored, then batch, entities.
-    positions = explode_nominees(rows)
+    positions = explode_nominees(rows).persist()
+    cached.append(positions)
     real = positions.where(F.col("raw_id").isNotNull())
     new_reg = (keep_first(real, ["raw_id"], ["sheet_row", "position"], ["name"])
                .join(st["_entity_reg"].select(F.col("entity_id").alias("raw_id")), "raw_id", "left_anti"))
@@ -128,7 +140,9 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame]) -> dict[str, DataFrame]
     best = (candidates.groupBy("name")
             .agg(F.min(F.struct("sheet_row", "position", "cid")).alias("b"))
             .select("name", F.col("b.cid").alias("best_id")))
-    noid_resolved = noid.join(best, "name", "left").withColumn("entity_id", F.coalesce("best_id", "gen_id"))
+    noid_resolved = (noid.join(best, "name", "left")
+                     .withColumn("entity_id", F.coalesce("best_id", "gen_id")).persist())
+    cached.append(noid_resolved)
     generated = noid_resolved.where(F.col("entity_id") == F.col("gen_id"))
     new_entity_reg = (new_reg.select(F.col("raw_id").alias("entity_id"), "name", "sheet_row", "position")
                       .unionByName(generated.select("entity_id", "name", "sheet_row", "position")))

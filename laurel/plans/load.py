@@ -227,13 +227,21 @@ class LoadedCatalogue:
                  "nomination_entity", "rejects"]}
 
 
-def normalise(sheet: DataFrame) -> LoadedCatalogue:
-    """Build every catalogue table from one sheet (lazy except the small numberings)."""
+def normalise(sheet: DataFrame, cached: list[DataFrame] | None = None) -> LoadedCatalogue:
+    """Build every catalogue table from one sheet (lazy except the small numberings).
+
+    With ``cached``, the nominee resolution (read by both the entity table
+    and the links) is persisted and listed there for the caller to release
+    once the tables are written.
+    """
     editions = load_editions(sheet)
     categories = load_categories(sheet)
     keys = category_edition_keys(sheet, categories)
     positions = explode_nominees(sheet)
     entity, resolved = resolve_entities(positions)
+    if cached is not None:
+        resolved = resolved.persist()
+        cached.append(resolved)
     return LoadedCatalogue(
         edition=editions,
         category=categories,

@@ -85,3 +85,10 @@ def test_rerun_gives_identical_tables(spark, data_root, tmp_path):
         a = spark.read.parquet(f"{v1}/{name}")
         b = spark.read.parquet(f"{v2}/{name}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_numbering_with_adaptive_partitions(spark):
+    from laurel.operators.numbering import number_rows
+    df = spark.range(0, 3000).selectExpr("id * 11 % 3001 AS k").repartition(9)
+    got = number_rows(df, ["k"], "n").orderBy("k").collect()
+    assert [r["n"] for r in got] == list(range(1, 3001))
