@@ -12,7 +12,10 @@ join is the *earliest starter containing t*, and the token is a hit exactly
 when that starter ranks before the name. The walk therefore reduces to
 per-token aggregates over the relation (token, name containing it), built
 by an equality join between tokens and the substrings of every name (the
-empty token is contained in every name). Starter status is settled in
+empty token is contained in every name). Substrings are generated up to
+16 characters, so a name of length L yields at most 16·L of them; a longer
+token meets the names holding its 16-character prefix and is confirmed
+with an exact containment test. Starter status is settled in
 rounds: per token, the earliest known starter and the earliest undecided
 name containing it; a name with a certain hit is a member, a name whose
 every token is a certain miss is a starter. Each round settles at least the
@@ -30,8 +33,13 @@ from pyspark.sql import functions as F
 
 from laurel.session import reliable_checkpoint
 
+# Longest substring generated per name position; longer tokens are found
+# through their prefix of this length and confirmed with a containment test.
+PREFIX = 16
+
 _SUBSTRINGS = ("flatten(transform(sequence(1, length(name)), p -> "
-               "transform(sequence(1, length(name) - p + 1), l -> substr(name, p, l))))")
+               "transform(sequence(1, least(length(name) - p + 1, {k})), l -> substr(name, p, l))))"
+               .format(k=PREFIX))
 
 
 def _rank(prefix: str = "") -> Column:
@@ -58,10 +66,19 @@ def merge_groups(ranked: DataFrame, exempt: Sequence[str], max_rounds: int = 100
         .select("name", "rk", F.posexplode(F.concat(F.split("name", " ", -1),
                                                     F.split("name", ";", -1))).alias("idx", "tok")))
     wanted = tokens.select("tok").distinct()
+    pieces = rows.select("name", "rk", F.explode(F.expr(_SUBSTRINGS)).alias("sub"))
+    short = (pieces.join(wanted.where(F.length("tok") <= PREFIX),
+                         F.col("sub") == F.col("tok"), "inner")
+             .select("tok", "name", "rk"))
+    long_tokens = (wanted.where(F.length("tok") > PREFIX)
+                   .withColumn("head", F.substring("tok", 1, PREFIX)))
+    long = (pieces.where(F.length("sub") == PREFIX)
+            .join(long_tokens, F.col("sub") == F.col("head"))
+            .where(F.instr(F.col("name"), F.col("tok")) > 0)
+            .select("tok", "name", "rk"))
     contained = reliable_checkpoint(
-        rows.select("name", "rk", F.explode(F.expr(_SUBSTRINGS)).alias("tok"))
-        .unionByName(rows.select("name", "rk", F.lit("").alias("tok")))
-        .join(wanted, "tok", "left_semi")
+        short.unionByName(long)
+        .unionByName(rows.select(F.lit("").alias("tok"), "name", "rk"))
         .distinct())
 
     status = reliable_checkpoint(rows.select(

@@ -86,6 +86,17 @@ def test_token_merge_edge_cases(spark):
     assert got == walk(rows)[1]
 
 
+def test_token_merge_long_tokens(spark):
+    # Made-up names whose tokens are longer than the generated substrings:
+    # a long word found inside a longer name, and a long ';' piece.
+    rows = [("Greater Supercalifragilisticland", 9, 4), ("Supercalifragilisticland", 5, 2),
+            ("Xsupercalifragilisticlandia", 3, 1), ("Old Name; Producers of Great Films", 2, 1),
+            ("Producers of Great Films Union", 4, 3), ("Tiny", 1, 0)]
+    df = spark.createDataFrame(rows, "name string, nominations long, wins long")
+    got = {r["name"]: (r["country"], r["starts_group"]) for r in merge_groups(df, ["Czech", "German"]).collect()}
+    assert got == walk(rows)[1]
+
+
 def union_find_components(links):
     parent = {}
 
