@@ -16,16 +16,30 @@ from laurel.functions.sentinels import is_present, is_true
 from laurel.functions.text import normalise_blanks_lower
 from laurel.operators.components import connected_components
 from laurel.operators.edit_distance import one_edit_pairs
+from laurel.operators.skew import skew_join
 from laurel.operators.top_k import top_k_per_group
 from laurel.plans.common import entities, links_with_outcome, rate, with_edition
 from laurel.sources.tables import Catalogue
 
 
 def _counted(df: DataFrame, cat: Catalogue) -> DataFrame:
-    """Keep rows whose ``entity_id`` exists in ``entity`` (semi join on one row per id)."""
+    """Keep rows whose ``entity_id`` exists in ``entity``.
+
+    For frames already reduced to one row per (entity, something small).
+    """
     return df.join(cat.entity.select("entity_id"), "entity_id", "left_semi")
 
 
+def _counted_links(links: DataFrame, cat: Catalogue) -> DataFrame:
+    """Keep raw link rows whose ``entity_id`` exists in ``entity``.
+
+    A handful of entities hold a large share of all links, so their rows
+    are checked by broadcast and only the others shuffle (see
+    ``laurel.operators.skew``).
+    """
+    return skew_join(links, cat.entity.select("entity_id"), "entity_id", "left_semi")
+
+
 def work_scores(cat: Catalogue) -> DataFrame:
     """Per nominated work: nominations, wins, losses and the span of editions."""
     per_film = (with_edition(cat.nomination.select("film_id", "category_edition_id",
@@ -66,11 +80,15 @@ def edition_category_matrix(cat: Catalogue) -> DataFrame:
     noms = with_edition(cat.nomination.select("nomination_id", "category_edition_id", "film_id",
                                               is_true("won").alias("won")), cat, "inner")
     known = cat.film.select("film_id", F.lit(True).alias("known"))
-    base = (noms.join(known, "film_id", "left")
+    # Missing films ('nan' or NULL) are a large share of nominations and never
+    # match a film: they skip the join instead of gathering in one task.
+    flagged = (noms.where(is_present("film_id")).join(known, "film_id", "left")
+               .unionByName(noms.where(~is_present("film_id")).withColumn("known", F.lit(None).cast("boolean"))))
+    base = (flagged
             .groupBy("edition_id", "category_id")
             .agg(F.count(F.lit(1)).alias("nominations"), F.count_if("won").alias("wins"),
                  F.count_distinct(F.when(F.col("known"), F.col("film_id"))).alias("works")))
-    ents = (_counted(cat.nomination_entity, cat)
+    ents = (_counted_links(cat.nomination_entity, cat)
             .join(noms.select("nomination_id", "edition_id", "category_id"), "nomination_id")
             .select("edition_id", "category_id", "entity_id").distinct()
             .groupBy("edition_id", "category_id").agg(F.count(F.lit(1)).alias("entities")))
@@ -170,7 +188,7 @@ def co_nominee_pairs(cat: Catalogue) -> DataFrame:
     nomination, which holds only its own few entities, so a very frequent
     entity spreads over many keys instead of forming one.
     """
-    links = _counted(links_with_outcome(cat).select("nomination_id", "entity_id", "won"), cat)
+    links = _counted_links(links_with_outcome(cat).select("nomination_id", "entity_id", "won"), cat)
     a, b = links.alias("a"), links.alias("b")
     pairs = (a.join(b, (F.col("a.nomination_id") == F.col("b.nomination_id"))
                     & (F.col("a.entity_id") < F.col("b.entity_id")))
@@ -182,8 +200,8 @@ def co_nominee_pairs(cat: Catalogue) -> DataFrame:
 
 def collaboration_components(cat: Catalogue) -> DataFrame:
     """Connected clusters of entities linked through shared nominations."""
-    links = _counted(cat.nomination_entity.join(cat.nomination.select("nomination_id"),
-                                                "nomination_id", "left_semi"), cat)
+    links = _counted_links(cat.nomination_entity.join(cat.nomination.select("nomination_id"),
+                                                      "nomination_id", "left_semi"), cat)
     # Stored links never repeat a (entity, nomination) row.
     comp = connected_components(links, "entity_id", "nomination_id", edges_distinct=True)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from laurel.functions.sentinels import is_present, is_true, present
 from laurel.functions.text import ordinal, parse_nominee_names, split_pieces
+from laurel.operators.skew import skew_join
 from laurel.plans.common import (empty_if_null, entities, key_filter, nominations,
                                  sorted_entities)
 from laurel.sources.tables import Catalogue
@@ -225,11 +226,12 @@ def nomination_detail(cat: Catalogue, nomination_id="an0000000042") -> DataFrame
 
 def nominations_list(cat: Catalogue) -> DataFrame:
     """Nominations with a known work and known entities, with label, entity ids and outcome."""
-    ids = (cat.nomination_entity.join(cat.entity.select("entity_id"), "entity_id", "left_semi")
+    ids = (skew_join(cat.nomination_entity, cat.entity.select("entity_id"), "entity_id", "left_semi")
            .groupBy("nomination_id")
            .agg(F.array_sort(F.collect_set("entity_id")).alias("entity_ids")))
     ce = cat.category_edition.select("category_edition_id", "label")
-    return (nominations(cat).join(cat.film, "film_id").join(ce, "category_edition_id")
+    return (nominations(cat).where(is_present("film_id")).join(cat.film, "film_id")
+            .join(ce, "category_edition_id")
             .join(ids, "nomination_id")
             .select("nomination_id", "category_edition_id", "label", "entity_ids",
                     F.col("film_id").alias("work_id"), "title", "display_name", "won"))
