@@ -5,35 +5,44 @@ third of the big side becomes a third of the work on one core. Here the
 keys holding more than ``share`` of the big side's rows are found first
 (a grouped count, pre-aggregated per task); there are fewer than
 ``1 / share`` of them, so they, and the matching rows of the small side
-(unique on the key), are a table of proven size that is broadcast. The
-hot rows join by broadcast where they are, and only the remaining keys
-take part in the shuffle join.
+(at most one per key), form a table of proven size that is broadcast. The
+hot rows join by broadcast where they are, and only the remaining keys take
+part in the shuffle join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SHARE = 0.001
 
 
-def hot_keys(big: DataFrame, key: str, share: float = DEFAULT_SHARE) -> DataFrame:
-    """Keys of ``big`` with more than ``share`` of its rows (fewer than 1/share keys)."""
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(big: DataFrame, key: str | Sequence[str], share: float = DEFAULT_SHARE) -> DataFrame:
+    """Keys of ``big`` with more than ``share`` of its rows (fewer than 1/share of them)."""
+    cols = _keys(key)
     total = big.select(F.count(F.lit(1))).scalar()
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > total * share).select(key)
+    counts = big.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > total * share).select(*cols)
 
 
-def skew_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-              share: float = DEFAULT_SHARE) -> DataFrame:
+def skew_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], how: str = "inner",
+              share: float = DEFAULT_SHARE, hot: DataFrame | None = None) -> DataFrame:
     """``big.join(small, key, how)`` with hot keys of ``big`` joined by broadcast.
 
     ``small`` must hold at most one row per key (a dimension keyed by its
-    id). ``how`` is one of inner, left, left_semi, left_anti.
+    id). ``how`` is one of inner, left, left_semi, left_anti. ``hot`` may
+    pass hot keys found earlier (e.g. once for an iterative job).
     """
-    hot = F.broadcast(hot_keys(big, key, share))
-    small_hot = F.broadcast(small.join(hot, key, "left_semi"))
-    cold = big.join(hot, key, "left_anti").join(small, key, how)
-    warm = big.join(hot, key, "left_semi").join(small_hot, key, how)
+    cols = _keys(key)
+    hot = F.broadcast(hot if hot is not None else hot_keys(big, cols, share))
+    small_hot = F.broadcast(small.join(hot, cols, "left_semi"))
+    cold = big.join(hot, cols, "left_anti").join(small, cols, how)
+    warm = big.join(hot, cols, "left_semi").join(small_hot, cols, how)
     return cold.unionByName(warm)

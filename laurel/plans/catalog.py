@@ -251,7 +251,7 @@ def parse_names(cat: Catalogue) -> DataFrame:
 
 def nomination_display_labels(cat: Catalogue) -> DataFrame:
     """Display texts of every nomination: status, who is shown, names-with-title label."""
-    named = (cat.nomination_entity.join(entities(cat).where(F.col("name").isNotNull()), "entity_id")
+    named = (skew_join(cat.nomination_entity, entities(cat).where(F.col("name").isNotNull()), "entity_id")
              .groupBy("nomination_id")
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("entity_id", "name"))),
                                            lambda s: s["name"]), ", ").alias("names")))

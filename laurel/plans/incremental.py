@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from laurel.operators.keep_first import keep_first
 from laurel.operators.numbering import number_rows
+from laurel.operators.skew import skew_join
 from laurel.plans.load import (CE_KEY, NOMINATION_COLUMNS, explode_nominees,
                                first_nomination_rows, load_works, nomination_id, _generated_id)
 from laurel.sources import append_store
@@ -140,7 +141,7 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
     best = (candidates.groupBy("name")
             .agg(F.min(F.struct("sheet_row", "position", "cid")).alias("b"))
             .select("name", F.col("b.cid").alias("best_id")))
-    noid_resolved = (noid.join(best, "name", "left")
+    noid_resolved = (skew_join(noid, best, "name", "left")
                      .withColumn("entity_id", F.coalesce("best_id", "gen_id")).persist())
     cached.append(noid_resolved)
     generated = noid_resolved.where(F.col("entity_id") == F.col("gen_id"))
@@ -150,9 +151,8 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
 
     # Nominations: first row per new nomination id, with its category edition.
     new_nomination = (first_nomination_rows(rows)
-                      .join(st["nomination"].select("nomination_id"), "nomination_id", "left_anti")
-                      .join(all_keys, CE_KEY, "left")
-                      .select(*NOMINATION_COLUMNS))
+                      .join(st["nomination"].select("nomination_id"), "nomination_id", "left_anti"))
+    new_nomination = skew_join(new_nomination, all_keys, CE_KEY, "left").select(*NOMINATION_COLUMNS)
 
     # Links: every position's resolved entity with its row's nomination id.
     resolved = (real.select(F.col("raw_id").alias("entity_id"), "nomination_id")
@@ -168,7 +168,7 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
                  .where(F.col("stored").isNotNull() | (F.col("sheet_row") != F.col("first_row")))
                  .select("sheet_row", F.lit("duplicate_nomination").alias("reason")))
     kept = all_edition.select(F.col("edition_id").alias("ceremony"), F.col("year").alias("kept_year"))
-    year = (rows.select("sheet_row", "ceremony", "year").join(kept, "ceremony", "left")
+    year = (skew_join(rows.select("sheet_row", "ceremony", "year"), kept, "ceremony", "left")
             .where(F.col("kept_year").isNull() | (F.col("year") != F.col("kept_year")))
             .select("sheet_row", F.lit("year_conflict").alias("reason")))
     both = rows.where(F.col("nominees").isNotNull() & F.col("nominee_ids").isNotNull())

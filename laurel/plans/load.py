@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from laurel.functions.sentinels import double_is_one
 from laurel.operators.keep_first import keep_first
 from laurel.operators.numbering import number_rows
+from laurel.operators.skew import skew_join
 
 CE_KEY = ["category", "class", "canonical_category", "ceremony"]
 
@@ -137,7 +138,8 @@ def resolve_entities(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
     best = (candidates.groupBy("name")
             .agg(F.min(F.struct("sheet_row", "position", "cid")).alias("b"))
             .select("name", F.col("b.cid").alias("best_id")))
-    noid_resolved = (noid.join(best, "name", "left")
+    # A name can be very frequent among nominees without id: split hot names.
+    noid_resolved = (skew_join(noid, best, "name", "left")
                      .withColumn("entity_id", F.coalesce("best_id", "gen_id")))
     generated = (noid_resolved.where(F.col("entity_id") == F.col("gen_id"))
                  .select("entity_id", "name"))
@@ -176,7 +178,7 @@ def load_nominations(sheet: DataFrame, ce_keys: DataFrame) -> DataFrame:
     The category edition is looked up on all four of its key columns.
     """
     ids = ce_keys.select(*CE_KEY, "category_edition_id")
-    return first_nomination_rows(sheet).join(ids, CE_KEY, "left").select(*NOMINATION_COLUMNS)
+    return skew_join(first_nomination_rows(sheet), ids, CE_KEY, "left").select(*NOMINATION_COLUMNS)
 
 
 def _piece_count(c: str) -> Column:
@@ -193,11 +195,11 @@ def load_rejects(sheet: DataFrame, editions: DataFrame) -> DataFrame:
     """
     s = sheet.withColumn("nomination_id", nomination_id())
     firsts = s.groupBy("nomination_id").agg(F.min("sheet_row").alias("first_row"))
-    duplicate = (s.join(firsts, "nomination_id")
+    duplicate = (skew_join(s.select("sheet_row", "nomination_id"), firsts, "nomination_id")
                  .where(F.col("sheet_row") != F.col("first_row"))
                  .select("sheet_row", F.lit("duplicate_nomination").alias("reason")))
     kept = editions.select(F.col("edition_id").alias("ceremony"), F.col("year").alias("kept_year"))
-    year = (sheet.select("sheet_row", "ceremony", "year").join(kept, "ceremony", "left")
+    year = (skew_join(sheet.select("sheet_row", "ceremony", "year"), kept, "ceremony", "left")
             .where(F.col("kept_year").isNull() | (F.col("year") != F.col("kept_year")))
             .select("sheet_row", F.lit("year_conflict").alias("reason")))
     both = sheet.where(F.col("nominees").isNotNull() & F.col("nominee_ids").isNotNull())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from laurel.functions.sentinels import is_present, is_true
 from laurel.functions.text import first_word, ordinal, strip_doctor
+from laurel.operators.skew import skew_join
 from laurel.operators.top_k import top_k
 from laurel.plans.common import entities, links_with_outcome, rate, with_edition
 from laurel.sources.tables import Catalogue
@@ -100,7 +101,7 @@ def common_first_names(cat: Catalogue, k: int = 20, company_prefix: str = "co")
               .where(F.col("first_name") != ""))
     excluded = (named.where(F.lower(F.col("entity_id")).startswith(company_prefix.lower()))
                 .select(F.lower(first_word(F.trim("name"))).alias("first_name")).distinct())
-    counts = (firsts.join(excluded, "first_name", "left_anti")
+    counts = (skew_join(firsts, excluded, "first_name", "left_anti")
               .groupBy("first_name").agg(F.count(F.lit(1)).alias("n")))
     return top_k(counts, [F.col("n").desc(), F.col("first_name")], k)
 
@@ -162,6 +163,6 @@ def name_search(cat: Catalogue, text: str = "Smith", edition_from: int = 20,
     ce = (cat.category_edition.join(editions, "edition_id")
           .select("category_edition_id", "edition_id"))
     noms = cat.nomination.select("nomination_id", "category_edition_id").join(ce, "category_edition_id")
-    return (cat.nomination_entity.join(ents, "entity_id").join(noms, "nomination_id")
+    return (skew_join(cat.nomination_entity, ents, "entity_id").join(noms, "nomination_id")
             .select("name", "entity_id", "nomination_id", "edition_id",
                     ordinal("edition_id").alias("ordinal")))
