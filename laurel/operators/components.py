@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurel.operators.skew import hot_keys, skew_join
+from laurel.operators.skew import hot_keys
 from laurel.session import reliable_checkpoint
 
 
@@ -32,13 +32,17 @@ def connected_components(edges: DataFrame, node: str, hub: str,
     # scan and a distinct, cheap to rebuild if an executor is lost).
     e = edges.select(F.col(node).alias("n"), F.col(hub).alias("h"))
     e = (e if edges_distinct else e.distinct()).persist()
-    # Nodes with very many memberships are found once; every round joins
-    # their edges to their labels by broadcast (see laurel.operators.skew).
-    hot = hot_keys(e, "n").persist()
+    # Nodes with very many memberships (fewer than 1000, see
+    # laurel.operators.skew) are split off once; every round joins their
+    # edges to their labels by broadcast and only the rest shuffle.
+    hot = F.broadcast(reliable_checkpoint(hot_keys(e, "n")))
+    e_hot = e.join(hot, "n", "left_semi")
+    e_cold = e.join(hot, "n", "left_anti")
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
     for _ in range(max_rounds):
-        hub_label = (skew_join(e, labels, "n", hot=hot)
-                     .groupBy("h").agg(F.min("label").alias("hl")))
+        hot_labels = F.broadcast(labels.join(hot, "n", "left_semi"))
+        with_labels = e_cold.join(labels, "n").unionByName(e_hot.join(hot_labels, "n"))
+        hub_label = with_labels.groupBy("h").agg(F.min("label").alias("hl"))
         node_label = e.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("label")).persist()
         # Pointer jumping, skew-safe: in a large component most nodes share one
         # label, so the label is never a join key of the node table itself.
@@ -58,8 +62,6 @@ def connected_components(edges: DataFrame, node: str, hub: str,
             break
     else:
         e.unpersist()
-        hot.unpersist()
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     e.unpersist()
-    hot.unpersist()
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

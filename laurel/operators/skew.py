@@ -27,8 +27,9 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 def hot_keys(big: DataFrame, key: str | Sequence[str], share: float = DEFAULT_SHARE) -> DataFrame:
     """Keys of ``big`` with more than ``share`` of its rows (fewer than 1/share of them)."""
     cols = _keys(key)
-    total = big.select(F.count(F.lit(1))).scalar()
     counts = big.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+    # The total comes from the same grouped counts, so Spark reuses their shuffle.
+    total = counts.select(F.sum("_rows")).scalar()
     return counts.where(F.col("_rows") > total * share).select(*cols)
 
 

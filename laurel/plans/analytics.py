@@ -223,7 +223,9 @@ def near_duplicate_names(cat: Catalogue) -> DataFrame:
     pairs = one_edit_pairs(counts, "name")
     ca = counts.select(F.col("name").alias("a"), F.col("ids").alias("ids_a"))
     cb = counts.select(F.col("name").alias("b"), F.col("ids").alias("ids_b"))
-    return (skew_join(skew_join(pairs, ca, "a"), cb, "b")
+    # The pair list is output-sized; a name with many neighbours only adds
+    # rows that belong in the result.
+    return (pairs.join(ca, "a").join(cb, "b")
             .select(F.col("a").alias("name_a"), F.col("b").alias("name_b"), "ids_a", "ids_b"))
 
 
