@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurel.operators.skew import hot_keys
+from laurel.operators.skew import fits_broadcast, hot_keys
 from laurel.session import reliable_checkpoint
 
 
@@ -35,13 +35,20 @@ def connected_components(edges: DataFrame, node: str, hub: str,
     # Nodes with very many memberships (fewer than 1000, see
     # laurel.operators.skew) are split off once; every round joins their
     # edges to their labels by broadcast and only the rest shuffle.
-    hot = F.broadcast(reliable_checkpoint(hot_keys(e, "n")))
-    e_hot = e.join(hot, "n", "left_semi")
-    e_cold = e.join(hot, "n", "left_anti")
+    # When the edge list itself is within the broadcast threshold, the label
+    # table (smaller still) is broadcast every round and nothing is split.
+    split = not fits_broadcast(e)
+    if split:
+        hot = F.broadcast(reliable_checkpoint(hot_keys(e, "n")))
+        e_hot = e.join(hot, "n", "left_semi")
+        e_cold = e.join(hot, "n", "left_anti")
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
     for _ in range(max_rounds):
-        hot_labels = F.broadcast(labels.join(hot, "n", "left_semi"))
-        with_labels = e_cold.join(labels, "n").unionByName(e_hot.join(hot_labels, "n"))
+        if split:
+            hot_labels = F.broadcast(labels.join(hot, "n", "left_semi"))
+            with_labels = e_cold.join(labels, "n").unionByName(e_hot.join(hot_labels, "n"))
+        else:
+            with_labels = e.join(F.broadcast(labels), "n")
         hub_label = with_labels.groupBy("h").agg(F.min("label").alias("hl"))
         node_label = e.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("label")).persist()
         # Pointer jumping, skew-safe: in a large component most nodes share one

@@ -8,6 +8,10 @@ keys holding more than ``share`` of the big side's rows are found first
 (at most one per key), form a table of proven size that is broadcast. The
 hot rows join by broadcast where they are, and only the remaining keys take
 part in the shuffle join.
+
+When Spark's own size estimate of the small side is within the broadcast
+threshold, the whole small side is broadcast instead: nothing shuffles, so
+no key can gather in one task, and the extra jobs of the split are saved.
 """
 
 from __future__ import annotations
@@ -24,6 +28,22 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's size estimate of ``df`` is within the broadcast threshold.
+
+    The estimate is the optimizer's statistic for the plan (an upper bound
+    for filters and projections of a scan). Sessions that do not expose it
+    are treated as too large.
+    """
+    try:
+        session = df.sparkSession._jsparkSession
+        threshold = int(session.sessionState().conf().autoBroadcastJoinThreshold())
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except AttributeError:
+        return False
+    return 0 < threshold and size <= threshold
+
+
 def hot_keys(big: DataFrame, key: str | Sequence[str], share: float = DEFAULT_SHARE) -> DataFrame:
     """Keys of ``big`` with more than ``share`` of its rows (fewer than 1/share of them)."""
     cols = _keys(key)
@@ -42,6 +62,8 @@ def skew_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], how: s
     pass hot keys found earlier (e.g. once for an iterative job).
     """
     cols = _keys(key)
+    if fits_broadcast(small):
+        return big.join(F.broadcast(small), cols, how)
     hot = F.broadcast(hot if hot is not None else hot_keys(big, cols, share))
     small_hot = F.broadcast(small.join(hot, cols, "left_semi"))
     cold = big.join(hot, cols, "left_anti").join(small, cols, how)

@@ -141,6 +141,25 @@ def test_collaboration_components_match_union_find(spark, data_root, folder):
     assert got == want
 
 
+def test_collaboration_components_with_hot_node_split(spark, data_root):
+    # With the broadcast threshold at 1 byte every join takes the hot-key split.
+    path = f"{data_root}/sf0.01"
+    con = duckdb.connect()
+    links = con.execute(f"""
+        SELECT x.entity_id, x.nomination_id FROM read_parquet('{path}/nomination_entity.parquet') x
+        WHERE x.entity_id IN (SELECT entity_id FROM read_parquet('{path}/entity.parquet'))
+          AND x.nomination_id IN (SELECT nomination_id FROM read_parquet('{path}/nomination.parquet'))
+    """).fetchall()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        got = {r["entity_id"]: (r["component"], r["size"])
+               for r in jobs.collaboration_components(spark, path).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert got == union_find_components(links)
+
+
 def test_components_on_a_long_chain(spark):
     # A path graph needs many propagation rounds without pointer jumping.
     edges = [(f"n{i:04d}", f"h{i}") for i in range(200)] + [(f"n{i + 1:04d}", f"h{i}") for i in range(200)]

@@ -39,3 +39,17 @@ def test_hot_rows_join_by_broadcast(frames):
     big, small = frames
     text = skew_join(big, small, "key", "inner", share=0.05)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in text
+
+
+def test_large_small_side_takes_the_split(frames, spark):
+    big, small = frames
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        got = skew_join(big, small, "key", "inner", share=0.05)
+        text = got._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" in text
+        want = big.join(small, "key", "inner")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
