@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from laurel.functions.sentinels import is_present, is_true, present
 from laurel.functions.text import ordinal, parse_nominee_names, split_pieces
 from laurel.operators.skew import skew_join
-from laurel.plans.common import (empty_if_null, entities, key_filter, nominations,
-                                 sorted_entities)
+from laurel.plans.common import (empty_if_null, entities, key_filter, left_join_present,
+                                 nominations, sorted_entities)
 from laurel.sources.tables import Catalogue
 
 
@@ -46,9 +46,9 @@ def _winners(cat: Catalogue, ce: DataFrame) -> DataFrame:
                                                 "film_id", "display_name")
            .join(ce.select("category_edition_id"), "category_edition_id", "left_semi"))
     rows = won.select("category_edition_id", "display_name").distinct().join(ce, "category_edition_id")
-    linked = (cat.nomination_entity.join(won.select("nomination_id", "category_edition_id",
-                                                    "film_id"), "nomination_id")
-              .join(entities(cat), "entity_id"))
+    linked = skew_join(cat.nomination_entity.join(
+        won.where(is_present("film_id")).select("nomination_id", "category_edition_id", "film_id"),
+        "nomination_id"), entities(cat), "entity_id")
     qualifying = linked.join(cat.film, "film_id")
     works = (qualifying.select("category_edition_id", F.col("film_id").alias("work_id"), "title")
              .groupBy("category_edition_id")
@@ -120,7 +120,7 @@ def category_edition_nominations(cat: Catalogue, category_edition_id=1478) -> Da
     ents = sorted_entities(
         cat.nomination_entity.join(noms.select("nomination_id"), "nomination_id", "left_semi")
         .join(entities(cat), "entity_id"), "nomination_id")
-    return (noms.join(cat.film, "film_id", "left").join(ents, "nomination_id", "left")
+    return (left_join_present(noms, cat.film, "film_id", "film_id").join(ents, "nomination_id", "left")
             .select("nomination_id", "label",
                     F.when(F.col("title").isNotNull(), F.col("film_id")).alias("work_id"),
                     "title", "display_name", "won", empty_if_null("entities").alias("entities")))
@@ -187,8 +187,8 @@ def entity_detail(cat: Catalogue, entity_id="co0000001") -> DataFrame:
     ent = key_filter(entities(cat), "entity_id", entity_id)
     links = cat.nomination_entity.join(ent, "entity_id")
     ce = cat.category_edition.select("category_edition_id", "edition_id", "label")
-    return (links.join(cat.nomination.select("nomination_id", "category_edition_id", "film_id"),
-                       "nomination_id")
+    return (links.join(cat.nomination.select("nomination_id", "category_edition_id", "film_id")
+                       .where(is_present("film_id")), "nomination_id")
             .join(cat.film, "film_id")
             .join(ce, "category_edition_id", "left")
             .join(cat.edition, "edition_id", "left")
@@ -255,7 +255,8 @@ def nomination_display_labels(cat: Catalogue) -> DataFrame:
              .groupBy("nomination_id")
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("entity_id", "name"))),
                                            lambda s: s["name"]), ", ").alias("names")))
-    noms = nominations(cat).join(cat.film, "film_id", "left").join(named, "nomination_id", "left")
+    noms = left_join_present(nominations(cat), cat.film, "film_id", "film_id").join(
+        named, "nomination_id", "left")
     label = (F.when(F.col("names").isNotNull() & F.col("title").isNotNull(),
                     F.concat(F.col("names"), F.lit(" ("), F.col("title"), F.lit(")")))
              .when(F.col("names").isNotNull(), F.col("names"))

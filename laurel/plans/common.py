@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurel.functions.sentinels import is_true, present
+from laurel.functions.sentinels import is_present, is_true, present
 from laurel.sources.tables import Catalogue
 
 
@@ -83,3 +83,17 @@ def rate(wins: str, nominations: str) -> Column:
     """
     w, n = F.col(wins).cast("long"), F.col(nominations).cast("long")
     return F.floor((w * 200 + n) / (n * 2)).cast("double")
+
+
+def left_join_present(df: DataFrame, other: DataFrame, on: str | list[str], key: str) -> DataFrame:
+    """``df.join(other, on, 'left')`` where rows with a missing ``key`` skip the join.
+
+    Missing values ('nan' or NULL) never match, yet in a shuffle join all of
+    them would meet in one task; here they pass through with NULLs instead.
+    """
+    cols = [on] if isinstance(on, str) else list(on)
+    joined = df.where(is_present(key)).join(other, cols, "left")
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in other.schema.fields
+             if f.name not in cols]
+    passed = df.where(~is_present(key)).select(*df.columns, *extra)
+    return joined.unionByName(passed)

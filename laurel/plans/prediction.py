@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from laurel.session import reliable_checkpoint
 
 from laurel.functions.sentinels import is_present, is_true
+from laurel.plans.common import left_join_present
 from laurel.sources.tables import Catalogue
 
 FEATURES = ["film_noms", "film_total", "field", "n_entities", "has_company", "max_entity_total", "max_prior_wins", "max_prior_rate",
@@ -83,8 +84,10 @@ def nomination_features(cat: Catalogue, last_training_edition: int) -> DataFrame
                           F.max("entity_total").alias("max_entity_total"),
                           F.max(F.lower("entity_id").startswith("co").cast("int")).alias("has_company")))
 
-    out = (noms.join(film_noms, ["film_id", "edition_id"], "left")
-           .join(film_total, "film_id", "left")
+    # Nominations without a film skip the film joins instead of meeting in one task.
+    with_film = left_join_present(left_join_present(noms, film_noms, ["film_id", "edition_id"], "film_id"),
+                                  film_total, "film_id", "film_id")
+    out = (with_film
            .join(field, "category_edition_id", "left")
            .join(category_rate, "category_id", "left")
            .join(entity_record, "nomination_id", "left"))
