@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from laurel.operators.keep_first import keep_first
 from laurel.operators.numbering import number_rows
-from laurel.operators.skew import skew_join
+from laurel.operators.skew import fits_broadcast, skew_join
 from laurel.plans.load import (CE_KEY, NOMINATION_COLUMNS, explode_nominees,
                                first_nomination_rows, load_works, nomination_id, _generated_id)
 from laurel.sources import append_store
@@ -53,6 +53,20 @@ def read_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: append_store.read(spark, root, name, LOADED[name]) for name in LOADED_TABLES}
 
 
+def _new_keys(batch: DataFrame, stored: DataFrame, on: str | list[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is not stored yet (insert-or-ignore).
+
+    When the batch's keys fit the broadcast threshold they filter the stored
+    keys where they lie (a scan, no shuffle of the stored side); otherwise a
+    plain anti join decides.
+    """
+    cols = [on] if isinstance(on, str) else list(on)
+    keys = batch.select(*cols).distinct()
+    if fits_broadcast(keys):
+        stored = stored.select(*cols).join(F.broadcast(keys), cols, "left_semi")
+    return batch.join(stored.select(*cols), cols, "left_anti")
+
+
 def _max_id(df: DataFrame, column: str) -> int:
     value = df.agg(F.max(column)).first()[0]
     return int(value or 0)
@@ -92,7 +106,7 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
     cached = cached if cached is not None else []
     # Editions: first row per new ceremony; a year already kept blocks a later ceremony.
     firsts = keep_first(rows, ["ceremony"], ["sheet_row"], ["year"])
-    new_firsts = firsts.join(st["_ceremony_first"].select("ceremony"), "ceremony", "left_anti")
+    new_firsts = _new_keys(firsts, st["_ceremony_first"], "ceremony")
     new_edition = (keep_first(new_firsts, ["year"], ["sheet_row"], ["ceremony"])
                    .join(st["edition"].select("year"), "year", "left_anti")
                    .select(F.col("ceremony").alias("edition_id"), "year"))
@@ -121,18 +135,19 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
     all_keys = st["_ce_keys"].unionByName(new_keys.select(*STATE["_ce_keys"].fieldNames()))
 
     # Works: first title per new film id.
-    new_work = load_works(rows).join(st["work"].select("work_id"), "work_id", "left_anti")
+    new_work = _new_keys(load_works(rows), st["work"], "work_id")
 
     # Entities: register new ids; resolve id-less nominees against stored, then batch, entities.
     positions = explode_nominees(rows).persist()
     cached.append(positions)
     real = positions.where(F.col("raw_id").isNotNull())
-    new_reg = (keep_first(real, ["raw_id"], ["sheet_row", "position"], ["name"])
-               .join(st["_entity_reg"].select(F.col("entity_id").alias("raw_id")), "raw_id", "left_anti"))
+    new_reg = _new_keys(keep_first(real, ["raw_id"], ["sheet_row", "position"], ["name"]),
+                        st["_entity_reg"].select(F.col("entity_id").alias("raw_id")), "raw_id")
     noid = positions.where(F.col("raw_id").isNull()).withColumn("gen_id", _generated_id())
     noid_names = noid.where(F.col("name").isNotNull()).select("name").distinct()
-    candidates = (st["_entity_reg"].where(F.col("name").isNotNull())
-                  .join(noid_names, "name", "left_semi")
+    stored_reg = st["_entity_reg"].where(F.col("name").isNotNull())
+    names_filter = F.broadcast(noid_names) if fits_broadcast(noid_names) else noid_names
+    candidates = (stored_reg.join(names_filter, "name", "left_semi")
                   .select("name", "sheet_row", "position", F.col("entity_id").alias("cid"))
                   .unionByName(new_reg.where(F.col("name").isNotNull())
                                .select("name", "sheet_row", "position", F.col("raw_id").alias("cid")))
@@ -150,20 +165,22 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
     new_entity = new_entity_reg.select("entity_id", "name")
 
     # Nominations: first row per new nomination id, with its category edition.
-    new_nomination = (first_nomination_rows(rows)
-                      .join(st["nomination"].select("nomination_id"), "nomination_id", "left_anti"))
+    new_nomination = _new_keys(first_nomination_rows(rows), st["nomination"], "nomination_id")
     new_nomination = skew_join(new_nomination, all_keys, CE_KEY, "left").select(*NOMINATION_COLUMNS)
 
     # Links: every position's resolved entity with its row's nomination id.
     resolved = (real.select(F.col("raw_id").alias("entity_id"), "nomination_id")
                 .unionByName(noid_resolved.select("entity_id", "nomination_id")))
-    new_links = (resolved.distinct()
-                 .join(st["nomination_entity"], ["entity_id", "nomination_id"], "left_anti"))
+    new_links = _new_keys(resolved.distinct(), st["nomination_entity"], ["entity_id", "nomination_id"])
 
     # Rejects of the batch's rows.
     s = rows.withColumn("nomination_id", nomination_id())
     first_in_batch = s.groupBy("nomination_id").agg(F.min("sheet_row").alias("first_row"))
-    stored_ids = st["nomination"].select("nomination_id", F.lit(True).alias("stored"))
+    batch_ids = s.select("nomination_id").distinct()
+    stored_ids = st["nomination"].select("nomination_id")
+    if fits_broadcast(batch_ids):
+        stored_ids = stored_ids.join(F.broadcast(batch_ids), "nomination_id", "left_semi")
+    stored_ids = stored_ids.select("nomination_id", F.lit(True).alias("stored"))
     duplicate = (s.join(first_in_batch, "nomination_id").join(stored_ids, "nomination_id", "left")
                  .where(F.col("stored").isNotNull() | (F.col("sheet_row") != F.col("first_row")))
                  .select("sheet_row", F.lit("duplicate_nomination").alias("reason")))
