@@ -20,9 +20,16 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an award sheet exported as CSV with a header row."""
+    """Read an award sheet exported as CSV with a header row.
+
+    Quoted fields may span lines; blanks at either end of a value are kept,
+    since they are part of the data (a year text with a trailing blank is
+    a different year text).
+    """
     return (spark.read.schema(SHEET).option("header", True)
-            .option("multiLine", True).option("escape", '"').csv(path))
+            .option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
 
 
 @dataclass(frozen=True)

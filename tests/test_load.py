@@ -92,3 +92,15 @@ def test_numbering_with_adaptive_partitions(spark):
     df = spark.range(0, 3000).selectExpr("id * 11 % 3001 AS k").repartition(9)
     got = number_rows(df, ["k"], "n").orderBy("k").collect()
     assert [r["n"] for r in got] == list(range(1, 3001))
+
+
+def test_csv_sheet_round_trip(spark, data_root, tmp_path):
+    from laurel.sources.tables import read_sheet_csv
+    sheet = read_sheet(spark, f"{data_root}/odd/award_sheet.parquet")
+    out = str(tmp_path / "sheet_csv")
+    (sheet.write.option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(out))
+    back = read_sheet_csv(spark, out)
+    assert back.count() == sheet.count()
+    assert back.exceptAll(sheet).count() == 0 and sheet.exceptAll(back).count() == 0
