@@ -2,6 +2,7 @@
 
     spark-submit laurel/__main__.py win_rate /data/catalogue --out /data/out/win_rate
     python -m laurel --list
+    python -m laurel win_rate /data/catalogue --explain
 
 Without ``--out`` the first rows are printed. The session comes from
 ``spark-submit`` (cluster settings, ``spark.checkpoint.dir``); run directly,
@@ -30,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result to this new folder as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the questions and exit")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan instead of running it")
     args = parser.parse_args(argv)
     queries = _queries()
     if args.list:
@@ -43,7 +46,9 @@ def main(argv: list[str] | None = None) -> int:
         from laurel.session import build_session
         spark = build_session()
     result = queries[args.query](spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=60)
