@@ -1,12 +1,19 @@
 """Per-entity nomination and win counts kept up to date from a stream of links.
 
-Links stream in as files; each is joined with the stored nominations (for
-the outcome) and entities (existence) as static tables, and counted per
-entity in Spark's state store. Every micro-batch emits the entities whose
-counts changed (update mode); the sink appends them to a batch-committed
-table keyed by the epoch, so a restarted epoch never counts twice, and the
-current counts are the latest row per entity. The state lives in the
-checkpoint folder, so a restart resumes from the last committed epoch.
+Links stream in as files. Each micro-batch is handled as a batch job:
+
+1. the batch's links meet the stored nominations (for the outcome) and
+   entities (for existence). When the batch's ids fit the broadcast
+   threshold they filter the stored tables where they lie, so a small batch
+   costs a scan of those tables' key columns, never a shuffle of them;
+2. the batch's counts per entity are added to the entity's current counts;
+3. the new totals of the touched entities are appended to a batch-committed
+   table under the epoch's number (``laurel.sources.append_store``).
+
+The running counts therefore live in the shared folder, and Spark's stream
+checkpoint records which files each epoch read. A restart re-runs at most
+the last epoch; if that epoch had committed, it writes nothing, so no link
+is ever counted twice. The current counts are the newest row per entity.
 """
 
 from __future__ import annotations
@@ -17,6 +24,7 @@ from pyspark.sql import types as T
 
 from laurel.functions.sentinels import is_true
 from laurel.operators.keep_first import keep_first
+from laurel.operators.skew import fits_broadcast
 from laurel.sources import append_store
 from laurel.sources.schema import STORED
 from laurel.sources.tables import Catalogue
@@ -26,37 +34,61 @@ COUNTS = T.StructType([T.StructField("entity_id", T.StringType()),
                        T.StructField("wins", T.LongType())])
 
 
+def _restrict(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of a stored table whose key is among ``keys`` (broadcast when they fit)."""
+    keys = keys.select(key).distinct()
+    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi")
+
+
+def current_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The latest committed counts, one row per entity."""
+    df = (append_store.read(spark, root, "counts", COUNTS, with_batch=True)
+          .withColumn("newest", -F.col("batch")))
+    return keep_first(df, ["entity_id"], ["newest"], ["nominations", "wins"]).select(*COUNTS.fieldNames())
+
+
+def add_batch(spark: SparkSession, links: DataFrame, cat: Catalogue, root: str, number: int) -> bool:
+    """Add one batch of links to the running counts as batch ``number``.
+
+    Returns False without writing when that batch is already committed.
+    """
+    if append_store.is_committed(spark, root, number):
+        return False
+    links = links.select("entity_id", "nomination_id").persist()
+    try:
+        outcomes = _restrict(cat.nomination.select("nomination_id", is_true("won").alias("won")),
+                             links, "nomination_id")
+        existing = _restrict(cat.entity.select("entity_id"), links, "entity_id")
+        counted = links.join(outcomes, "nomination_id").join(existing, "entity_id", "left_semi")
+        added = counted.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n_add"),
+                                                 F.count_if("won").alias("w_add"))
+        before = _restrict(current_counts(spark, root), added, "entity_id")
+        totals = (added.join(before, "entity_id", "left")
+                  .select("entity_id",
+                          (F.coalesce("nominations", F.lit(0)) + F.col("n_add")).alias("nominations"),
+                          (F.coalesce("wins", F.lit(0)) + F.col("w_add")).alias("wins")))
+        attempt = append_store.write_batch({"counts": totals}, root, number)
+        append_store.commit(spark, root, number, attempt)
+    finally:
+        links.unpersist()
+    return True
+
+
 def stream_entity_wins(spark: SparkSession, links_source: str, cat: Catalogue, root: str,
                        checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
     """Start the running count; returns the streaming query handle."""
     links = (spark.readStream.schema(STORED["nomination_entity"])
              .option("maxFilesPerTrigger", files_per_batch).parquet(links_source))
-    outcomes = cat.nomination.select("nomination_id", is_true("won").alias("won"))
-    counted = (links.join(outcomes, "nomination_id")
-               .join(cat.entity.select("entity_id"), "entity_id", "left_semi"))
-    counts = counted.groupBy("entity_id").agg(F.count(F.lit(1)).alias("nominations"),
-                                              F.count_if("won").alias("wins"))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        number = epoch_id + 1
-        if append_store.is_committed(batch.sparkSession, root, number):
-            return
-        attempt = append_store.write_batch({"counts": batch.select(*COUNTS.fieldNames())}, root, number)
-        append_store.commit(batch.sparkSession, root, number, attempt)
+        add_batch(batch.sparkSession, batch, cat, root, epoch_id + 1)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (links.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).queryName("entity_wins"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def current_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed counts, one row per entity."""
-    df = (append_store.read(spark, root, "counts", COUNTS, with_batch=True)
-          .withColumn("newest", -F.col("batch")))
-    return keep_first(df, ["entity_id"], ["newest"], ["nominations", "wins"]).select(*COUNTS.fieldNames())
-
-
 def run_to_end(spark: SparkSession, links_source: str, cat: Catalogue, root: str,
                checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Count every link file present in ``links_source``, then return the current counts."""

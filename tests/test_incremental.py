@@ -88,3 +88,17 @@ def test_interrupted_attempt_is_never_read(spark, data_root, tmp_path):
     assert incremental.table_counts(spark, root).collect() == before
     assert incremental.merge_batch(spark, root, sheet.where("sheet_row > 300"), 2) is True
     assert_same_tables(spark, root, sheet)
+
+
+def test_entity_counts_batch_rerun_counts_nothing_twice(spark, data_root, tmp_path):
+    from laurel.plans.analytics import entity_scores
+    cat = Catalogue.read(spark, f"{data_root}/odd")
+    root = str(tmp_path / "counts")
+    links = cat.nomination_entity.withColumn("k", F.xxhash64("nomination_id", "entity_id"))
+    first, second = links.where("k < 0").drop("k"), links.where("k >= 0").drop("k")
+    assert entity_wins.add_batch(spark, first, cat, root, 1) is True
+    assert entity_wins.add_batch(spark, second, cat, root, 2) is True
+    assert entity_wins.add_batch(spark, second, cat, root, 2) is False
+    got = entity_wins.current_counts(spark, root)
+    want = entity_scores(cat).select("entity_id", "nominations", "wins")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
