@@ -38,10 +38,18 @@ def connected_components(edges: DataFrame, node: str, hub: str,
     # When the edge list itself is within the broadcast threshold, the label
     # table (smaller still) is broadcast every round and nothing is split.
     split = not fits_broadcast(e)
+    by_hub = e
+    cached = [e]
     if split:
         hot = F.broadcast(reliable_checkpoint(hot_keys(e, "n")))
         e_hot = e.join(hot, "n", "left_semi")
-        e_cold = e.join(hot, "n", "left_anti")
+        # The edge lists are laid out once by the key each round joins on, so
+        # rounds shuffle only the node-sized label tables. Without its hot
+        # nodes the node layout is balanced; hubs are never hot.
+        parts = int(e.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        e_cold = e.join(hot, "n", "left_anti").repartition(parts, "n").persist()
+        by_hub = e.repartition(parts, "h").persist()
+        cached += [e_cold, by_hub]
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
     for _ in range(max_rounds):
         if split:
@@ -50,7 +58,8 @@ def connected_components(edges: DataFrame, node: str, hub: str,
         else:
             with_labels = e.join(F.broadcast(labels), "n")
         hub_label = with_labels.groupBy("h").agg(F.min("label").alias("hl"))
-        node_label = e.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("label")).persist()
+        node_label = (by_hub.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("label"))
+                      .persist())
         # Pointer jumping, skew-safe: in a large component most nodes share one
         # label, so the label is never a join key of the node table itself.
         # Each distinct label is looked up once, and that one-row-per-label
@@ -68,7 +77,9 @@ def connected_components(edges: DataFrame, node: str, hub: str,
         if changed == 0:
             break
     else:
-        e.unpersist()
+        for df in cached:
+            df.unpersist()
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    e.unpersist()
+    for df in cached:
+        df.unpersist()
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
