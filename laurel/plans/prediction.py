@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from laurel.session import reliable_checkpoint
 
 from laurel.functions.sentinels import is_present, is_true
+from laurel.operators.skew import skew_join
 from laurel.plans.common import left_join_present
 from laurel.sources.tables import Catalogue
 
@@ -74,8 +75,10 @@ def nomination_features(cat: Catalogue, last_training_edition: int) -> DataFrame
         F.coalesce(F.sum("noms").over(before), F.lit(0)).alias("prior_noms"),
         F.coalesce(F.sum("wins").over(before), F.lit(0)).alias("prior_wins"),
         F.sum("noms").over(whole).alias("entity_total"))
-    entity_record = (links.select("nomination_id", "entity_id", "edition_id")
-                     .join(prior, ["entity_id", "edition_id"])
+    # One row per (entity, edition) on the prior side; a very frequent entity's
+    # links are split off and joined by broadcast (laurel.operators.skew).
+    entity_record = (skew_join(links.select("nomination_id", "entity_id", "edition_id"), prior,
+                               ["entity_id", "edition_id"])
                      .groupBy("nomination_id")
                      .agg(F.count(F.lit(1)).alias("n_entities"),
                           F.max("prior_wins").alias("max_prior_wins"),
