@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MARKERS = "_committed"
+_BASES = "_base"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,6 +41,27 @@ def committed(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
+def base(spark: SparkSession, root: str) -> int:
+    """The newest committed batch that holds a whole snapshot (0 when none).
+
+    Tables whose rows are "newest per key" can write a full snapshot as an
+    ordinary batch and mark it; readers then skip every earlier batch,
+    which stays on disk untouched but is never read again.
+    """
+    fs, p = _fs(spark, f"{root}/{_BASES}")
+    if not fs.exists(p):
+        return 0
+    done = committed(spark, root)
+    marked = [int(s.getPath().getName()) for s in fs.listStatus(p)]
+    return max([b for b in marked if b in done], default=0)
+
+
+def mark_base(spark: SparkSession, root: str, batch: int) -> None:
+    """Mark a committed batch as a whole snapshot (see ``base``)."""
+    fs, p = _fs(spark, f"{root}/{_BASES}/{batch:012d}")
+    fs.create(p, True).close()
+
+
 def last_committed(spark: SparkSession, root: str) -> int:
     """Highest committed batch number, 0 when nothing is committed."""
     return max(committed(spark, root), default=0)
@@ -79,7 +101,7 @@ def read(spark: SparkSession, root: str, table: str, schema: T.StructType,
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType()),
                                          T.StructField("attempt", T.StringType())])
     df = spark.read.schema(full).option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
-    kept = F.col("batch") <= max(done)
+    kept = F.col("batch").between(base(spark, root), max(done))
     stale = _stale_attempts(spark, root, table, done)
     if stale:
         kept = kept & ~F.col("attempt").isin(stale)

@@ -8,7 +8,9 @@ Links stream in as files. Each micro-batch is handled as a batch job:
    costs a scan of those tables' key columns, never a shuffle of them;
 2. the batch's counts per entity are added to the entity's current counts;
 3. the new totals of the touched entities are appended to a batch-committed
-   table under the epoch's number (``laurel.sources.append_store``).
+   table under the epoch's number (``laurel.sources.append_store``); every
+   few epochs the batch holds the totals of all entities and is marked as a
+   snapshot, so reads of the current totals start there.
 
 The running counts therefore live in the shared folder, and Spark's stream
 checkpoint records which files each epoch read. A restart re-runs at most
@@ -47,10 +49,14 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
     return keep_first(df, ["entity_id"], ["newest"], ["nominations", "wins"]).select(*COUNTS.fieldNames())
 
 
-def add_batch(spark: SparkSession, links: DataFrame, cat: Catalogue, root: str, number: int) -> bool:
+def add_batch(spark: SparkSession, links: DataFrame, cat: Catalogue, root: str, number: int,
+              snapshot_every: int = 50) -> bool:
     """Add one batch of links to the running counts as batch ``number``.
 
-    Returns False without writing when that batch is already committed.
+    Every ``snapshot_every`` batches the batch carries the totals of every
+    entity and is marked as a snapshot, so reading the current counts never
+    goes back further than the last snapshot. Returns False without writing
+    when that batch is already committed.
     """
     if append_store.is_committed(spark, root, number):
         return False
@@ -62,13 +68,18 @@ def add_batch(spark: SparkSession, links: DataFrame, cat: Catalogue, root: str,
         counted = links.join(outcomes, "nomination_id").join(existing, "entity_id", "left_semi")
         added = counted.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n_add"),
                                                  F.count_if("won").alias("w_add"))
-        before = _restrict(current_counts(spark, root), added, "entity_id")
-        totals = (added.join(before, "entity_id", "left")
+        snapshot = snapshot_every > 0 and number % snapshot_every == 0
+        current = current_counts(spark, root)
+        before = current if snapshot else _restrict(current, added, "entity_id")
+        totals = (added.join(before, "entity_id", "full")
                   .select("entity_id",
-                          (F.coalesce("nominations", F.lit(0)) + F.col("n_add")).alias("nominations"),
-                          (F.coalesce("wins", F.lit(0)) + F.col("w_add")).alias("wins")))
+                          (F.coalesce("nominations", F.lit(0)) + F.coalesce("n_add", F.lit(0)))
+                          .alias("nominations"),
+                          (F.coalesce("wins", F.lit(0)) + F.coalesce("w_add", F.lit(0))).alias("wins")))
         attempt = append_store.write_batch({"counts": totals}, root, number)
         append_store.commit(spark, root, number, attempt)
+        if snapshot:
+            append_store.mark_base(spark, root, number)
     finally:
         links.unpersist()
     return True

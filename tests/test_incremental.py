@@ -102,3 +102,20 @@ def test_entity_counts_batch_rerun_counts_nothing_twice(spark, data_root, tmp_pa
     got = entity_wins.current_counts(spark, root)
     want = entity_scores(cat).select("entity_id", "nominations", "wins")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_entity_count_snapshots_bound_what_is_read(spark, data_root, tmp_path):
+    from laurel.plans.analytics import entity_scores
+    from laurel.sources import append_store
+    cat = Catalogue.read(spark, f"{data_root}/sf0.001")
+    root = str(tmp_path / "counts")
+    links = cat.nomination_entity.withColumn("k", F.abs(F.xxhash64("nomination_id", "entity_id")) % 5)
+    for i in range(5):
+        entity_wins.add_batch(spark, links.where(F.col("k") == i).drop("k"), cat, root, i + 1,
+                              snapshot_every=2)
+    assert append_store.base(spark, root) == 4
+    got = entity_wins.current_counts(spark, root)
+    want = entity_scores(cat).select("entity_id", "nominations", "wins")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    read = append_store.read(spark, root, "counts", entity_wins.COUNTS, with_batch=True)
+    assert read.agg(F.min("batch")).first()[0] == 4
