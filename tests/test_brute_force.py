@@ -233,3 +233,25 @@ def test_heavy_hitters_exact_shares(spark, data_root, folder):
             assert abs(got[e] - c / total) <= 0.001
         if c / total < 0.009:
             assert e not in got
+
+
+def test_token_merge_matches_the_walk_on_random_names(spark):
+    import random
+    rng = random.Random(11)
+    # Made-up names from a tiny vocabulary, so tokens often occur inside other names.
+    words = ["Vel", "Veloria", "Kes", "Kestan", "of", "Republic", "Czech", "German", "Ost", "", "a"]
+    for _ in range(12):
+        names = set()
+        while len(names) < rng.randint(2, 14):
+            parts = [rng.choice(words) for _ in range(rng.randint(1, 3))]
+            name = " ".join(parts)
+            if rng.random() < 0.3:
+                name += "; " + rng.choice(words) + " " + rng.choice(words)
+            if name.strip():
+                names.add(name)
+        rows = [(n, rng.randint(0, 4), rng.randint(0, 2)) for n in sorted(names)]
+        rows = [(n, noms + wins, wins) for n, noms, wins in rows]
+        df = spark.createDataFrame(rows, "name string, nominations long, wins long")
+        got = {r["name"]: (r["country"], r["starts_group"])
+               for r in merge_groups(df, ["Czech", "German"]).collect()}
+        assert got == walk(rows)[1], rows
