@@ -104,3 +104,47 @@ def test_csv_sheet_round_trip(spark, data_root, tmp_path):
     back = read_sheet_csv(spark, out)
     assert back.count() == sheet.count()
     assert back.exceptAll(sheet).count() == 0 and sheet.exceptAll(back).count() == 0
+
+
+def random_sheet(rng, n_rows):
+    """Made-up sheet rows: few names and ids, so names repeat with and without ids."""
+    names = ["Ann Lee", "Bo Ray", "Cy Lo", "Dee", "Ann Lee ", "ÉVA Ö"]
+    ids = ["nm1", "nm2", "co1", "nm3", "?", ""]
+    rows = []
+    for r in range(n_rows):
+        k = rng.randint(1, 3)
+        picked = [rng.choice(names) for _ in range(k)]
+        idl = [rng.choice(ids) for _ in range(k + rng.choice([-1, 0, 0, 1]))]
+        nominees = None if rng.random() < 0.1 else ", ".join(picked)
+        nominee_ids = None if rng.random() < 0.15 else ",".join(idl)
+        rows.append((r * 3, rng.randint(1, 3), "2001", "C", "CAT", "CAT",
+                     None if rng.random() < 0.2 else f"an{rng.randint(1, n_rows)}",
+                     None, None, None, nominees, nominee_ids, None, None, None, None, None))
+    return rows
+
+
+def test_random_sheets_match_the_sequential_rule_and_batches(spark, tmp_path):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from laurel.plans import incremental
+    from laurel.sources.schema import SHEET
+    rng = random.Random(5)
+    for trial in range(3):
+        rows = random_sheet(rng, rng.randint(5, 40))
+        sheet = spark.createDataFrame(rows, SHEET)
+        dicts = [dict(zip(SHEET.fieldNames(), r)) for r in rows]
+        want_entities, want_links = sequential_entities(dicts)
+        entity, resolved = load.resolve_entities(load.explode_nominees(sheet))
+        assert {tuple(r) for r in entity.collect()} == want_entities
+        assert {tuple(r) for r in load.load_nomination_links(resolved).collect()} == want_links
+        root = str(tmp_path / f"store{trial}")
+        cuts = sorted(rng.sample(range(len(rows) * 3), 2))
+        for b, (lo, hi) in enumerate([(-1, cuts[0]), (cuts[0], cuts[1]), (cuts[1], 10 ** 6)], 1):
+            incremental.merge_batch(spark, root, sheet.where((F.col("sheet_row") > lo)
+                                                             & (F.col("sheet_row") <= hi)), b)
+        full = load.normalise(sheet).tables()
+        got = incremental.read_tables(spark, root)
+        for name, df in full.items():
+            assert got[name].exceptAll(df).count() == 0 and df.exceptAll(got[name]).count() == 0, name
