@@ -37,7 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     queries = _queries()
     if args.list:
         for name in sorted(queries):
-            print(name)
+            doc = (queries[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:32s} {doc}")
         return 0
     if args.query not in queries or not args.data_dir:
         parser.error(f"give one of {sorted(queries)} and a data folder")
