@@ -128,3 +128,19 @@ def test_sql_views_with_bound_parameters(spark, data_root):
         args={"pattern": "%smith%", "lo": 20, "hi": 35})
     want = r.name_search(cat).select("name", "entity_id", "nomination_id", "edition_id")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_canonical_country_names_on_the_catalogue(spark, data_root):
+    cat = Catalogue.read(spark, f"{data_root}/sf0.01")
+    rows = countries.country_canonical_names(cat).collect()
+    mapping = {r["name"]: r["country"] for r in rows}
+    ce = cat.category_edition.where("category_id = 46").select("category_edition_id")
+    names = {r[0] for r in cat.nomination.join(ce, "category_edition_id", "left_semi")
+             .where("name IS NOT NULL AND name <> 'nan'").select("name").distinct().collect()}
+    assert set(mapping) == names
+    bases = {n.split(";", 1)[0].strip() for n in names}
+    for name, country in mapping.items():
+        assert country in bases
+        base = name.split(";", 1)[0].strip()
+        if base in mapping:
+            assert mapping[base] == country
