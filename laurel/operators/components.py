@@ -2,13 +2,16 @@
 
 Nodes (e.g. entities) are connected when they share a hub (e.g. a
 nomination). Labels start as the node's own id and shrink by alternating
-min-propagation node -> hub -> node, plus a pointer-jumping step (a node
-adopts its label's label, looked up once per distinct label, so a label
-shared by most nodes never becomes a hot join key), until no label changes. Every round is a pair of
-joins and grouped minimums, so the work is spread over the cluster; a hub
-or node with very many edges is reduced by partial aggregation. No pairs
-of nodes are ever materialised. The label table is checkpointed each round,
-so lineage never grows with the number of rounds.
+min-propagation node -> hub -> node, plus a pointer-jumping step, until no
+label changes. In pointer jumping a node adopts its label's label; labels
+are looked up once per distinct label, so a label shared by most nodes
+never becomes a hot join key.
+
+Every round is a pair of joins and grouped minimums, so the work is spread
+over the cluster. Nodes with very many edges are joined by broadcast, and
+grouped minimums are pre-aggregated per task. No pairs of nodes are ever
+materialised. The label table is checkpointed each round, so lineage never
+grows with the number of rounds.
 """
 
 from __future__ import annotations
