@@ -2,16 +2,16 @@
 
 Nodes (e.g. entities) are connected when they share a hub (e.g. a
 nomination). Labels start as the node's own id and shrink by alternating
-min-propagation node -> hub -> node, plus a pointer-jumping step, until no
-label changes. In pointer jumping a node adopts its label's label; labels
-are looked up once per distinct label, so a label shared by most nodes
-never becomes a hot join key.
-
-Every round is a pair of joins and grouped minimums, so the work is spread
-over the cluster. Nodes with very many edges are joined by broadcast, and
-grouped minimums are pre-aggregated per task. No pairs of nodes are ever
-materialised. The label table is checkpointed each round, so lineage never
-grows with the number of rounds.
+min-propagation node -> hub -> node, plus a pointer-jumping step in which a
+node adopts its label's label, until no label changes. Labels only ever
+shrink, so the loop ends by itself; there is no cap on its rounds.
+
+Every round is a few joins and grouped minimums, so the work is spread over
+the cluster. Nodes, hubs and labels that hold a large share of the rows are
+joined in salted pieces (see ``laurel.operators.skew``), and grouped
+minimums are pre-aggregated per task. No pairs of nodes are ever
+materialised. The label table is written to the shared work folder each
+round, so lineage never grows and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -19,70 +19,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurel.operators.skew import fits_broadcast, hot_keys
-from laurel.session import reliable_checkpoint
+from laurel.operators.skew import fits_broadcast, hot_keys, skew_join
+from laurel.session import stored
 
 
 def connected_components(edges: DataFrame, node: str, hub: str,
-                         max_rounds: int = 1000, edges_distinct: bool = False) -> DataFrame:
+                         edges_distinct: bool = False) -> DataFrame:
     """Return ``node``, ``component`` = smallest node id in its component.
 
     ``edges`` holds (node, hub) memberships; a node whose hubs have no other
     member forms a component of its own. Pass ``edges_distinct`` when no
     membership repeats, to skip a deduplicating shuffle.
     """
-    # The edge list is read every round; it is cached (its lineage is one
-    # scan and a distinct, cheap to rebuild if an executor is lost).
     e = edges.select(F.col(node).alias("n"), F.col(hub).alias("h"))
-    e = (e if edges_distinct else e.distinct()).persist()
-    # Nodes with very many memberships (fewer than 1000, see
-    # laurel.operators.skew) are split off once; every round joins their
-    # edges to their labels by broadcast and only the rest shuffle.
-    # When the edge list itself is within the broadcast threshold, the label
-    # table (smaller still) is broadcast every round and nothing is split.
-    split = not fits_broadcast(e)
-    by_hub = e
-    cached = [e]
-    if split:
-        hot = F.broadcast(reliable_checkpoint(hot_keys(e, "n")))
-        e_hot = e.join(hot, "n", "left_semi")
-        # The edge lists are laid out once by the key each round joins on, so
-        # rounds shuffle only the node-sized label tables. Without its hot
-        # nodes the node layout is balanced; hubs are never hot.
-        parts = int(e.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        e_cold = e.join(hot, "n", "left_anti").repartition(parts, "n").persist()
-        by_hub = e.repartition(parts, "h").persist()
-        cached += [e_cold, by_hub]
-    labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    for _ in range(max_rounds):
-        if split:
-            hot_labels = F.broadcast(labels.join(hot, "n", "left_semi"))
-            with_labels = e_cold.join(labels, "n").unionByName(e_hot.join(hot_labels, "n"))
-        else:
-            with_labels = e.join(F.broadcast(labels), "n")
-        hub_label = with_labels.groupBy("h").agg(F.min("label").alias("hl"))
-        node_label = (by_hub.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("label"))
-                      .persist())
-        # Pointer jumping, skew-safe: in a large component most nodes share one
-        # label, so the label is never a join key of the node table itself.
-        # Each distinct label is looked up once, and that one-row-per-label
-        # mapping is joined back.
-        hops = (node_label.select(F.col("label").alias("n")).distinct()
-                .join(node_label.withColumnRenamed("label", "hop"), "n")
-                .withColumnRenamed("n", "label"))
-        jumped = (node_label.join(hops, "label", "left")
-                  .select("n", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = reliable_checkpoint(jumped)
-        node_label.unpersist()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        for df in cached:
-            df.unpersist()
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    for df in cached:
-        df.unpersist()
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    e = stored(e if edges_distinct else e.distinct(), "components")
+    hot_nodes = hot_hubs = None
+    if not fits_broadcast(e):
+        hot_nodes = stored(hot_keys(e, "n"), "components")
+        hot_hubs = stored(hot_keys(e, "h"), "components")
+    # The first half-round needs no labels yet: a hub's label is its smallest node.
+    hub_label = e.groupBy("h").agg(F.min("n").alias("label"))
+    state = None
+    while True:
+        labels = stored(skew_join(e, hub_label, "h", hot=hot_hubs).groupBy("n").agg(F.min("label").alias("label")),
+                        "components")
+        # Each distinct label is looked up once; the one-row-per-label mapping is joined back.
+        hops = (labels.select(F.col("label").alias("n")).distinct()
+                .join(labels.withColumnRenamed("label", "hop"), "n").withColumnRenamed("n", "label"))
+        labels = stored(skew_join(labels, hops, "label").select("n", F.col("hop").alias("label")), "components")
+        before, state = state, labels.agg(F.bit_xor(F.xxhash64("n", "label")), F.count_distinct("label")).first()
+        if state == before:
+            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+        hub_label = skew_join(e, labels, "n", hot=hot_nodes).groupBy("h").agg(F.min("label").alias("label"))

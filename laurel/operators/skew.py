@@ -4,22 +4,25 @@ A shuffle join sends every row of a key to one task, so a key holding a
 third of the big side becomes a third of the work on one core. Here the
 keys holding more than ``share`` of the big side's rows are found first
 (a grouped count, pre-aggregated per task); there are fewer than
-``1 / share`` of them, so they, and the matching rows of the small side
-(at most one per key), form a table of proven size that is broadcast. The
-hot rows join by broadcast where they are, and only the remaining keys take
-part in the shuffle join.
+``1 / share`` of them, a proven size, so they are broadcast. Their rows get
+a salt that cuts each hot key into pieces of at most ``share`` of the rows,
+the matching row of the small side is repeated once per piece, and one
+shuffle join on key and salt does the rest. Rows without a key match
+nothing and are spread by salt too.
 
 When Spark's own size estimate of the small side is within the broadcast
 threshold, the whole small side is broadcast instead: nothing shuffles, so
-no key can gather in one task, and the extra jobs of the split are saved.
+no key can gather in one task, and the count of the keys is saved.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_SHARE = 0.001
 
@@ -45,17 +48,22 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def hot_keys(big: DataFrame, key: str | Sequence[str], share: float = DEFAULT_SHARE) -> DataFrame:
-    """Keys of ``big`` with more than ``share`` of its rows (fewer than 1/share of them)."""
+    """Keys of ``big`` with more than ``share`` of its rows (fewer than 1/share of them).
+
+    ``_pieces`` is the number of salted pieces that leaves each with at most
+    ``share`` of the rows.
+    """
     cols = _keys(key)
     counts = big.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
     # The total comes from the same grouped counts, so Spark reuses their shuffle.
     total = counts.select(F.sum("_rows")).scalar()
-    return counts.where(F.col("_rows") > total * share).select(*cols)
+    return (counts.where(F.col("_rows") > total * share)
+            .select(*cols, F.ceil(F.col("_rows") / (total * share)).cast("int").alias("_pieces")))
 
 
 def skew_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], how: str = "inner",
               share: float = DEFAULT_SHARE, hot: DataFrame | None = None) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` joined by broadcast.
+    """``big.join(small, key, how)`` with hot keys of ``big`` cut into salted pieces.
 
     ``small`` must hold at most one row per key (a dimension keyed by its
     id). ``how`` is one of inner, left, left_semi, left_anti. ``hot`` may
@@ -65,7 +73,14 @@ def skew_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], how: s
     if fits_broadcast(small):
         return big.join(F.broadcast(small), cols, how)
     hot = F.broadcast(hot if hot is not None else hot_keys(big, cols, share))
-    small_hot = F.broadcast(small.join(hot, cols, "left_semi"))
-    cold = big.join(hot, cols, "left_anti").join(small, cols, how)
-    warm = big.join(hot, cols, "left_semi").join(small_hot, cols, how)
-    return cold.unionByName(warm)
+    spread = [F.col(f"`{f.name}`") for f in big.schema.fields
+              if f.name not in cols and isinstance(f.dataType, (T.AtomicType, T.ArrayType))]
+    no_key = reduce(lambda a, b: a | b, (F.col(c).isNull() for c in cols))
+    pieces = F.when(no_key, F.lit(round(1 / share))).otherwise(F.coalesce("_pieces", F.lit(1)))
+    left = (big.join(hot, cols, "left")
+            .withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *spread), pieces).cast("int"))
+            .drop("_pieces"))
+    right = (small.join(hot, cols, "left")
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)))
+             .drop("_pieces"))
+    return left.join(right, [*cols, "_salt"], how).drop("_salt")

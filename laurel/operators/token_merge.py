@@ -48,7 +48,7 @@ def _rank(prefix: str = "") -> Column:
                     F.col(f"{prefix}name").alias("name"))
 
 
-def merge_groups(ranked: DataFrame, exempt: Sequence[str], max_rounds: int = 100000) -> DataFrame:
+def merge_groups(ranked: DataFrame, exempt: Sequence[str]) -> DataFrame:
     """Assign each name to its group.
 
     ``ranked`` has one row per distinct ``name`` with ``wins`` and
@@ -83,9 +83,8 @@ def merge_groups(ranked: DataFrame, exempt: Sequence[str], max_rounds: int = 100
 
     status = reliable_checkpoint(rows.select(
         "name", F.when(F.col("exempt"), F.lit("S")).otherwise(F.lit("U")).alias("status")))
-    for _ in range(max_rounds):
-        if status.where(F.col("status") == "U").limit(1).count() == 0:
-            break
+    # Every round settles at least the earliest undecided name, so the loop ends.
+    while status.where(F.col("status") == "U").limit(1).count():
         per_token = (contained.join(status, "name")
                      .groupBy("tok")
                      .agg(F.min(F.when(F.col("status") == "S", F.col("rk"))).alias("first_s"),
@@ -103,8 +102,6 @@ def merge_groups(ranked: DataFrame, exempt: Sequence[str], max_rounds: int = 100
                     .when(F.col("any_hit"), F.lit("M"))
                     .when(~F.coalesce(F.col("any_unsure"), F.lit(False)), F.lit("S"))
                     .otherwise(F.lit("U")).alias("status")))
-    else:
-        raise RuntimeError("token merge did not settle")
 
     first_starter = (contained.join(status.where(F.col("status") == "S"), "name")
                      .groupBy("tok").agg(F.min("rk").alias("first_s")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,11 +75,23 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     base = f"{checkpoint_root(spark)}/laurel-work/{name}"
     if fresh:
         base = f"{base}/{uuid.uuid4().hex}"
-    if base.startswith("/"):
-        os.makedirs(base, exist_ok=True)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(base)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return base
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared work folder and return the written table.
+
+    Cuts the lineage like a checkpoint, but compressed, with column pruning
+    and with an exact size that later joins can be planned by.
+    """
+    path = f"{work_dir(df.sparkSession, name, fresh=True)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the shared checkpoint folder, setting it up if needed.
 
