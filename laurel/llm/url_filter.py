@@ -55,7 +55,7 @@ def example_labels(spark: SparkSession) -> DataFrame:
     places = ("www.{}.example.com/en/12", "{}.example.org/de/345.html", "m.{}.example.net/fr/6?page=2", "{}.com/")
     rows = [(f"https://{place.format(name)}", float(bad)) for bad, names in ((1, _UNWANTED), (0, _ORDINARY))
             for name in names for place in places]
-    return spark.createDataFrame(rows, "url string, unwanted double")
+    return spark.createDataFrame(rows, "url string, unwanted double").coalesce(1)
 
 
 def split_url(urls: DataFrame, url: str = "url") -> DataFrame:
