@@ -18,6 +18,7 @@ from laurel.llm.language_model import score_documents
 from laurel.llm.mixing import mix_sources, word_count
 from laurel.llm.near_vectors import near_duplicate_vectors
 from laurel.llm.nearest import nearest_neighbours
+from laurel.llm.passages import remove_repeated_passages
 from laurel.llm.pieces import encode_and_decode
 from laurel.llm.pseudonyms import pseudonymise
 from laurel.llm.shingle_join import near_duplicate_documents
@@ -41,6 +42,12 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    left = remove_repeated_passages(_read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings with their number of near duplicates and the group they belong to."""
     return near_duplicate_vectors(_read(spark, data_dir, "embeddings"))
