@@ -99,7 +99,8 @@ def _gather(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray
 
 
 def _shared_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for whole in batches:
+        batch = whole.filter(whole.column("triggers").is_valid())
         ids, tags = batch.column("doc_id").to_numpy(), batch.column("tag").to_numpy()
         shared = batch.column("triggers")
         for at, ends, data in _slices(batch.column("text")):
@@ -171,11 +172,14 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n_bytes, n_removed, n_spans, kept = [], [], [], []
-        for text, starts, stops in zip(batch.column("text"), batch.column("starts"), batch.column("stops"), strict=True):
+        lists = (batch.column(c) for c in ("tags", "starts", "stops"))
+        for text, tag, *spans in zip(batch.column("text"), batch.column("tag"), *lists, strict=True):
             data = (text.as_py() or "").encode()
+            tags, starts, stops = (np.array(s.as_py() or [], np.int64) for s in spans)
+            own = tags == tag.as_py()
             depth = np.zeros(len(data) + 1, np.int64)
-            np.add.at(depth, np.array(starts.as_py() or [], np.int64), 1)
-            np.add.at(depth, np.array(stops.as_py() or [], np.int64), -1)
+            np.add.at(depth, starts[own], 1)
+            np.add.at(depth, stops[own], -1)
             gone = np.cumsum(depth)[:-1] > 0
             n_bytes.append(len(data))
             n_removed.append(int(gone.sum()))
@@ -199,12 +203,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     shared = (known.select("doc_id", "text").mapInArrow(_triggers, "trigger long, doc_id long")
               .withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
               .where("low < high").groupBy("doc_id").agg(F.collect_list("trigger").alias("triggers")))
-    repeats = (texts.join(shared, "doc_id").mapInArrow(
+    # Both joins keep all texts and go by id alone, so Spark shuffles the texts once for the two.
+    repeats = (texts.join(shared.hint("merge"), "doc_id", "left").mapInArrow(
                    _shared_phrases, "trigger long, doc_id long, tag long, at long, phrase binary")
                .repartition("trigger").sortWithinPartitions("trigger", "doc_id")
                .mapInArrow(_repeats, "doc_id long, tag long, start long, stop long")
-               .groupBy("doc_id", "tag").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-               .select(F.col("doc_id").alias("_doc"), F.col("tag").alias("_tag"), "starts", "stops"))
-    return (texts.join(repeats, (F.col("doc_id") == F.col("_doc")) & (F.col("tag") == F.col("_tag")), "left")
-            .select("doc_id", "text", "starts", "stops")
+               .groupBy("doc_id").agg(F.collect_list("tag").alias("tags"), F.collect_list("start").alias("starts"),
+                                      F.collect_list("stop").alias("stops")))
+    return (texts.join(repeats.hint("merge"), "doc_id", "left")
+            .select("doc_id", "text", "tag", "tags", "starts", "stops")
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -185,7 +185,9 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80)
 
     # Nodes of a cluster: documents dealt by hash, about BLOCK_ROWS / 2 in each.
     nodes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) * 2 / BLOCK_ROWS).alias("nodes"))
-    members = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(clusters, "doc_id")
+    # The clusters grow with the corpus, so this is a shuffle join at every size.
+    members = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                     .join(clusters.hint("merge"), "doc_id")
                      .join(nodes, "component")
                      .withColumn("node", F.pmod(F.xxhash64("doc_id"), "nodes").cast("int")), "shingles")
     first_too = F.when(F.col("node") == 0, F.sequence(F.lit(0), F.col("nodes").cast("int") - 1)).otherwise(F.array("node"))
