@@ -100,24 +100,29 @@ def signature_tree(sets: list[np.ndarray]) -> Node:
 def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (positions a, b) that connect all sets whose similarity reaches ``percent``."""
     root = np.arange(len(sets))
+    members = [frozenset(s.tolist()) for s in sets]
     a, b = [], []
 
+    def compare(x: Node, y: Node) -> None:
+        if root[x.first] != root[y.first]:
+            both = len(members[x.first] & members[y.first])
+            if both * 100 >= percent * (x.smallest + y.smallest - both):
+                a.append(x.first)
+                b.append(y.first)
+                root[root == root[y.first]] = root[x.first]
+
     def visit(x: Node, y: Node) -> None:
         needed = percent * (x.smallest + y.smallest) / (100 + percent)
         if x.largest * 100 < percent * y.smallest or y.largest * 100 < percent * x.smallest:
             return
         if (x.bits & y.bits).bit_count() + min(x.doubled, y.doubled) < needed:
             return
+        if not x.children and not y.children:
+            compare(x, y)
+            return
         one = root[x.first]
         if (root[x.first:x.last] == one).all() and (root[y.first:y.last] == one).all():
             return
-        if not x.children and not y.children:
-            both = len(np.intersect1d(sets[x.first], sets[y.first], assume_unique=True))
-            if both * 100 >= percent * (x.smallest + y.smallest - both):
-                a.append(x.first)
-                b.append(y.first)
-                root[root == root[y.first]] = one
-            return
         for i, left in enumerate(x.children or [x]):
             for right in (y.children[i:] if x is y else y.children or [y]):
                 visit(left, right)
