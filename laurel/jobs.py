@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laurel.plans import (analytics, catalog, countries, incremental, load, prediction, publishing,
                           quality, rankings)
-from laurel.session import work_dir
+from laurel.session import stored, work_dir
 from laurel.sources.tables import Catalogue, read_sheet
 
 
@@ -237,7 +237,8 @@ def load_nomination_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sheet rows the load drops or cannot fully use, one row per (sheet_row, reason)."""
     sheet = _sheet(spark, data_dir)
-    return load.load_rejects(sheet, load.load_editions(sheet))
+    # Written as a table of its own, which is what the caller reads.
+    return stored(load.load_rejects(sheet, load.load_editions(sheet)), "load-rejects")
 
 
 def full_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,8 +264,10 @@ def drop_repeated_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (sheet_row, problem) for every value rule a row breaks."""
-    return quality.validate_sheet(_sheet(spark, data_dir))
+    """Quarantine the rows that break a value rule, load the others and list the problems."""
+    sheet = _sheet(spark, data_dir)
+    publishing.validated_catalogue_load(spark, sheet, work_dir(spark, "validated"))
+    return quality.validate_sheet(sheet)
 
 
 def catalogue_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

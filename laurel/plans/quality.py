@@ -65,8 +65,8 @@ def _valid_id_piece(x: Column) -> Column:
     return (x == "?") | low.startswith("nm") | low.startswith("co") | low.startswith("nn")
 
 
-def validate_sheet(sheet: DataFrame) -> DataFrame:
-    """One row per (sheet_row, problem) for every value rule a row breaks."""
+def _problems() -> Column:
+    """Names of the value rules that a sheet row breaks."""
     rules = {
         "bad_year": ~F.coalesce(F.col("year").rlike("^[0-9]{4}"), F.lit(False)),
         "bad_winner": ~(double_missing("winner") | (F.col("winner") == 1.0)),
@@ -79,14 +79,18 @@ def validate_sheet(sheet: DataFrame) -> DataFrame:
         "empty_nominee": F.coalesce(F.exists(_pieces("nominees"), lambda x: x == ""),
                                     F.lit(False)),
     }
-    flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()])
-    return (sheet.select("sheet_row", F.explode(F.array_compact(flags)).alias("problem")))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]))
+
+
+def validate_sheet(sheet: DataFrame) -> DataFrame:
+    """One row per (sheet_row, problem) for every value rule a row breaks."""
+    return sheet.select("sheet_row", F.explode(_problems()).alias("problem"))
 
 
 def split_valid_rows(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(offending rows unchanged, rows breaking no rule) for quarantine before a load."""
-    bad = validate_sheet(sheet).select("sheet_row").distinct()
-    return (sheet.join(bad, "sheet_row", "left_semi"), sheet.join(bad, "sheet_row", "left_anti"))
+    sound = F.size(_problems()) == 0
+    return sheet.where(~sound), sheet.where(sound)
 
 
 def catalogue_integrity_check(cat: Catalogue) -> DataFrame:

@@ -157,7 +157,7 @@ def title_length_pairs(cat: Catalogue, k: int = 10) -> DataFrame:
 def name_search(cat: Catalogue, text: str = "Smith", edition_from: int = 20,
                 edition_to: int = 35) -> DataFrame:
     """Links of entities whose name contains ``text`` (any case), in an edition range."""
-    ents = cat.entity.where(F.lower(F.col("name")).contains(text.lower()))
+    ents = cat.entity.where(is_present("name") & F.lower(F.col("name")).contains(text.lower()))
     editions = cat.edition.where(F.col("edition_id").between(edition_from, edition_to)) \
         .select("edition_id")
     ce = (cat.category_edition.join(editions, "edition_id")
