@@ -154,7 +154,9 @@ def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
         mass[name] = pair
     np.subtract.at(mass, frequent["class"].to_numpy(int), np.stack([frequent["n"], np.ones(len(frequent))], 1))
     unit_of = {int(c) % 2**64: CLASSES + i for i, c in enumerate(frequent["code"])}
-    count_of = {int(c) % 2**64: int(n) for c, n in zip(common["code"], common["n"], strict=True)}
+    # Logarithms of the smoothed counts, taken once per word and not once per token.
+    log_of = dict(zip((int(c) % 2**64 for c in common["code"]), np.log10(common["n"].to_numpy(float) + 0.5).tolist(),
+                      strict=True))
     model = LogBilinear(np.r_[mass[:, 0] + 0.5, frequent["n"]])
     within = np.log10(mass[:, 0] + 0.5 * (mass[:, 1] + 1))
     base = np.log10(tokens + 0.5 * (distinct + 1))
@@ -176,12 +178,12 @@ def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
             out: list[tuple] = []
             for text in batch.column("text"):
                 codes, unit = units(text.as_py())
-                rare = Counter(c for c in codes if c not in count_of)
-                seen = np.log10(np.array([count_of[c] + 0.5 for c in codes if c in count_of]))
-                single = unit >= CLASSES
+                logs = [log_of.get(c) for c in codes]
+                rare = Counter(c for c, log in zip(codes, logs, strict=True) if log is None)
+                seen = np.array([log for log in logs if log is not None])
                 # Words in a class also have a share of it; frequent ones are their unit.
-                shares = sum(np.log10(count_of[c] + 0.5) for c, s in zip(codes, single, strict=True)
-                             if not s and c in count_of) - within[unit[~single]].sum()
+                single = unit >= CLASSES
+                shares = (np.array([log or 0.0 for log in logs])[~single].sum() - within[unit[~single]].sum())
                 out.append((row, len(codes), len(seen), float(seen.sum()) - base * len(codes),
                             model.log_probability(unit) / np.log(10) + float(shares),
                             [c - 2**64 if c >= 2**63 else c for c in rare], list(rare.values())))
