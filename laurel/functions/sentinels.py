@@ -2,7 +2,8 @@
 
 The stored tables write the text ``'nan'`` for a missing value and ``'1.0'``
 for true. Only the exact lower-case ``'nan'`` is a sentinel; every other
-text, blanks included, is a value.
+text, blanks included, is a value. The conditions are never NULL and are plain
+comparisons, so filters on them reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -26,17 +27,18 @@ def present(c) -> Column:
 
 def is_present(c) -> Column:
     """True when the text is neither NULL nor the missing sentinel."""
-    return F.coalesce(_col(c) != F.lit(MISSING), F.lit(False))
+    c = _col(c)
+    return c.isNotNull() & (c != F.lit(MISSING))
 
 
 def is_true(c) -> Column:
     """True exactly when the text is ``'1.0'``; NULL and anything else are false."""
-    return F.coalesce(_col(c) == F.lit(TRUE_TEXT), F.lit(False))
+    return _col(c).eqNullSafe(F.lit(TRUE_TEXT))
 
 
 def double_is_one(c) -> Column:
     """True exactly when a double is 1.0; NULL and NaN are false."""
-    return F.coalesce(_col(c) == F.lit(1.0), F.lit(False))
+    return _col(c).eqNullSafe(F.lit(1.0))
 
 
 def double_missing(c) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laurel.plans import (analytics, catalog, countries, incremental, load, prediction, publishing,
                           quality, rankings)
 from laurel.session import stored, work_dir
-from laurel.sources.tables import Catalogue, read_sheet
+from laurel.sources.tables import Catalogue, read_country_renames, read_sheet
 
 
 def _cat(spark: SparkSession, data_dir: str) -> Catalogue:
@@ -398,7 +398,12 @@ def publish_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every country-award name to the country it denotes."""
-    return countries.country_canonical_names(_cat(spark, data_dir))
+    return countries.country_canonical_names(_cat(spark, data_dir), read_country_renames(spark, data_dir))
+
+
+def outdated_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-award nominations under a name that the state had given up by then."""
+    return countries.outdated_country_names(_cat(spark, data_dir), read_country_renames(spark, data_dir))
 
 
 def validated_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,6 +417,11 @@ def entity_collaborator_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.entity_collaborator_top(_cat(spark, data_dir))
 
 
+def category_newcomer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: how often first-time nominees win it, against returning ones."""
+    return analytics.category_newcomer_wins(_cat(spark, data_dir))
+
+
 def edition_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition: entities nominated for the first time, and how many of them won then."""
     return analytics.edition_newcomers(_cat(spark, data_dir))

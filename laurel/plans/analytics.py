@@ -9,7 +9,7 @@ partial aggregation before any join sees it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurel.functions.sentinels import is_present, is_true
@@ -302,6 +302,31 @@ def edition_newcomers(cat: Catalogue) -> DataFrame:
                  F.count_if(F.col("is_first") & F.col("won")).alias("newcomer_winners")))
 
 
+def category_newcomer_wins(cat: Catalogue) -> DataFrame:
+    """Per category: nominations and wins of entities in their first edition, and of returning ones."""
+    links = (with_edition(links_with_outcome(cat), cat)
+             .where(F.col("edition_id").isNotNull() & F.col("category_id").isNotNull()))
+    per = _counted(links.groupBy("entity_id", "edition_id", "category_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.count_if("won").alias("w")), cat)
+    # The window is bounded by the number of category editions.
+    new = F.col("edition_id") == F.min("edition_id").over(Window.partitionBy("entity_id"))
+
+    def total(column: str, newcomer: bool) -> Column:
+        return F.sum(F.when(F.col("new") == newcomer, F.col(column)).otherwise(0))
+
+    return (per.withColumn("new", new).groupBy("category_id")
+            .agg(total("n", True).alias("newcomer_nominations"), total("w", True).alias("newcomer_wins"),
+                 total("n", False).alias("returning_nominations"), total("w", False).alias("returning_wins"))
+            .select("category_id", "newcomer_nominations", "newcomer_wins",
+                    _rate_or_null("newcomer_wins", "newcomer_nominations").alias("newcomer_rate"),
+                    "returning_nominations", "returning_wins",
+                    _rate_or_null("returning_wins", "returning_nominations").alias("returning_rate")))
+
+
+def _rate_or_null(wins: str, nominations: str) -> Column:
+    return F.when(F.col(nominations) > 0, rate(wins, nominations))
+
+
 def work_category_spread(cat: Catalogue, k: int = 20) -> DataFrame:
     """Top k works by the number of distinct categories they were nominated in."""
     noms = with_edition(cat.nomination.select("film_id", "category_edition_id",

@@ -70,6 +70,14 @@ STORED = {
     ]),
 }
 
+# Reference data: from ``edition_id`` on, the state ``former_name`` is called ``current_name``.
+COUNTRY_RENAMES = T.StructType([
+    T.StructField("rename_id", T.LongType()),
+    T.StructField("former_name", T.StringType()),
+    T.StructField("current_name", T.StringType()),
+    T.StructField("edition_id", T.IntegerType()),
+])
+
 # The catalogue as laurel's own load writes it: real NULLs and booleans.
 LOADED = {
     "edition": STORED["edition"],

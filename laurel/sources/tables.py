@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurel.sources.schema import SHEET, STORED
+from laurel.sources.schema import COUNTRY_RENAMES, SHEET, STORED
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +14,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(STORED[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_country_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the reference table of renamed states."""
+    return spark.read.schema(COUNTRY_RENAMES).parquet(f"{data_dir.rstrip('/')}/country_renames.parquet")
+
+
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read an award sheet (Parquet) with the declared sheet schema."""
     return spark.read.schema(SHEET).parquet(path)

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["award_sheet", "edition", "category", "category_edition", "film", "entity",
-          "nomination", "nomination_entity"]
+          "nomination", "nomination_entity", "country_renames"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

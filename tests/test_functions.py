@@ -5,8 +5,8 @@
 from laurel.functions.sentinels import is_present, is_true, present
 from laurel.functions.text import ordinal, parse_nominee_names, split_pieces
 from laurel.plans import countries, rankings
-from laurel.sources.schema import STORED
-from laurel.sources.tables import Catalogue
+from laurel.sources.schema import COUNTRY_RENAMES, STORED
+from laurel.sources.tables import Catalogue, read_country_renames
 
 
 def test_ordinals(spark):
@@ -76,17 +76,22 @@ def test_common_first_names_drop_doctors_and_company_words(spark):
 
 
 def test_canonical_country_names(spark):
-    # Made-up country-award names with producers, state forms and qualifiers.
-    names = ["Veloria", "Veloria; Ann Lee and Bo Ray, Producers", "Republic of Kestan", "Kestan",
-             "Kestan Republic", "Czech Veloria", "German Ostmark - East", "Ostmark", "Old Zem"]
-    noms = [(f"a{i}", 1, "tt1", n, "nan", "nan", "nan", "nan", "nan") for i, n in enumerate(names)]
+    # Made-up country-award names with producers, qualifiers and former names.
+    want = {"Veloria": "Veloria", "Veloria; Ann Lee and Bo Ray, Producers": "Veloria",
+            "Czech Veloria": "Czech Veloria", "Nova Aldoria": "Nova Aldoria", "Aldoria": "Aldoria",
+            "Republic of the Zem": "Republic of the Zem",
+            "Democratic Republic of the Zem": "Democratic Republic of the Zem",
+            "Old Kest": "Kestan", "Middle Kest": "Kestan", "Kestan": "Kestan",
+            "Upper Maro": "Maro", "Maro": "Maro"}
+    noms = [(f"a{i}", 1, "tt1", n, "nan", "nan", "nan", "nan", "nan") for i, n in enumerate(want)]
     cat = tiny_catalogue(spark, nomination=noms, category_edition=[(1, "FILM", 46, 1)])
-    got = {r["name"]: r["country"] for r in countries.country_canonical_names(
-        cat, renames={"Old Zem": "Zem"}).collect()}
-    assert got == {"Veloria": "Veloria", "Veloria; Ann Lee and Bo Ray, Producers": "Veloria",
-                   "Republic of Kestan": "Kestan", "Kestan": "Kestan", "Kestan Republic": "Kestan",
-                   "Czech Veloria": "Czech Veloria", "German Ostmark - East": "German Ostmark - East",
-                   "Ostmark": "Ostmark", "Old Zem": "Zem"}
+    renames = spark.createDataFrame(
+        [(1, "Middle Kest", "Kestan", 9), (2, "Old Kest", "Middle Kest", 4),
+         (3, "Maro", "Upper Maro", 5), (4, "Upper Maro", "Maro", 7)], COUNTRY_RENAMES)
+    got = {r["name"]: r["country"] for r in countries.country_canonical_names(cat, renames).collect()}
+    assert got == want
+    unchanged = countries.country_canonical_names(cat, renames.limit(0)).collect()
+    assert all(r["country"] == r["name"].split(";")[0] for r in unchanged)
 
 
 def test_unknown_keys_give_empty_results(spark, data_root):
@@ -132,15 +137,16 @@ def test_sql_views_with_bound_parameters(spark, data_root):
 
 def test_canonical_country_names_on_the_catalogue(spark, data_root):
     cat = Catalogue.read(spark, f"{data_root}/sf0.01")
-    rows = countries.country_canonical_names(cat).collect()
+    renames = read_country_renames(spark, f"{data_root}/sf0.01")
+    rows = countries.country_canonical_names(cat, renames).collect()
     mapping = {r["name"]: r["country"] for r in rows}
     ce = cat.category_edition.where("category_id = 46").select("category_edition_id")
     names = {r[0] for r in cat.nomination.join(ce, "category_edition_id", "left_semi")
              .where("name IS NOT NULL AND name <> 'nan'").select("name").distinct().collect()}
     assert set(mapping) == names
-    bases = {n.split(";", 1)[0].strip() for n in names}
+    known = {n.split(";", 1)[0].strip() for n in names} | {r["current_name"] for r in renames.collect()}
     for name, country in mapping.items():
-        assert country in bases
+        assert country in known
         base = name.split(";", 1)[0].strip()
         if base in mapping:
             assert mapping[base] == country

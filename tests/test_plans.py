@@ -33,7 +33,7 @@ LAZY_QUERIES = [
     "shared_wins", "winning_streaks", "first_win_lag", "category_top_winners", "co_nominee_pairs",
     "entity_homonyms", "approx_distinct_nominees", "nomination_count_quantiles",
     "heavy_hitter_entities", "country_canonical_names", "entity_collaborator_top", "edition_newcomers",
-    "work_category_spread",
+    "work_category_spread", "outdated_country_names", "category_newcomer_wins",
 ]
 
 
@@ -66,6 +66,8 @@ def test_filters_and_columns_reach_the_scan(cat):
     assert "PushedFilters: [IsNotNull(film_id), EqualTo(film_id,tt0000000007)]" in text
     text = plan(rankings.name_search(cat))
     assert "GreaterThanOrEqual(edition_id,20)" in text and "LessThanOrEqual(edition_id,35)" in text
+    text = plan(catalog.edition_winners(cat))
+    assert "EqualNullSafe(won,1.0)" in text or "EqualTo(won,1.0)" in text
     text = plan(rankings.most_awarded_works(cat))
     assert "ReadSchema: struct<film_id:string,won:string>" in text
 
