@@ -72,9 +72,11 @@ def _max_id(df: DataFrame, column: str) -> int:
     return int(value or 0)
 
 
-def merge_batch(spark: SparkSession, root: str, rows: DataFrame, batch: int) -> bool:
+def merge_batch(spark: SparkSession, root: str, rows: DataFrame, batch: int, origin: str = "") -> bool:
     """Merge one batch of sheet rows as batch number ``batch`` (1, 2, ...).
 
+    ``origin`` names the stream and epoch of a streamed batch.
+
     Returns False without writing anything when the batch is already
     committed, so re-running or restarting a merge changes nothing.
     """
@@ -87,7 +89,7 @@ def merge_batch(spark: SparkSession, root: str, rows: DataFrame, batch: int) ->
                   for name, schema in {**LOADED, **STATE}.items()}
         new = _new_rows(rows, stored, cached)
         attempt = append_store.write_batch(new, root, batch)
-        append_store.commit(spark, root, batch, attempt)
+        append_store.commit(spark, root, batch, attempt, origin)
     finally:
         for df in cached:
             df.unpersist()
@@ -216,13 +218,14 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 def incremental_catalogue_merge(spark: SparkSession, sheet: DataFrame, root: str) -> DataFrame:
     """Load the first half of the sheet (by sheet order), then merge the rest.
 
-    The split point is the median sheet_row (an approximate quantile is
-    enough: any cut in sheet order gives the same final tables). Merging
-    the second half again afterwards is a no-op, as is a restart.
+    The split point is the exact middle row, found by numbering the rows.
+    Merging the second half again afterwards is a no-op, as is a restart.
     """
-    cut = sheet.agg(F.percentile_approx("sheet_row", 0.5, 10000)).first()[0]
-    if cut is None:
+    placed = number_rows(sheet.select("sheet_row"), ["sheet_row"], "place")
+    middle = placed.where(F.col("place") == (placed.count() + 1) // 2).first()
+    if middle is None:
         return table_counts(spark, root)
+    cut = middle["sheet_row"]
     merge_batch(spark, root, sheet.where(F.col("sheet_row") <= cut), 1)
     merge_batch(spark, root, sheet.where(F.col("sheet_row") > cut), 2)
     return table_counts(spark, root)

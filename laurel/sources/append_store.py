@@ -6,9 +6,12 @@ Each try at batch n writes its new rows for every table into a fresh folder
 (batch, attempt) pairs, so a batch is visible in all tables at once or not
 at all, and rows of an interrupted try are never read. Re-running batch n
 (after a stop, or by mistake) finds its marker and writes nothing: no row
-is ever counted twice, and nothing is deleted or overwritten. Earlier
-batches are never rewritten, so each merge costs the size of its batch,
-not of the whole catalogue.
+is ever counted twice, and nothing is deleted or overwritten.
+
+A stream's epochs start again at 0 with each new checkpoint, so they are no
+batch numbers. The marker of a streamed batch also names its origin (stream
+and epoch): an epoch that has committed is found by it, and any other gets
+the next free number. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -29,18 +32,37 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed batch number -> the attempt that committed it."""
+def _markers(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
+    """Batch number, attempt and origin ('' without one) of every commit."""
     fs, p = _fs(spark, f"{root}/{_MARKERS}")
     if not fs.exists(p):
-        return {}
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p))
+    parts = [[*name.split("-", 2), ""] for name in names]
+    return [(int(batch), attempt, origin) for batch, attempt, origin, *_ in parts]
+
+
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed batch number -> the attempt that committed it."""
     out: dict[int, str] = {}
-    for name in sorted(s.getPath().getName() for s in fs.listStatus(p)):
-        batch, attempt = name.split("-", 1)
-        out.setdefault(int(batch), attempt)
+    for batch, attempt, _ in _markers(spark, root):
+        out.setdefault(batch, attempt)
     return out
 
 
+def stream_epoch(spark: SparkSession, checkpoint: str, epoch: int) -> str:
+    """Origin of a streamed batch: the id that Spark keeps in the stream's checkpoint, and the epoch."""
+    stream = spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+    return f"{stream}-{epoch}"
+
+
+def batch_number(spark: SparkSession, root: str, origin: str) -> int:
+    """The number that ``origin`` was committed under, else the next free one."""
+    markers = _markers(spark, root)
+    own = [batch for batch, _, by in markers if by == origin]
+    return own[0] if own else max((batch for batch, _, _ in markers), default=0) + 1
+
+
 def base(spark: SparkSession, root: str) -> int:
     """The newest committed batch that holds a whole snapshot (0 when none).
 
@@ -116,7 +138,7 @@ def write_batch(tables: dict[str, DataFrame], root: str, batch: int) -> str:
     return attempt
 
 
-def commit(spark: SparkSession, root: str, batch: int, attempt: str) -> None:
+def commit(spark: SparkSession, root: str, batch: int, attempt: str, origin: str = "") -> None:
     """Make one attempt of ``batch`` visible in every table at once."""
-    fs, p = _fs(spark, f"{root}/{_MARKERS}/{batch:012d}-{attempt}")
+    fs, p = _fs(spark, f"{root}/{_MARKERS}/{batch:012d}-{attempt}" + (f"-{origin}" if origin else ""))
     fs.create(p, False).close()

@@ -8,14 +8,15 @@ Links stream in as files. Each micro-batch is handled as a batch job:
    costs a scan of those tables' key columns, never a shuffle of them;
 2. the batch's counts per entity are added to the entity's current counts;
 3. the new totals of the touched entities are appended to a batch-committed
-   table under the epoch's number (``laurel.sources.append_store``); every
-   few epochs the batch holds the totals of all entities and is marked as a
+   table, marked with stream and epoch (``laurel.sources.append_store``); every
+   few batches the batch holds the totals of all entities and is marked as a
    snapshot, so reads of the current totals start there.
 
 The running counts therefore live in the shared folder, and Spark's stream
 checkpoint records which files each epoch read. A restart re-runs at most
 the last epoch; if that epoch had committed, it writes nothing, so no link
-is ever counted twice. The current counts are the newest row per entity.
+is ever counted twice. A stream with a new checkpoint adds every link it reads
+to the stored counts. The current counts are the newest row per entity.
 """
 
 from __future__ import annotations
@@ -50,13 +51,14 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def add_batch(spark: SparkSession, links: DataFrame, cat: Catalogue, root: str, number: int,
-              snapshot_every: int = 50) -> bool:
+              snapshot_every: int = 50, origin: str = "") -> bool:
     """Add one batch of links to the running counts as batch ``number``.
 
     Every ``snapshot_every`` batches the batch carries the totals of every
     entity and is marked as a snapshot, so reading the current counts never
     goes back further than the last snapshot. Returns False without writing
-    when that batch is already committed.
+    when that batch is already committed. ``origin`` names the stream and
+    epoch of a streamed batch.
     """
     if append_store.is_committed(spark, root, number):
         return False
@@ -77,7 +79,7 @@ def add_batch(spark: SparkSession, links: DataFrame, cat: Catalogue, root: str,
                           .alias("nominations"),
                           (F.coalesce("wins", F.lit(0)) + F.coalesce("w_add", F.lit(0))).alias("wins")))
         attempt = append_store.write_batch({"counts": totals}, root, number)
-        append_store.commit(spark, root, number, attempt)
+        append_store.commit(spark, root, number, attempt, origin)
         if snapshot:
             append_store.mark_base(spark, root, number)
     finally:
@@ -92,7 +94,9 @@ def stream_entity_wins(spark: SparkSession, links_source: str, cat: Catalogue, r
              .option("maxFilesPerTrigger", files_per_batch).parquet(links_source))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        add_batch(batch.sparkSession, batch, cat, root, epoch_id + 1)
+        session = batch.sparkSession
+        origin = append_store.stream_epoch(session, checkpoint, epoch_id)
+        add_batch(session, batch, cat, root, append_store.batch_number(session, root, origin), origin=origin)
 
     writer = (links.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).queryName("entity_wins"))

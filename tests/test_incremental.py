@@ -119,3 +119,33 @@ def test_entity_count_snapshots_bound_what_is_read(spark, data_root, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     read = append_store.read(spark, root, "counts", entity_wins.COUNTS, with_batch=True)
     assert read.agg(F.min("batch")).first()[0] == 4
+
+
+def test_a_new_checkpoint_on_a_filled_store_loses_nothing(spark, data_root, tmp_path):
+    from laurel.plans.analytics import entity_scores
+    sheet = read_sheet(spark, f"{data_root}/sf0.001/award_sheet.parquet")
+    cat = Catalogue.read(spark, f"{data_root}/sf0.001")
+    links = cat.nomination_entity.withColumn("k", F.xxhash64("nomination_id", "entity_id"))
+    store, counts = str(tmp_path / "store"), str(tmp_path / "counts")
+    rows = {"first": sheet.where("sheet_row <= 300"), "second": sheet.where("sheet_row > 300")}
+    shares = {"first": links.where("k < 0"), "second": links.where("k >= 0")}
+    for name in ("first", "second"):
+        stage(rows[name], "sheet_row", str(tmp_path / f"rows-{name}"), [])
+        stage(shares[name], "k", str(tmp_path / f"links-{name}"), [])
+        for _ in range(2):  # the second run restarts the stream and finds nothing new
+            catalogue_load.run_to_end(spark, str(tmp_path / f"rows-{name}/*"), store, str(tmp_path / f"c-{name}"))
+            got = entity_wins.run_to_end(spark, str(tmp_path / f"links-{name}/*"), cat, counts, str(tmp_path / f"d-{name}"))
+    assert_same_tables(spark, store, sheet)
+    want = entity_scores(cat).select("entity_id", "nominations", "wins")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_an_epoch_keeps_its_number_and_another_stream_gets_the_next(spark, tmp_path):
+    from laurel.sources import append_store
+    root = str(tmp_path)
+    assert append_store.batch_number(spark, root, "a-b-0") == 1
+    append_store.commit(spark, root, 1, "x1", "a-b-0")
+    append_store.commit(spark, root, 2, "x2")
+    assert append_store.batch_number(spark, root, "a-b-0") == 1
+    assert append_store.batch_number(spark, root, "c-d-0") == 3
+    assert append_store.committed(spark, root) == {1: "x1", 2: "x2"}
