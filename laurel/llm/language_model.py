@@ -4,14 +4,16 @@ The model predicts each token from the ``CONTEXT`` tokens before it: their
 vectors, weighted by position, add up to a vector whose product with every
 unit's own vector, plus the unit's bias, is the unit's score. Units are the
 most frequent words, one each, and classes of all other words by their ending;
-within a class a word has its smoothed share of the counts. The model is
-trained in numpy by noise-contrastive estimation and used with exact
-normalisation: a softmax over all units, in batched matrix products.
+within a class a word has its smoothed share of the counts. The number of word
+units grows with the corpus. The model is trained in numpy by noise-contrastive
+estimation and used with exact normalisation: a softmax over all units, in
+batched matrix products.
 
-Counts cover every word of every training document and are a table, never a
-broadcast. The model itself is fitted on at most ``FITTED_DOCS`` of them.
-Scoring looks up the commonest words locally and joins the rare ones to the
-counts.
+Every training document is counted and trained on. The documents are dealt out
+at random; in each pass every task goes through its share of them, starting
+from the same parameters, and the results are averaged by number of tokens.
+Counts are a table, never a broadcast. Scoring looks up the commonest words
+locally and joins the rare ones to the counts.
 
 Defined cases: null text counts as empty, and an empty text is just the end
 token; with nothing to learn from, all counts are 0.
@@ -28,11 +30,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurel.llm.words import CODES, words_of
+from laurel.llm.words import CODES, REMEMBERED, words_of
 from laurel.session import stored
 
-FITTED_DOCS = 1500
-FREQUENT = 192  # words that are units of their own
+PASSES = 3
+PART_TOKENS = 2_000_000  # tokens that one task trains on in a pass
+SUMS = 8  # tasks that add up the parameters of all others
+FREQUENT = 192  # words that are units of their own, at least
 CLASSES = 64
 COMMON = 50_000  # words whose counts every task knows
 CONTEXT = 4
@@ -47,6 +51,29 @@ def _class_of(word: bytes) -> int:
     return (end[0] * 31 + end[-1] * 7) % CLASSES
 
 
+def word_units(tokens: int) -> int:
+    """Number of words that are units of their own in a corpus of so many tokens."""
+    return max(FREQUENT, int(tokens ** 0.4))
+
+
+class Units(dict):
+    """Unit of each word (as bytes), remembered up to a bound; ``own`` has those of frequent words by code."""
+
+    def __init__(self, own: dict[int, int]) -> None:
+        super().__init__()
+        self.own = own
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        unit = self.own.get(CODES[word])
+        unit = self[word] = _class_of(word) if unit is None else unit
+        return unit
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """Count of every distinct token: ``code`` (64-bit), ``class``, ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,6 +98,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.min("class").alias("class"), F.sum("n").alias("n")))
 
 
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to rows of ``matrix``, some of them repeated; numpy is much faster at this in one dimension."""
+    places = rows[..., None] * matrix.shape[1] + np.arange(matrix.shape[1])
+    np.add.at(matrix.reshape(-1), places.ravel(), values.ravel())
+
+
 class LogBilinear:
     """The model's parameters, its training and its normalised log probabilities."""
 
@@ -78,62 +111,109 @@ class LogBilinear:
         random = np.random.default_rng(seed)
         units = len(shares)
         self.shares = shares / shares.sum()
-        # One more row stands for the places before a text.
-        self.inputs = random.normal(0, 0.1, (units + 1, SIZE)).astype(np.float32)
-        self.outputs = random.normal(0, 0.1, (units, SIZE)).astype(np.float32)
-        self.places = np.full((CONTEXT, SIZE), 1 / CONTEXT, np.float32)
-        self.bias = np.log(self.shares).astype(np.float32)
+        # One more row of inputs stands for the places before a text.
+        values = np.concatenate([random.normal(0, 0.1, (2 * units + 1) * SIZE), np.full(CONTEXT * SIZE, 1 / CONTEXT),
+                                 np.log(self.shares)])
+        # All parameters, and below them the sums of their squared gradients.
+        self.state = np.stack([values, np.full(len(values), 1e-3)]).astype(np.float32)
+
+    def parts(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Views of ``values``: input vectors, output vectors, weights of the places, biases."""
+        units = len(self.shares)
+        inputs, outputs, places, bias = np.split(values, np.cumsum([(units + 1) * SIZE, units * SIZE, CONTEXT * SIZE]))
+        return inputs.reshape(-1, SIZE), outputs.reshape(-1, SIZE), places.reshape(-1, SIZE), bias
 
     def contexts(self, units: np.ndarray) -> np.ndarray:
         """The units before each token, nearest first."""
-        padded = np.r_[np.full(CONTEXT, len(self.bias)), units]
+        padded = np.r_[np.full(CONTEXT, len(self.shares)), units]
         return np.stack([padded[CONTEXT - i - 1:len(padded) - i - 1] for i in range(CONTEXT)], 1)
 
-    def train(self, texts: list[np.ndarray], passes: int = 3, noise: int = 25, batch: int = 512,
+    def train(self, texts: list[np.ndarray], random: np.random.Generator, noise: int = 25, batch: int = 512,
               rate: float = 0.1) -> None:
         """Noise-contrastive estimation: tell each token from ``noise`` draws of the unigram distribution."""
         context = np.concatenate([self.contexts(t) for t in texts])
         target = np.concatenate(texts)
-        random = np.random.default_rng(2)
-        parameters = [self.inputs, self.outputs, self.places, self.bias]
-        squares = [np.full(p.shape, 1e-3, np.float32) for p in parameters]
+        values, squares = self.state
+        inputs, outputs, places, bias = self.parts(values)
+        step = np.empty_like(values)
+        to_inputs, to_outputs, to_places, to_bias = self.parts(step)
         log_noise = np.log(self.shares * noise).astype(np.float32)
-        for _ in range(passes):
-            order = random.permutation(len(target))
-            for at in range(0, len(order), batch):
-                rows = order[at:at + batch]
-                before, right = self.inputs[context[rows]], target[rows]
-                hidden = (before * self.places).sum(1)
-                drawn = random.choice(len(self.shares), noise, p=self.shares)
-                # Probability that a token is data, minus whether it is: the gradient of each score.
-                good = -1 / (1 + np.exp((hidden * self.outputs[right]).sum(1) + self.bias[right] - log_noise[right]))
-                bad = 1 / (1 + np.exp(log_noise[drawn] - hidden @ self.outputs[drawn].T - self.bias[drawn]))
-                back = good[:, None] * self.outputs[right] + bad @ self.outputs[drawn]
-                steps = [np.zeros_like(p) for p in parameters]
-                np.add.at(steps[0], context[rows], back[:, None] * self.places)
-                np.add.at(steps[1], right, good[:, None] * hidden)
-                np.add.at(steps[1], drawn, bad.T @ hidden)
-                steps[2] += (before * back[:, None]).sum(0)
-                np.add.at(steps[3], right, good)
-                np.add.at(steps[3], drawn, bad.sum(0))
-                for p, square, step in zip(parameters, squares, steps, strict=True):
-                    step /= len(rows)
-                    square += step * step
-                    p -= rate * step / np.sqrt(square)
+        reach = np.cumsum(self.shares)
+        order = random.permutation(len(target))
+        for at in range(0, len(order), batch):
+            rows = order[at:at + batch]
+            before, right = inputs[context[rows]], target[rows]
+            hidden = (before * places).sum(1)
+            drawn = np.minimum(np.searchsorted(reach, random.random(noise), side="right"), len(reach) - 1)
+            # Probability that a token is data, minus whether it is: the gradient of each score.
+            good = -1 / (1 + np.exp((hidden * outputs[right]).sum(1) + bias[right] - log_noise[right]))
+            bad = 1 / (1 + np.exp(log_noise[drawn] - hidden @ outputs[drawn].T - bias[drawn]))
+            back = good[:, None] * outputs[right] + bad @ outputs[drawn]
+            step[:] = 0
+            _add_rows(to_inputs, context[rows], back[:, None] * places)
+            _add_rows(to_outputs, right, good[:, None] * hidden)
+            _add_rows(to_outputs, drawn, bad.T @ hidden)
+            to_places += (before * back[:, None]).sum(0)
+            np.add.at(to_bias, right, good)
+            np.add.at(to_bias, drawn, bad.sum(0))
+            step /= len(rows)
+            squares += step * step
+            values -= rate * step / np.sqrt(squares)
 
     def log_probability(self, units: np.ndarray) -> float:
         """Sum of the natural log probabilities of a text's units."""
         total = 0.0
-        context = self.contexts(units)
-        for at in range(0, len(units), 4096):
-            hidden = (self.inputs[context[at:at + 4096]] * self.places).sum(1)
-            scores = hidden @ self.outputs.T + self.bias
-            top = scores.max(1)
-            right = scores[np.arange(len(scores)), units[at:at + 4096]]
-            total += float((right - top - np.log(np.exp(scores - top[:, None]).sum(1))).sum(dtype=np.float64))
+        inputs, outputs, places, bias = self.parts(self.state[0])
+        context, ones = self.contexts(units), np.ones(len(bias), np.float32)
+        # The bias is one more component, whose partner is always 1.
+        outputs = np.c_[outputs, bias].T
+        rows = 2**18 // len(bias) + 1  # scores that stay in the processor's cache
+        for at in range(0, len(units), rows):
+            hidden = (inputs[context[at:at + rows]] * places).sum(1)
+            scores = np.c_[hidden, ones[:1].repeat(len(hidden))] @ outputs
+            top = scores.max(1, keepdims=True)
+            if np.abs(top).max() > 60:  # near the end of what exp can take
+                scores -= top
+            right = scores[np.arange(len(scores)), units[at:at + rows]]
+            total += float((right - np.log(np.exp(scores, out=scores) @ ones)).sum(dtype=np.float64))
         return total
 
 
+def train_on_all(model: LogBilinear, coded: DataFrame, passes: int = PASSES) -> None:
+    """Train on every row of ``coded`` (``units``: a text's units as 32-bit integers) in each pass."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, total = 0, np.zeros(model.state.size)
+        for batch in batches:
+            for n, state in zip(batch.column("tokens"), batch.column("state"), strict=True):
+                tokens += n.as_py()
+                total += np.frombuffer(state.as_py()) * n.as_py()
+        if tokens:
+            yield pa.RecordBatch.from_pydict({"part": [0], "tokens": [tokens], "state": [(total / tokens).tobytes()]})
+
+    for turn in range(passes):
+        def learn(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
+            part, tokens = TaskContext.get().partitionId(), 0
+            random = np.random.default_rng([turn, part])
+            for batch in batches:
+                texts, size = [], 0
+                for i, text in enumerate(batch.column("units"), 1):
+                    texts.append(np.frombuffer(text.as_py(), np.int32))
+                    size += len(texts[-1])
+                    if size > 2**18 or i == batch.num_rows:
+                        model.train(texts, random)
+                        tokens += size
+                        texts, size = [], 0
+            if tokens:
+                yield pa.RecordBatch.from_pydict({"part": [part], "tokens": [tokens],
+                                                  "state": [model.state.astype(float).tobytes()]})
+
+        schema = "part long, tokens long, state binary"
+        sums = coded.mapInArrow(learn, schema).repartition(SUMS, "part").mapInArrow(add, schema).collect()
+        if sums:
+            model.state = np.average([np.frombuffer(r["state"]) for r in sums], 0, [r["tokens"] for r in sums]).astype(
+                np.float32).reshape(2, -1)
+
+
 def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``), learning from the rows where ``learned`` holds.
 
@@ -146,14 +226,13 @@ def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
     classes = {r["class"]: (r["n"], r["v"]) for r in
                counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
     tokens, distinct = sum(n for n, _ in classes.values()), sum(v for _, v in classes.values())
-    # A fixed number of words, whatever the size of the corpus.
-    common = counts.orderBy(F.desc("n"), "code").limit(COMMON).toPandas()
-    frequent = common.head(FREQUENT)
+    common = counts.orderBy(F.desc("n"), "code").limit(max(COMMON, word_units(tokens))).toPandas()
+    frequent = common.head(word_units(tokens))
     mass = np.zeros((CLASSES, 2))
     for name, pair in classes.items():
         mass[name] = pair
     np.subtract.at(mass, frequent["class"].to_numpy(int), np.stack([frequent["n"], np.ones(len(frequent))], 1))
-    unit_of = {int(c) % 2**64: CLASSES + i for i, c in enumerate(frequent["code"])}
+    unit_of = Units({int(c) % 2**64: CLASSES + i for i, c in enumerate(frequent["code"])})
     # Logarithms of the smoothed counts, taken once per word and not once per token.
     log_of = dict(zip((int(c) % 2**64 for c in common["code"]), np.log10(common["n"].to_numpy(float) + 0.5).tolist(),
                       strict=True))
@@ -161,23 +240,24 @@ def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
     within = np.log10(mass[:, 0] + 0.5 * (mass[:, 1] + 1))
     base = np.log10(tokens + 0.5 * (distinct + 1))
 
-    def units(text: str | None) -> tuple[list[int], np.ndarray]:
-        words = [*words_of(text), END]
-        codes = [CODES[w] for w in words]
-        return codes, np.array([u if (u := unit_of.get(c)) is not None else _class_of(w)
-                                for c, w in zip(codes, words, strict=True)], np.int64)
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded = [unit_of.of([*words_of(t.as_py()), END]).tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("deal"), pa.array(coded, pa.binary())], names=["deal", "units"])
 
-    sample = rows.where("learned").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED_DOCS).select("text")
-    texts = [units(r["text"])[1] for r in sample.collect()]
-    if texts:
-        model.train(texts)
+    # Dealt at random, so that every task sees all kinds of documents.
+    dealt = (rows.where("learned").select(F.xxhash64("doc_id", "text").alias("deal"), "text")
+             .mapInArrow(code, "deal long, units binary").repartition(tokens // PART_TOKENS + 1, "deal")
+             .sortWithinPartitions("deal"))
+    train_on_all(model, stored(dealt.select("units"), "language-model"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = (TaskContext.get().partitionId()) << 33
         for batch in batches:
             out: list[tuple] = []
             for text in batch.column("text"):
-                codes, unit = units(text.as_py())
+                words = [*words_of(text.as_py()), END]
+                codes, unit = [CODES[w] for w in words], unit_of.of(words)
                 logs = [log_of.get(c) for c in codes]
                 rare = Counter(c for c, log in zip(codes, logs, strict=True) if log is None)
                 seen = np.array([log for log in logs if log is not None])
