@@ -17,8 +17,12 @@ document with a smaller id. The search follows prefix-free parsing:
 * The repeats go back along the parse to their places in the documents.
 
 Texts that repeat as a whole cost one dictionary entry however often they
-occur. A trigger shared by very many documents is read as a stream in order of
-document id, keeping only its distinct phrases.
+occur. The phrases of a trigger are read as a stream in order of document id,
+keeping only the distinct ones. Where a passage is very common, nearly every
+document adds a phrase with its own context to the trigger at the passage's
+edge. Phrases of a trigger in more than ``OFTEN`` documents are therefore split
+into their strings, and each string is its own trigger: the strings spread over
+all tasks, and a task remembers one at a time.
 
 Defined cases: null text is empty; matches never cross documents; rows without
 an id neither lose nor lend passages; of rows with the same id none is earlier.
@@ -36,6 +40,7 @@ from pyspark.sql import functions as F
 LENGTH = 50
 GRAM = 16
 SLICE_BYTES = 2**20
+OFTEN = 10_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PLACE_BITS = np.uint64(28)  # of a position within a slice
 
@@ -98,6 +103,27 @@ def _gather(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray
     return data[np.arange(size.sum()) - np.repeat(begin - first, size)]
 
 
+def _strings(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The strings of ``LENGTH`` bytes at ``start``, one per row, filled up with zeros to whole 64-bit words."""
+    strings = np.zeros((len(start), -(-LENGTH // 8) * 8), np.uint8)
+    if len(start):
+        strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[start]
+    return strings
+
+
+def _split(data: np.ndarray, often: np.ndarray, trigger: np.ndarray, text: np.ndarray, first: np.ndarray,
+           last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Split the phrases marked by ``often`` into their strings, with a hash of each string as its trigger."""
+    count = (last - first + 1)[often]
+    start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first[often], count)
+    code = np.zeros(len(start), np.uint64)
+    for word in _strings(data, start).view(np.uint64).T:
+        code = (code ^ word) * MIX
+        code ^= code >> np.uint64(32)
+    return (np.r_[trigger[~often], code], np.r_[text[~often], np.repeat(text[often], count)],
+            np.r_[first[~often], start], np.r_[last[~often], start])
+
+
 def _shared_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         batch = whole.filter(whole.column("triggers").is_valid())
@@ -111,6 +137,11 @@ def _shared_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             row = np.repeat(np.arange(len(ends)), part.value_lengths().to_numpy(zero_copy_only=False))
             keep = np.isin((trigger ^ (text.astype(np.uint64) * MIX)) * MIX, (wanted ^ (row.astype(np.uint64) * MIX)) * MIX)
             trigger, text, first, last = trigger[keep], text[keep], first[keep], last[keep]
+            common = batch.column("common").slice(at, len(ends)).flatten().to_numpy(zero_copy_only=False)
+            # A trigger is common in every document or in none.
+            often = np.isin(trigger, common.astype(np.int64).astype(np.uint64))
+            if often.any():
+                trigger, text, first, last = _split(data, often, trigger, text, first, last)
             size = last - first + LENGTH
             buffers = [None, pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.py_buffer(_gather(data, first, size))]
             yield pa.RecordBatch.from_arrays(
@@ -124,9 +155,7 @@ def _earlier(trigger: np.ndarray, doc: np.ndarray, data: np.ndarray, size: np.nd
     count = size - LENGTH + 1
     start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - (np.cumsum(size) - size), count)
     phrase = np.repeat(np.arange(len(size)), count)
-    strings = np.zeros((len(start), -(-LENGTH // 8) * 8), np.uint8)
-    strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[start]
-    words = strings.view(">u8").astype(np.uint64)
+    words = _strings(data, start).view(">u8").astype(np.uint64)
     order = np.lexsort((doc[phrase], *words.T[::-1], trigger[phrase]))
     ranked = words[order]
     new = np.r_[True, (ranked[1:] != ranked[:-1]).any(1) | (np.diff(trigger[phrase[order]]) != 0)]
@@ -190,7 +219,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, often: int = OFTEN) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with what is left of it.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed)
@@ -202,7 +231,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     same = Window.partitionBy("trigger")
     shared = (known.select("doc_id", "text").mapInArrow(_triggers, "trigger long, doc_id long")
               .withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
-              .where("low < high").groupBy("doc_id").agg(F.collect_list("trigger").alias("triggers")))
+              .withColumn("common", F.when(F.count(F.lit(1)).over(same) > often, F.col("trigger")))
+              .where("low < high").groupBy("doc_id").agg(F.collect_list("trigger").alias("triggers"),
+                                                         F.collect_list("common").alias("common")))
     # Both joins keep all texts and go by id alone, so Spark shuffles the texts once for the two.
     repeats = (texts.join(shared.hint("merge"), "doc_id", "left").mapInArrow(
                    _shared_phrases, "trigger long, doc_id long, tag long, at long, phrase binary")
