@@ -91,6 +91,15 @@ def highest_quotients(cells: DataFrame, group: Sequence[str], votes: str, seats:
             .drop("_cell", "_sure", "_won"))
 
 
+def source_blocks(sources: DataFrame, weights: Sequence[int], total: float, repeats: float,
+                  block_words: int) -> DataFrame:
+    """Add ``target`` and ``_blocks``, the target as a number of blocks, to one row per source."""
+    targets = source_targets(sources, weights, total, repeats)
+    return highest_quotients(
+        targets.withColumn("_all", F.round(F.sum("target").over(Window.partitionBy()) / block_words)),
+        [], "target", "_all", "_blocks").drop("_all")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), total: float = 1.5, repeats: int = 2,
                 block_words: int = BLOCK_WORDS, seed: int = 17) -> DataFrame:
     """Return every row of ``docs`` with ``source_size``, ``target`` and ``taken``.
@@ -102,11 +111,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), total: floa
     rows = docs.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SHARDS)).cast("int"))
     # One row per source and shard: never more than SHARDS per source.
     shards = stored(rows.groupBy("source", "_shard").agg(F.sum("size").alias("_words")), "mixing")
-    sources = source_targets(shards.groupBy("source").agg(F.sum("_words").alias("source_size")),
-                             weights, total, repeats)
-    blocks = highest_quotients(
-        sources.withColumn("_all", F.round(F.sum("target").over(Window.partitionBy()) / block_words)),
-        [], "target", "_all", "_blocks").drop("_all")
+    blocks = source_blocks(shards.groupBy("source").agg(F.sum("_words").alias("source_size")),
+                           weights, total, repeats, block_words)
     quotas = highest_quotients(
         shards.withColumnRenamed("source", "_source")
         .join(blocks, F.col("_source").eqNullSafe(F.col("source"))).drop("_source"),
@@ -131,16 +137,40 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), total: floa
         .cast("long").alias("taken"))
 
 
-def repeat_as_mixed(docs: DataFrame, **options: object) -> DataFrame:
-    """The mixed corpus itself: each document as many times as the mix takes it, to the nearest whole.
+def repeat_as_mixed(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), total: float = 1.5, repeats: int = 2,
+                    block_words: int = BLOCK_WORDS, seed: int = 17) -> DataFrame:
+    """The mixed corpus itself: whole documents, repeated or left out so that each source meets its target.
 
-    Keeps the columns of ``docs``. A document of which the mix takes less
-    than half is left out.
+    Keeps the columns of ``docs``. Every document of a source is expected as
+    often as the source's blocks go into its words. The part of that after
+    whole copies is settled by a systematic draw through the source from short
+    to long documents: neighbours have nearly the same length, so what one
+    lacks the next makes up for, whatever the lengths.
     """
     plain = docs.select([F.col(f"`{c}`").alias(f"in_{c}") for c in docs.columns])
-    sized = plain.select("*", F.col("in_doc_id").alias("doc_id"), F.col("in_source").alias("source"),
-                         word_count("in_text").alias("size"))
-    times = F.round(F.try_divide("taken", "size")).cast("int")
-    return (mix_sources(sized, **options).where(times >= 1)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
+    # Cells in order of length, each split so that no task gets all documents of one length.
+    rows = (plain.select("*", F.col("in_source").alias("source"), word_count("in_text").alias("size"))
+            .withColumn("_length", F.when(F.col("size") > 0, F.floor(F.log2("size") * 8)).otherwise(-1).cast("int"))
+            .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "in_doc_id"), F.lit(SHARDS)).cast("int")))
+    cell = ["source", "_length", "_shard"]
+    cells = stored(rows.groupBy(*cell).agg(F.sum("size").alias("_words"), F.count(F.lit(1)).alias("_docs")), "mixing")
+    blocks = source_blocks(cells.groupBy("source").agg(F.sum("_words").alias("source_size")),
+                           weights, total, repeats, block_words)
+    share = F.least(F.coalesce(F.try_divide(F.col("_blocks") * block_words, "source_size"), F.lit(0.0)), F.lit(float(repeats)))
+    earlier = Window.partitionBy("_source").orderBy("_length", "_shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored(
+        cells.withColumnRenamed("source", "_source")
+        .withColumn("_start", F.coalesce(F.sum("_docs").over(earlier), F.lit(0)))
+        .join(blocks.select("source", share.alias("_share")), F.col("_source").eqNullSafe(F.col("source")))
+        .select("_source", F.col("_length").alias("_l"), F.col("_shard").alias("_s"), "_start", "_share",
+                (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**20)) / 2**20).alias("_from")), "mixing")
+    order = Window.partitionBy(*cell).orderBy("size", F.xxhash64(F.lit(seed + 1), "in_doc_id"), "in_doc_id")
+    upto = lambda place: F.floor(place * F.col("_share") + F.col("_from"))
+    place = F.col("_start") + F.col("_place")
+    return (rows.withColumn("_place", F.row_number().over(order))
+            .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_length") == F.col("_l"))
+                  & (F.col("_shard") == F.col("_s")))
+            .withColumn("_times", (upto(place) - upto(place - 1)).cast("int"))
+            .where((F.col("size") > 0) & (F.col("_times") > 0))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
             .select([F.col(f"`in_{c}`").alias(c) for c in docs.columns]))
