@@ -2,7 +2,8 @@
 
 Values that identify a person or open a door are found by pattern and, where
 the format has a rule, validated: payment cards by their check digit, phone
-numbers by their area code, dates by the calendar, addresses by their range.
+numbers without ``+1`` and brackets by their area code, dates by the calendar,
+addresses by their range.
 Each is replaced by another value of the same format, computed with a keyed
 Feistel network over its symbols. The network is a permutation of the format,
 so equal values get equal pseudonyms in every document, different values stay
@@ -34,15 +35,16 @@ ROUNDS = 8
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}+",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
-              r"|(?:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}[\"']?[A-Za-z0-9_-]{8,128}+)",
-    "phone": r"(?<![0-9+])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])",
+              r"|(?i:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}[\"']?[A-Za-z0-9_-]{8,128}+)",
+    "phone": r"(?<![0-9+])(?:\+1[ .-]?\([0-9]{3}\) ?[0-9]{3}"
+             r"|(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2})[ .-][0-9]{4}(?![0-9])",
     "date": r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{13,19}+)(?![0-9])",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
 }
 # All but the first two start with a digit, a bracket or a plus sign.
-ANY = (f"(?=[Aapst]){KINDS['secret']}|(?=[0-9(+])(?:"
+ANY = (f"(?=[AaPpSsTt]){KINDS['secret']}|(?=[0-9(+])(?:"
        + "|".join(KINDS[k] for k in ("phone", "date", "social", "card", "address")) + f")|{KINDS['email']}")
 # What every such value contains; texts without it are passed on unread.
 HINT = "[0-9@=:]"
@@ -88,20 +90,21 @@ def _place(value: Column, size: int | Column) -> Column:
 def _permute_characters(text: Column, key: str, narrow: tuple[int, ...] = ()) -> Column:
     """Permute letters and digits of a text, each within its own kind; other characters stay.
 
-    Digits whose position among the digits is in ``narrow`` only take the
-    values 2 to 9, as area codes do.
+    Digits whose position among the digits is in ``narrow`` stay among 2 to 9,
+    as in area codes, or among 0 and 1: valid numbers stay valid, and no invalid
+    one gets the pseudonym of a valid one.
     """
     chars = F.filter(F.split(text, ""), lambda c: c != "")
 
     def first(c: Column, i: Column) -> Column:
         base = (F.when(c.between("0", "9"), F.lit(48)).when(c.between("A", "Z"), F.lit(65))
                 .when(c.between("a", "z"), F.lit(97)).otherwise(F.ascii(c)))
-        return F.when(i.isin(*narrow), F.lit(50)).otherwise(base) if narrow else base
+        return F.when(i.isin(*narrow) & (c >= "2"), F.lit(50)).otherwise(base) if narrow else base
 
     def size(c: Column, i: Column) -> Column:
         full = (F.when(c.between("0", "9"), F.lit(10))
                 .when(c.between("A", "Z") | c.between("a", "z"), F.lit(26)).otherwise(F.lit(1)))
-        return F.when(i.isin(*narrow), F.lit(8)).otherwise(full) if narrow else full
+        return F.when(i.isin(*narrow), F.when(c >= "2", F.lit(8)).otherwise(F.lit(2))).otherwise(full) if narrow else full
 
     moved = feistel(F.transform(chars, lambda c, i: _place(F.ascii(c) - first(c, i), size(c, i))), key)
     return F.array_join(F.transform(F.arrays_zip(chars.alias("c"), moved.alias("p")),
@@ -179,7 +182,7 @@ def pseudonym(value: Column, key: str) -> Column:
     name = F.regexp_extract(value, "^[^@]*", 0)
     return (F.when(is_a("email"), F.concat(_permute_characters(name, key),
                                            F.substring(value, F.length(name) + 1, F.length(value))))
-            .when(is_a("secret"), _after(value, r"^(?:AKIA|[a-z_]+ {0,2}[=:] {0,2}[\"']?)", key))
+            .when(is_a("secret"), _after(value, r"^(?:AKIA|[A-Za-z_]+ {0,2}[=:] {0,2}[\"']?)", key))
             .when(is_a("phone"), _phone(value, key))
             .when(is_a("date"), _date(value, key))
             .when(is_a("social"), _permute_characters(value, key))
