@@ -1,10 +1,13 @@
 """Near-duplicate vectors by sorted projection passes.
 
-Each pass gives every vector a code, the signs of its products with random
+Each pass gives every vector a code, the sides it lies on along random
 directions one after another, and sorts all vectors by it. Similar vectors
-share long beginnings and so stand close together. The order is cut into
-windows; each window is compared with itself and the next by exact cosine,
-and the verified links of all passes are united into components.
+share long beginnings and so stand close together. Sides are taken from the
+centre of the region that the code has led to so far, so vectors of a dense
+topic are told apart as well as others. The order is cut into windows; each
+window is compared with itself and the next by exact cosine, and the verified
+links of all passes are united into components. Passes go on until a whole
+round of them joins nothing more, so a larger table gets more passes.
 
 Links never leave a component, so they are counted there, exactly: a vector
 so near its component's centre that all members must be within reach (by the
@@ -19,7 +22,8 @@ component.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -32,20 +36,46 @@ from laurel.operators.components import connected_components
 from laurel.operators.numbering import number_rows
 from laurel.session import stored
 
-PASSES = 16
+PASSES = 8  # in a round; there are two rounds at least
 WINDOW = 512
 BITS = 62  # signs in a code
+PLACING = 5000  # vectors that place the centres of regions; all vectors are compared
+IN_REGION = 64  # of those, in the smallest region with a centre of its own
 
 
-def _with_codes(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+def _means(values: np.ndarray, region: np.ndarray, regions: int) -> np.ndarray:
+    """Mean row of ``values`` in each region; that of all rows where a region is empty."""
+    sums, n = np.zeros((regions, values.shape[1])), np.bincount(region, minlength=regions)[:, None]
+    np.add.at(sums, region, values)
+    return np.where(n > 0, sums / np.maximum(n, 1), values.mean(0))
+
+
+def _coder(some: np.ndarray, seed: list[int]) -> Callable[[np.ndarray], np.ndarray]:
+    """The function that gives unit rows their codes in one pass, with regions placed by the unit rows ``some``."""
+    directions = np.random.default_rng(seed).standard_normal((some.shape[1], BITS))
+    along, region, limits = some @ directions, np.zeros(len(some), np.int64), []
+    for bit in range(max(0, int(np.log2(len(some) / IN_REGION)))):
+        limits.append(_means(along[:, bit:bit + 1], region, 2**bit)[:, 0])
+        region = 2 * region + (along[:, bit] > limits[bit][region])
+    centres = _means(along[:, len(limits):], region, 2**len(limits))
+
+    def code(unit: np.ndarray) -> np.ndarray:
+        along, region = unit @ directions, np.zeros(len(unit), np.int64)
+        for bit, limit in enumerate(limits):
+            region = 2 * region + (along[:, bit] > limit[region])
+        signs = along[:, len(limits):] > centres[region]
+        return (region << signs.shape[1]) + signs @ (1 << np.arange(signs.shape[1] - 1, -1, -1))
+
+    return code
+
+
+def _with_codes(vectors: DataFrame, coders: list[Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
     """One row per vector and pass, with the vector's code in that pass."""
     def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             if len(part):
                 unit = unit_rows(part["vector"])
-                directions = np.random.default_rng(seed).standard_normal((unit.shape[1], passes * BITS))
-                signs = (unit @ directions > 0).reshape(len(unit), passes, BITS)
-                yield part.assign(codes=list(signs @ (1 << np.arange(BITS - 1, -1, -1))))
+                yield part.assign(codes=list(np.stack([code(unit) for code in coders], 1)))
 
     return (vectors.mapInPandas(add, "vec_id long, vector array<double>, codes array<long>")
             .select("vec_id", "vector", F.posexplode("codes").alias("pass", "code"))
@@ -75,14 +105,25 @@ def near_duplicate_vectors(rows: DataFrame, cosine: float = 0.9, passes: int = P
     """One row per vector id: ``vec_id``, ``n_links``, ``component_id`` (its smallest id), ``kept``.
 
     ``rows`` has ``vec_id`` and ``embedding``. ``kept`` marks one vector of each component.
+    ``passes`` is the number of passes in a round.
     """
     vectors = stored(usable_vectors(rows), "near-vectors")
-    placed = number_rows(_with_codes(vectors, passes, seed), ["pass", "code", "tie", "vec_id"], "place")
-    windows = placed.select("vec_id", "vector", F.explode(F.array(
-        F.floor(F.col("place") / window), F.floor(F.col("place") / window) - 1)).alias("window"))
-    links = stored(windows.groupBy("window").applyInPandas(_links_in_windows(cosine), "node long, root long"),
-                   "near-vectors")
-    components = stored(connected_components(links, "node", "root").withColumnRenamed("node", "vec_id"), "near-vectors")
+    placing = [r["vector"] for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PLACING).collect()]
+    some = unit_rows(placing) if placing else np.zeros((1, 1))
+    components, joined = None, -1
+    for turn in count():
+        coders = [_coder(some, [seed, turn, i]) for i in range(passes)]
+        placed = number_rows(_with_codes(vectors, coders), ["pass", "code", "tie", "vec_id"], "place")
+        windows = placed.select("vec_id", "vector", F.explode(F.array(
+            F.floor(F.col("place") / window), F.floor(F.col("place") / window) - 1)).alias("window"))
+        links = stored(windows.groupBy("window").applyInPandas(_links_in_windows(cosine), "node long, root long"),
+                       "near-vectors")
+        if components is not None:
+            links = links.unionByName(components.select(F.col("vec_id").alias("node"), F.col("component").alias("root")))
+        components = stored(connected_components(links, "node", "root").withColumnRenamed("node", "vec_id"), "near-vectors")
+        before, joined = joined, components.where("vec_id != component").count()
+        if joined == before:
+            break
 
     members = stored(components.join(vectors, "vec_id"), "near-vectors")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))

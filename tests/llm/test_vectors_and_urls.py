@@ -34,6 +34,20 @@ def test_links_match_all_pairs(table, vectors):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (900, 901, 902, 903))
 
 
+def test_pairs_in_a_dense_topic_are_found(spark):
+    r = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    # 3,000 vectors with a mutual cosine near 0.7, and a near copy of each of the first 300.
+    topic = unit(r.standard_normal(64))
+    x = unit(0.7**0.5 * topic + 0.3**0.5 * unit(r.standard_normal((3000, 64))))
+    x = np.r_[x, unit(x[:300] + 0.46 * unit(r.standard_normal((300, 64))))]
+    linked = (x @ x.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = near_duplicate_vectors(table, passes=4, window=64).collect()
+    assert linked.sum() > 500
+    assert sum(r["n_links"] for r in got) >= 0.99 * linked.sum()
+
+
 def test_neighbours_of_a_full_search(table, vectors):
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     got = nearest_neighbours(table, F.col("vec_id") % 50 == 0, k=3, tables=12, probes=8).collect()
