@@ -13,15 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurel.llm import url_filter
+from laurel.llm.collocations import collocations
 from laurel.llm.language_id import identify_language, learn_languages
 from laurel.llm.language_model import score_documents
 from laurel.llm.mixing import mix_sources, word_count
 from laurel.llm.near_vectors import near_duplicate_vectors
 from laurel.llm.nearest import nearest_neighbours
+from laurel.llm.packing import cut_documents, pack
 from laurel.llm.passages import remove_repeated_passages
 from laurel.llm.pieces import encode_and_decode
 from laurel.llm.pseudonyms import pseudonymise
 from laurel.llm.shingle_join import near_duplicate_documents
+from laurel.llm.whitening import whiten
 
 PSEUDONYM_KEY = "replace this key"
 URL_RULES = (url_filter.Rule(url_filter.BLOCK, "net", "/"), url_filter.Rule(url_filter.ALLOW, "example.net", "/en/"),
@@ -103,3 +106,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
     model = learn_languages(docs.where(~held_out), vocabulary())
     return identify_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def strong_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in every language."""
+    return collocations(_read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings on their eight directions of largest variance, each scaled to variance one.
+
+    Components become whole numbers first (1024 steps to the unit, moved by
+    100,000), which makes all sums exact.
+    """
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows = _read(spark, data_dir, "embeddings").where(finite)
+    return whiten(rows.select("vec_id", whole.alias("vector")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token pieces, packed into sequences of 1,024 tokens."""
+    vocabulary_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = cut_documents(_read(spark, data_dir, "documents"), vocabulary_file)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")))
