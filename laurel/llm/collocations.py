@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from laurel.session import stored
 
-SHARD_WORDS = 2_000_000  # words of a shard, which bounds a task's memory
+SHARD_WORDS = 1_000_000  # words of a shard, which bounds a task's memory
 LONGEST = 4  # words of a phrase
 BITMAP_BITS = 2 ** 27
 BITMAP_ROW = 2 ** 15  # bits of one row that Spark aggregates
@@ -54,8 +54,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     size = 0
 
     def numbered() -> Iterator[Shard]:
-        for lang, parts in waiting.items():
+        while waiting:
+            lang, parts = waiting.popitem()
             coded = pa.concat_arrays(parts).dictionary_encode()
+            parts.clear()
             words = coded.dictionary
             x = coded.indices.to_numpy() + 1
             end = pc.index(words, ".").as_py() + 1
@@ -72,7 +74,6 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
                 size += len(tokens)
                 if size >= SHARD_WORDS:
                     yield from numbered()
-                    waiting.clear()
                     size = 0
     yield from numbered()
 
