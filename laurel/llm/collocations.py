@@ -34,6 +34,7 @@ LONGEST = 4  # words of a phrase
 BITMAP_BITS = 2 ** 27
 BITMAP_ROW = 2 ** 15  # bits of one row that Spark aggregates
 EMITTED_ROWS = 100_000
+SLICES = 64  # parts in which a language's phrases are ranked before their leaders meet
 
 Shard = tuple[str, np.ndarray, pa.Array]  # language, word numbers (0 between pieces) and the words by number
 
@@ -262,8 +263,12 @@ def collocations(docs: DataFrame, least: int = 30, keep: int = 2000, inside_perc
               .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
     free = (scored.join(around, ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (100 * F.col("longer") < inside_percent * F.col("a"))))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= keep)
+    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    # Ranked in slices first, so that one task never sorts all phrases of a language.
+    slices = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SLICES))).orderBy(*order)
+    leading = free.withColumn("rank", F.row_number().over(slices)).where(F.col("rank") <= keep)
+    ranked = leading.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
+    ranked = ranked.where(F.col("rank") <= keep)
     return (ranked.join(totals, "lang")
             .select("lang", "rank", "phrase", "a", F.col("cut.l").alias("l"), F.col("cut.r").alias("r"), "n",
                     F.col("cut.score").alias("score")))
