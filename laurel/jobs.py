@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurel.plans import (analytics, catalog, countries, incremental, load, prediction, publishing,
-                          quality, rankings)
+from laurel.plans import (analytics, catalog, countries, export, incremental, load, maintenance, network,
+                          prediction, publishing, quality, rankings, search)
 from laurel.session import stored, work_dir
 from laurel.sources.tables import Catalogue, read_country_renames, read_sheet
 
@@ -435,3 +435,49 @@ def work_category_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_winner_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One category's winners edition by edition, with winning works and entities."""
     return catalog.category_winner_history(_cat(spark, data_dir))
+
+
+# What a search box needs.
+def catalogue_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the word index of titles, names and nomination texts, laid out by word."""
+    return publishing.publish_by_key(spark, search.search_index(_cat(spark, data_dir)), "word", ["kind", "id"],
+                                     work_dir(spark, "search_index"))
+
+
+def name_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the completions of everything a visitor may have typed of a name, laid out by that text."""
+    return publishing.publish_by_key(spark, search.name_completions(_cat(spark, data_dir)), "typed", ["position"],
+                                     work_dir(spark, "name_completions"))
+
+
+def citation_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works and entities that the texts of nominations mention by name."""
+    return search.citation_mentions(_cat(spark, data_dir))
+
+
+# Upkeep of the stored catalogue and its way back into a sheet.
+def apply_sheet_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct stored nominations where the sheet gives other values, and log every value replaced."""
+    return maintenance.apply_sheet_corrections(spark, _sheet(spark, data_dir), _cat(spark, data_dir),
+                                               work_dir(spark, "corrections"))
+
+
+def merge_duplicate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge nominees stored under several ids, so that their nominations and wins count together."""
+    return maintenance.merge_duplicate_entities(spark, _cat(spark, data_dir), work_dir(spark, "merged_entities"))
+
+
+def export_award_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored catalogue as one wide award sheet in CSV files."""
+    return export.export_award_sheet(spark, _cat(spark, data_dir), work_dir(spark, "exported_sheet"))
+
+
+# The network of collaborators.
+def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shared nominations separate every reachable entity from a given one."""
+    return network.collaboration_distance(_cat(spark, data_dir))
+
+
+def entity_prominence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each entity is among its collaborators."""
+    return network.entity_prominence(_cat(spark, data_dir))
