@@ -46,4 +46,4 @@ def export_award_sheet(spark: SparkSession, cat: Catalogue, root: str) -> DataFr
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(f"{version}/award_sheet"))
     store.publish(spark, root, version)
-    return read_sheet_csv(spark, f"{version}/award_sheet", SHEET_COLUMNS)
+    return read_sheet_csv(spark, f"{version}/award_sheet", SHEET_COLUMNS, empty_texts=True)

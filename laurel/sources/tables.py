@@ -24,17 +24,17 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SHEET).parquet(path)
 
 
-def read_sheet_csv(spark: SparkSession, path: str, schema=SHEET) -> DataFrame:
+def read_sheet_csv(spark: SparkSession, path: str, schema=SHEET, empty_texts: bool = False) -> DataFrame:
     """Read an award sheet exported as CSV with a header row.
 
     Quoted fields may span lines; blanks at either end of a value are kept,
     since they are part of the data (a year text with a trailing blank is
-    a different year text). An empty field is missing, a quoted empty one is
-    an empty text. Since a line break can be part of a value, each
+    a different year text). An empty field is missing; so is a quoted empty
+    one, unless ``empty_texts``. Since a line break can be part of a value, each
     file is read by one task: export large sheets as several files.
     """
     return (spark.read.schema(schema).option("header", True)
-            .option("multiLine", True).option("escape", '"').option("nullValue", "\0")
+            .option("multiLine", True).option("escape", '"').option("nullValue", "\0" if empty_texts else "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
