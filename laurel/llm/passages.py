@@ -20,7 +20,7 @@ Texts that repeat as a whole cost one dictionary entry however often they
 occur. The phrases of a trigger are read as a stream in order of document id,
 keeping only the distinct ones. Where a passage is very common, nearly every
 document adds a phrase with its own context to the trigger at the passage's
-edge. Phrases of a trigger in more than ``OFTEN`` documents are therefore split
+edge. Phrases of a trigger with more than ``OFTEN`` different ones are therefore split
 into their strings, and each string is its own trigger: the strings spread over
 all tasks, and a task remembers one at a time.
 
@@ -58,11 +58,11 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = to
 
 
-def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Parse texts that stand end to end: each phrase's trigger, text, and first and last string start."""
+def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Parse texts that stand end to end: each phrase's trigger, text, first and last string start, and a hash of its ends."""
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64, np.uint64))
     code, factor, width = data.astype(np.uint64) + np.uint64(1), MIX, 1
     while width < GRAM:
         code = code[:-width] * factor + code[width:]
@@ -81,20 +81,25 @@ def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     text = np.searchsorted(ends, np.arange(n), side="right")
     inside = np.flatnonzero(np.arange(n) + LENGTH <= ends[text])
     if not len(inside):
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64, np.uint64))
     new = np.r_[True, (np.diff(owner[inside]) != 0) | (np.diff(text[inside]) != 0)]
     first = inside[new]
     last = inside[np.r_[np.flatnonzero(new)[1:] - 1, len(inside) - 1]]
-    return code[owner[first]], text[first], first, last
+    return code[owner[first]], text[first], first, last, (code[first] * MIX) ^ code[last + LENGTH - GRAM]
 
 
 def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for at, ends, data in _slices(batch.column("text")):
-            trigger, text, _, _ = phrases(data, ends)
-            found = np.unique(np.stack([text, trigger.astype(np.int64)]), axis=1) if len(text) else np.zeros((2, 0), int)
-            yield pa.RecordBatch.from_arrays([pa.array(found[1]), pa.array(ids[at + found[0]])], names=["trigger", "doc_id"])
+            trigger, text, _, _, edges = phrases(data, ends)
+            order = np.lexsort((trigger, text))
+            trigger, text = trigger[order], text[order]
+            new = np.r_[True, (np.diff(text) != 0) | (trigger[1:] != trigger[:-1])][:len(text)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(trigger[new].astype(np.int64)), pa.array(ids[at + text[new]]),
+                 pa.array((edges[order][new] >> np.uint64(48)).astype(np.uint16).view(np.int16))],
+                names=["trigger", "doc_id", "edges"])
 
 
 def _gather(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -130,7 +135,7 @@ def _shared_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ids, tags = batch.column("doc_id").to_numpy(), batch.column("tag").to_numpy()
         shared = batch.column("triggers")
         for at, ends, data in _slices(batch.column("text")):
-            trigger, text, first, last = phrases(data, ends)
+            trigger, text, first, last, _ = phrases(data, ends)
             begins = np.r_[0, ends[:-1]]
             part = shared.slice(at, len(ends))
             wanted = part.flatten().to_numpy(zero_copy_only=False).astype(np.int64).astype(np.uint64)
@@ -229,9 +234,9 @@ def remove_repeated_passages(docs: DataFrame, often: int = OFTEN) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("tag"))
     known = texts.where(F.col("doc_id").isNotNull())
     same = Window.partitionBy("trigger")
-    shared = (known.select("doc_id", "text").mapInArrow(_triggers, "trigger long, doc_id long")
+    shared = (known.select("doc_id", "text").mapInArrow(_triggers, "trigger long, doc_id long, edges short")
               .withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
-              .withColumn("common", F.when(F.count(F.lit(1)).over(same) > often, F.col("trigger")))
+              .withColumn("common", F.when(F.approx_count_distinct("edges").over(same) > often, F.col("trigger")))
               .where("low < high").groupBy("doc_id").agg(F.collect_list("trigger").alias("triggers"),
                                                          F.collect_list("common").alias("common")))
     # Both joins keep all texts and go by id alone, so Spark shuffles the texts once for the two.
