@@ -35,7 +35,7 @@ UNDETERMINED = "und"
 LEARNED_ROWS = 200  # labelled documents per language that the model is fitted on
 ROUNDS = 4
 LONGEST = 32  # letters; longer runs are scored in parts of this length
-REMEMBERED = 400_000  # words that a worker remembers
+REMEMBERED = 50_000  # words that a worker remembers before it starts anew
 SLICE_DOCS = 500
 LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}")
 START = "▁"  # marks the start of a word in pieces
@@ -139,7 +139,7 @@ class PieceUnigrams:
             self.scores = np.concatenate([self.scores, *parts])
         labels, scores = [], np.zeros(len(texts))
         for i, found in enumerate(words):
-            if not self.languages or not any(w.isalpha() for w in found):
+            if not self.languages or not any(c.isalpha() for w in found for c in w):
                 labels.append(UNDETERMINED)
                 continue
             total = self.scores[np.fromiter(map(known.__getitem__, found), np.int64, len(found))].sum(0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-REMEMBERED = 400_000  # words whose code a worker remembers
+REMEMBERED = 50_000  # words whose code a worker remembers, about 8 MB
 
 
 class WordCodes(dict):
