@@ -2,7 +2,8 @@
 
 Each reads its whole table from ``data_dir`` and runs one operator with its
 production settings. Vocabulary files come from the folder that the
-environment variable ``TOKENIZER_DIR`` names.
+environment variable ``TOKENIZER_DIR`` names, and the key of pseudonyms from
+``PSEUDONYM_KEY``.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from laurel.llm.pseudonyms import pseudonymise
 from laurel.llm.shingle_join import near_duplicate_documents
 from laurel.llm.whitening import whiten
 
-PSEUDONYM_KEY = "replace this key"
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "replace this key")
 URL_RULES = (url_filter.Rule(url_filter.BLOCK, "net", "/"), url_filter.Rule(url_filter.ALLOW, "example.net", "/en/"),
              url_filter.Rule(url_filter.BLOCK, "example.com", "/de/"), url_filter.Rule(url_filter.ALLOW, "org", "/fr/"))
 

@@ -30,6 +30,11 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
+# Days counted from 1900-01-01: 0001-01-01, the end of the first span and the start of the last one.
+FIRST_DAY, EARLY_UNTIL, LATE_FROM = -693_595, -10 * 65536, 45 * 65536
+# Rows and columns that hold exactly the days of the first and of the last span.
+EARLY_GRID, LATE_GRID = (15, 2549), (128, 73)
+
 # One pattern per kind, tried in this order at every place of the text. Runs
 # are bounded or possessive, so long texts take linear time.
 KINDS = {
@@ -146,14 +151,18 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Permute the day within its span of 65,536 days (179 years) counted from 1900."""
+    """Permute the day within its span of 65,536 days (179 years) counted from 1900.
+
+    The first and the last span are shorter, since years run from 0001 to 9999.
+    """
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
-    span = F.floor(day / 65536)
-    inside = day - span * 65536
-    moved = feistel(F.array(_place(F.floor(inside / 256), 256), _place(inside % 256, 256)), key)
-    new = F.date_add(F.lit("1900-01-01").cast("date"),
-                     (span * 65536 + moved[0]["v"] * 256 + moved[1]["v"]).cast("int"))
-    return F.coalesce(F.date_format(new, "yyyy-MM-dd"), value)
+    early, late = day < EARLY_UNTIL, day >= LATE_FROM
+    start = F.when(early, FIRST_DAY).when(late, LATE_FROM).otherwise(F.floor(day / 65536) * 65536)
+    rows, columns = (F.when(early, F.lit(e)).when(late, F.lit(l)).otherwise(F.lit(256)) for e, l in zip(EARLY_GRID, LATE_GRID))
+    inside = day - start
+    moved = feistel(F.array(_place(F.floor(inside / columns), rows), _place(inside % columns, columns)), key)
+    new = F.date_add(F.lit("1900-01-01").cast("date"), (start + moved[0]["v"] * columns + moved[1]["v"]).cast("int"))
+    return F.when(day >= FIRST_DAY, F.date_format(new, "yyyy-MM-dd")).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -198,12 +207,15 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text", found: str | N
     """
     text = F.col(f"`{column}`")
     hinted = F.when(F.regexp_like(text, F.lit(HINT)), text)
-    marked = docs.withColumn("_values", F.regexp_extract_all(hinted, F.lit(ANY), F.lit(0)))
-    some = F.size("_values") > 0
+    values = "_values"
+    while values in docs.columns:
+        values = f"_{values}"
+    marked = docs.withColumn(values, F.regexp_extract_all(hinted, F.lit(ANY), F.lit(0)))
+    some = F.size(values) > 0
     replaced = F.array_join(F.flatten(F.zip_with(
-        F.split(text, ANY, -1), F.transform("_values", lambda v: pseudonym(v, key)),
+        F.split(text, ANY, -1), F.transform(values, lambda v: pseudonym(v, key)),
         lambda b, v: F.array(b, F.coalesce(v, F.lit(""))))), "")
     out = marked.withColumn(column, F.when(some, replaced).otherwise(text))
     if found is not None:
-        out = out.withColumn(found, F.when(some, F.size("_values")).otherwise(0))
-    return out.drop("_values")
+        out = out.withColumn(found, F.when(some, F.size(values)).otherwise(0))
+    return out.drop(values)
