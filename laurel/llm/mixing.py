@@ -149,11 +149,13 @@ def repeat_as_mixed(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), total:
     """
     plain = docs.select([F.col(f"`{c}`").alias(f"in_{c}") for c in docs.columns])
     # Cells in order of length, each split so that no task gets all documents of one length.
-    rows = (plain.select("*", F.col("in_source").alias("source"), word_count("in_text").alias("size"))
+    # The key of a source is never null, so texts stay where they are between the window and the join.
+    source_key = F.concat(F.when(F.col("in_source").isNull(), "-").otherwise("+"), F.coalesce("in_source", F.lit("")))
+    rows = (plain.select("*", source_key.alias("_key"), word_count("in_text").alias("size"))
             .withColumn("_length", F.when(F.col("size") > 0, F.floor(F.log2("size") * 8)).otherwise(-1).cast("int"))
             .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "in_doc_id"), F.lit(SHARDS)).cast("int")))
-    cell = ["source", "_length", "_shard"]
-    cells = stored(rows.groupBy(*cell).agg(F.sum("size").alias("_words"), F.count(F.lit(1)).alias("_docs")), "mixing")
+    cell = ["_key", "_length", "_shard"]
+    cells = stored(rows.groupBy(F.col("in_source").alias("source"), *cell).agg(F.sum("size").alias("_words"), F.count(F.lit(1)).alias("_docs")), "mixing")
     blocks = source_blocks(cells.groupBy("source").agg(F.sum("_words").alias("source_size")),
                            weights, total, repeats, block_words)
     share = F.least(F.coalesce(F.try_divide(F.col("_blocks") * block_words, "source_size"), F.lit(0.0)), F.lit(float(repeats)))
@@ -162,14 +164,13 @@ def repeat_as_mixed(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), total:
         cells.withColumnRenamed("source", "_source")
         .withColumn("_start", F.coalesce(F.sum("_docs").over(earlier), F.lit(0)))
         .join(blocks.select("source", share.alias("_share")), F.col("_source").eqNullSafe(F.col("source")))
-        .select("_source", F.col("_length").alias("_l"), F.col("_shard").alias("_s"), "_start", "_share",
+        .select(*cell, "_start", "_share",
                 (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**20)) / 2**20).alias("_from")), "mixing")
     order = Window.partitionBy(*cell).orderBy("size", F.xxhash64(F.lit(seed + 1), "in_doc_id"), "in_doc_id")
     upto = lambda place: F.floor(place * F.col("_share") + F.col("_from"))
     place = F.col("_start") + F.col("_place")
     return (rows.withColumn("_place", F.row_number().over(order))
-            .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_length") == F.col("_l"))
-                  & (F.col("_shard") == F.col("_s")))
+            .join(starts, cell)
             .withColumn("_times", (upto(place) - upto(place - 1)).cast("int"))
             .where((F.col("size") > 0) & (F.col("_times") > 0))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
