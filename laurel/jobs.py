@@ -188,6 +188,11 @@ def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sheet(spark, f"{data_dir.rstrip('/')}/award_sheet.parquet")
 
 
+def _nominees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every nominee position of the sheet, split once and written for repeated use."""
+    return stored(load.explode_nominees(_sheet(spark, data_dir)), "nominees")
+
+
 def load_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One edition per ceremony with the year text of its first row; year labels unique."""
     return load.load_editions(_sheet(spark, data_dir))
@@ -195,14 +200,13 @@ def load_editions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (canonical_category, class) pairs numbered by first sheet row."""
-    return load.load_categories(_sheet(spark, data_dir))
+    return load.load_categories(load.category_keys(_sheet(spark, data_dir)))
 
 
 def load_category_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's label in each ceremony, numbered by first appearance."""
-    sheet = _sheet(spark, data_dir)
-    return load.load_category_editions(
-        load.category_edition_keys(sheet, load.load_categories(sheet)))
+    keys = load.category_keys(_sheet(spark, data_dir))
+    return load.load_category_editions(load.category_edition_keys(keys, load.load_categories(keys)))
 
 
 def load_works(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,19 +222,21 @@ def explode_nominees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity table: nominees without id take an earlier same-named entity or a new id."""
-    entity, _ = load.resolve_entities(load.explode_nominees(_sheet(spark, data_dir)))
+    entity, _ = load.resolve_entities(_nominees(spark, data_dir))
     return entity
 
 
 def load_nominations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per nomination id from its first sheet row, sentinels decoded."""
     sheet = _sheet(spark, data_dir)
-    return load.load_nominations(sheet, load.category_edition_keys(sheet, load.load_categories(sheet)))
+    keys = load.category_keys(sheet)
+    numbered = stored(load.category_edition_keys(keys, load.load_categories(keys)), "category_editions")
+    return load.load_nominations(sheet, keys, numbered)
 
 
 def load_nomination_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (entity_id, nomination_id) pairs of every nominee position."""
-    _, resolved = load.resolve_entities(load.explode_nominees(_sheet(spark, data_dir)))
+    _, resolved = load.resolve_entities(_nominees(spark, data_dir))
     return load.load_nomination_links(resolved)
 
 

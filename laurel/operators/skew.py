@@ -53,12 +53,15 @@ def hot_keys(big: DataFrame, key: str | Sequence[str], share: float = DEFAULT_SH
     ``_pieces`` is the number of salted pieces that leaves each with at most
     ``share`` of the rows.
     """
-    cols = _keys(key)
-    counts = big.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
-    # The total comes from the same grouped counts, so Spark reuses their shuffle.
+    return hot_counts(big.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("_rows")), key, share)
+
+
+def hot_counts(counts: DataFrame, key: str | Sequence[str], share: float = DEFAULT_SHARE) -> DataFrame:
+    """``hot_keys`` from counts that are known already: one row per key with its number of ``_rows``."""
+    # The total comes from the same counts, so Spark reuses their shuffle.
     total = counts.select(F.sum("_rows")).scalar()
     return (counts.where(F.col("_rows") > total * share)
-            .select(*cols, F.ceil(F.col("_rows") / (total * share)).cast("int").alias("_pieces")))
+            .select(*_keys(key), F.ceil(F.col("_rows") / (total * share)).cast("int").alias("_pieces")))
 
 
 def skew_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], how: str = "inner",

@@ -15,6 +15,7 @@ from laurel.functions.text import ordinal, parse_nominee_names, split_pieces
 from laurel.operators.skew import skew_join
 from laurel.plans.common import (empty_if_null, entities, key_filter, left_join_present,
                                  nominations, sorted_entities)
+from laurel.session import stored
 from laurel.sources.tables import Catalogue
 
 
@@ -46,10 +47,12 @@ def _winners(cat: Catalogue, ce: DataFrame) -> DataFrame:
                                                 "film_id", "display_name")
            .join(ce.select("category_edition_id"), "category_edition_id", "left_semi"))
     rows = won.select("category_edition_id", "display_name").distinct().join(ce, "category_edition_id")
-    linked = skew_join(cat.nomination_entity.join(
-        won.where(is_present("film_id")).select("nomination_id", "category_edition_id", "film_id"),
-        "nomination_id"), entities(cat), "entity_id")
-    qualifying = linked.join(cat.film, "film_id")
+    # Both steps are written, since what follows reads them several times: the few links
+    # of these winners instead of all links, works and entities again.
+    linked = stored(cat.nomination_entity.join(
+        won.where(is_present("film_id")).select("nomination_id", "category_edition_id", "film_id"), "nomination_id")
+        .select("category_edition_id", "film_id", "entity_id").distinct(), "winners")
+    qualifying = stored(skew_join(linked, entities(cat), "entity_id").join(cat.film, "film_id"), "winners")
     works = (qualifying.select("category_edition_id", F.col("film_id").alias("work_id"), "title")
              .groupBy("category_edition_id")
              .agg(F.array_sort(F.collect_set(F.struct("work_id", "title"))).alias("works")))

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from laurel.functions.sentinels import double_is_one
 from laurel.operators.keep_first import keep_first
 from laurel.operators.numbering import number_rows
-from laurel.operators.skew import skew_join
+from laurel.operators.skew import hot_counts, skew_join
+from laurel.session import stored
 
 CE_KEY = ["category", "class", "canonical_category", "ceremony"]
 
@@ -48,6 +49,17 @@ def load_editions(sheet: DataFrame) -> DataFrame:
     return kept.select(F.col("ceremony").alias("edition_id"), "year")
 
 
+def category_keys(sheet: DataFrame) -> DataFrame:
+    """Each category label of each ceremony with its first sheet row and its number of rows.
+
+    Written once. Categories and category editions are numbered from these few
+    rows in place of the sheet (``load_categories`` and
+    ``category_edition_keys`` take either).
+    """
+    return stored(sheet.groupBy(*CE_KEY).agg(F.min("sheet_row").alias("sheet_row"), F.count(F.lit(1)).alias("_rows")),
+                  "category_keys")
+
+
 def load_categories(sheet: DataFrame) -> DataFrame:
     """Distinct (canonical_category, class) pairs numbered by first sheet row."""
     pairs = sheet.groupBy("canonical_category", "class").agg(F.min("sheet_row").alias("first_row"))
@@ -172,13 +184,15 @@ def first_nomination_rows(sheet: DataFrame) -> DataFrame:
                         double_is_one("multifilm_nomination").alias("multi_work"))
 
 
-def load_nominations(sheet: DataFrame, ce_keys: DataFrame) -> DataFrame:
+def load_nominations(sheet: DataFrame, keys: DataFrame, ce_keys: DataFrame) -> DataFrame:
     """One row per nomination id from its first sheet row, sentinels decoded.
 
-    The category edition is looked up on all four of its key columns.
+    The category edition is looked up on all four of its key columns. ``keys``
+    (see ``category_keys``) tells which of them hold very many rows.
     """
     ids = ce_keys.select(*CE_KEY, "category_edition_id")
-    return skew_join(first_nomination_rows(sheet), ids, CE_KEY, "left").select(*NOMINATION_COLUMNS)
+    return (skew_join(first_nomination_rows(sheet), ids, CE_KEY, "left", hot=hot_counts(keys, CE_KEY))
+            .select(*NOMINATION_COLUMNS))
 
 
 def _piece_count(c: str) -> Column:
@@ -237,8 +251,9 @@ def normalise(sheet: DataFrame, cached: list[DataFrame] | None = None) -> Loaded
     once the tables are written.
     """
     editions = load_editions(sheet)
-    categories = load_categories(sheet)
-    keys = category_edition_keys(sheet, categories)
+    labels = category_keys(sheet)
+    categories = load_categories(labels)
+    keys = stored(category_edition_keys(labels, categories), "category_editions")
     positions = explode_nominees(sheet)
     entity, resolved = resolve_entities(positions)
     if cached is not None:
@@ -250,7 +265,7 @@ def normalise(sheet: DataFrame, cached: list[DataFrame] | None = None) -> Loaded
         category_edition=load_category_editions(keys),
         work=load_works(sheet),
         entity=entity,
-        nomination=load_nominations(sheet, keys),
+        nomination=load_nominations(sheet, labels, keys),
         nomination_entity=load_nomination_links(resolved),
         rejects=load_rejects(sheet, editions),
     )

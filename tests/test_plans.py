@@ -78,3 +78,17 @@ def test_entity_scores_aggregate_before_the_entity_join(cat):
     # The top join meets the per-entity aggregate; the entity scan is not under any aggregate.
     assert text.index("Join") < text.index("HashAggregate")
     assert text.index("entity.parquet") > text.rindex("HashAggregate")
+
+
+@pytest.mark.parametrize("limit", ["10MB", "-1"])
+def test_repeated_steps_do_not_read_tables_again(spark, data_root, limit):
+    """Also where nothing is broadcast: the sheet and the catalogue are read twice at most."""
+    folder = f"{data_root}/sf0.001"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        for name in ("load_nominations", "load_nomination_links", "resolve_entities", "edition_winners"):
+            text = plan(getattr(jobs, name)(spark, folder))
+            for table in ("award_sheet", "nomination", "nomination_entity", "entity", "film"):
+                assert text.count(f"/{table}.parquet") <= 2, (name, table)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
