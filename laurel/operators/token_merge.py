@@ -31,7 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurel.session import reliable_checkpoint
+from laurel.operators.skew import skew_join
+from laurel.session import stored
 
 # Longest substring generated per name position; longer tokens are found
 # through their prefix of this length and confirmed with a containment test.
@@ -59,12 +60,11 @@ def merge_groups(ranked: DataFrame, exempt: Sequence[str]) -> DataFrame:
     is_exempt = F.lit(False)
     for word in exempt:
         is_exempt = is_exempt | F.col("name").contains(word)
-    rows = reliable_checkpoint(rows.withColumn("exempt", is_exempt))
+    rows = stored(rows.withColumn("exempt", is_exempt), "token_merge")
 
-    tokens = reliable_checkpoint(
-        rows.where(~F.col("exempt"))
-        .select("name", "rk", F.posexplode(F.concat(F.split("name", " ", -1),
-                                                    F.split("name", ";", -1))).alias("idx", "tok")))
+    tokens = (rows.where(~F.col("exempt"))
+              .select("name", "rk", F.posexplode(F.concat(F.split("name", " ", -1),
+                                                          F.split("name", ";", -1))).alias("idx", "tok")))
     wanted = tokens.select("tok").distinct()
     pieces = rows.select("name", "rk", F.explode(F.expr(_SUBSTRINGS)).alias("sub"))
     short = (pieces.join(wanted.where(F.length("tok") <= PREFIX),
@@ -76,36 +76,34 @@ def merge_groups(ranked: DataFrame, exempt: Sequence[str]) -> DataFrame:
             .join(long_tokens, F.col("sub") == F.col("head"))
             .where(F.instr(F.col("name"), F.col("tok")) > 0)
             .select("tok", "name", "rk"))
-    contained = reliable_checkpoint(
+    contained = stored(
         short.unionByName(long)
         .unionByName(rows.select(F.lit("").alias("tok"), "name", "rk"))
-        .distinct())
+        .distinct(), "token_merge")
 
-    status = reliable_checkpoint(rows.select(
-        "name", F.when(F.col("exempt"), F.lit("S")).otherwise(F.lit("U")).alias("status")))
+    status = rows.select("name", F.when(F.col("exempt"), F.lit("S")).otherwise(F.lit("U")).alias("status"))
     # Every round settles at least the earliest undecided name, so the loop ends.
-    while status.where(F.col("status") == "U").limit(1).count():
+    while not (undecided := status.where(F.col("status") == "U").select("name")).isEmpty():
         per_token = (contained.join(status, "name")
                      .groupBy("tok")
                      .agg(F.min(F.when(F.col("status") == "S", F.col("rk"))).alias("first_s"),
                           F.min(F.when(F.col("status") == "U", F.col("rk"))).alias("first_u")))
         hit = F.col("first_s").isNotNull() & (F.col("first_s") < F.col("rk"))
         unsure = ~hit & F.col("first_u").isNotNull() & (F.col("first_u") < F.col("rk"))
-        verdict = (tokens.join(status.where(F.col("status") == "U").select("name"), "name",
-                               "left_semi")
-                   .join(per_token, "tok", "left")
+        # A token can stand in very many names, but has one row of its own: hot tokens are salted.
+        verdict = (skew_join(tokens.join(undecided, "name", "left_semi"), per_token, "tok", "left")
                    .groupBy("name")
                    .agg(F.max(hit).alias("any_hit"), F.max(unsure).alias("any_unsure")))
-        status = reliable_checkpoint(
+        status = stored(
             status.join(verdict, "name", "left")
             .select("name", F.when(F.col("status") != "U", F.col("status"))
                     .when(F.col("any_hit"), F.lit("M"))
                     .when(~F.coalesce(F.col("any_unsure"), F.lit(False)), F.lit("S"))
-                    .otherwise(F.lit("U")).alias("status")))
+                    .otherwise(F.lit("U")).alias("status")), "token_merge")
 
     first_starter = (contained.join(status.where(F.col("status") == "S"), "name")
                      .groupBy("tok").agg(F.min("rk").alias("first_s")))
-    joined = (tokens.join(first_starter, "tok")
+    joined = (skew_join(tokens, first_starter, "tok")
               .where(F.col("first_s") < F.col("rk"))
               .groupBy("name")
               .agg(F.min(F.struct("idx", "first_s")).alias("best"))
