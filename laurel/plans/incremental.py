@@ -31,7 +31,7 @@ from laurel.operators.numbering import number_rows
 from laurel.operators.skew import fits_broadcast, skew_join
 from laurel.plans.load import (CE_KEY, NOMINATION_COLUMNS, explode_nominees,
                                first_nomination_rows, load_works, nomination_id, _generated_id)
-from laurel.sources import append_store
+from laurel.sources import batches
 from laurel.sources.schema import LOADED, LOADED_TABLES
 
 STATE = {
@@ -50,7 +50,7 @@ STATE = {
 
 def read_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The committed catalogue tables of an incremental store."""
-    return {name: append_store.read(spark, root, name, LOADED[name]) for name in LOADED_TABLES}
+    return {name: batches.read(spark, root, name, LOADED[name]) for name in LOADED_TABLES}
 
 
 def _new_keys(batch: DataFrame, stored: DataFrame, on: str | list[str]) -> DataFrame:
@@ -72,24 +72,23 @@ def _max_id(df: DataFrame, column: str) -> int:
     return int(value or 0)
 
 
-def merge_batch(spark: SparkSession, root: str, rows: DataFrame, batch: int, origin: str = "") -> bool:
-    """Merge one batch of sheet rows as batch number ``batch`` (1, 2, ...).
+def merge_batch(spark: SparkSession, root: str, rows: DataFrame, origin: str | int) -> bool:
+    """Merge the batch of sheet rows known as ``origin`` (a number, or a stream and its epoch).
 
-    ``origin`` names the stream and epoch of a streamed batch.
-
-    Returns False without writing anything when the batch is already
-    committed, so re-running or restarting a merge changes nothing.
+    Returns False without writing anything when that batch is merged
+    already, so re-running or restarting a merge changes nothing.
     """
-    if append_store.is_committed(spark, root, batch):
+    batch = batches.begin(spark, root, origin)
+    if batch is None:
         return False
     rows = rows.persist()
     cached: list[DataFrame] = []
     try:
-        stored = {name: append_store.read(spark, root, name, schema)
+        stored = {name: batches.read(spark, root, name, schema)
                   for name, schema in {**LOADED, **STATE}.items()}
         new = _new_rows(rows, stored, cached)
-        attempt = append_store.write_batch(new, root, batch)
-        append_store.commit(spark, root, batch, attempt, origin)
+        batches.write(new, root, batch)
+        batches.finish(spark, root, batch, origin)
     finally:
         for df in cached:
             df.unpersist()

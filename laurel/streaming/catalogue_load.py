@@ -3,9 +3,9 @@
 The sheet is read as a file stream with the declared sheet schema; every
 micro-batch is merged into the stored catalogue by
 ``laurel.plans.incremental.merge_batch``. Spark's checkpoint records which
-files each epoch read; the store records which epochs of which stream were
-committed, so a restart re-runs at most the last epoch and that re-run either
-finds its commit and writes nothing or replaces its own uncommitted rows. A
+files each epoch read; the store records which epochs of which stream are
+merged, so a restart re-runs at most the last epoch and that re-run either
+finds it merged and writes nothing or replaces its own unfinished rows. A
 stream with a new checkpoint adds to what the store holds. Files must arrive in sheet
 order (each new file's rows after every earlier row), as an export
 appends them.
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laurel.plans.incremental import merge_batch, table_counts
-from laurel.sources import append_store
+from laurel.sources import batches
 from laurel.sources.schema import SHEET
 
 
@@ -31,8 +31,7 @@ def stream_catalogue_load(spark: SparkSession, source: str, root: str, checkpoin
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        origin = append_store.stream_epoch(session, checkpoint, epoch_id)
-        merge_batch(session, root, batch, append_store.batch_number(session, root, origin), origin)
+        merge_batch(session, root, batch, batches.stream_epoch(session, checkpoint, epoch_id))
 
     writer = (rows.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint)

@@ -7,14 +7,14 @@ Links stream in as files. Each micro-batch is handled as a batch job:
    threshold they filter the stored tables where they lie, so a small batch
    costs a scan of those tables' key columns, never a shuffle of them;
 2. the batch's counts per entity are added to the entity's current counts;
-3. the new totals of the touched entities are appended to a batch-committed
-   table, marked with stream and epoch (``laurel.sources.append_store``); every
+3. the new totals of the touched entities are appended to a table that grows batch by batch
+   table, marked with stream and epoch (``laurel.sources.batches``); every
    few batches the batch holds the totals of all entities and is marked as a
    snapshot, so reads of the current totals start there.
 
 The running counts therefore live in the shared folder, and Spark's stream
 checkpoint records which files each epoch read. A restart re-runs at most
-the last epoch; if that epoch had committed, it writes nothing, so no link
+the last epoch; if that epoch was finished, it writes nothing, so no link
 is ever counted twice. A stream with a new checkpoint adds every link it reads
 to the stored counts. The current counts are the newest row per entity.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from laurel.functions.sentinels import is_true
 from laurel.operators.keep_first import keep_first
 from laurel.operators.skew import fits_broadcast
-from laurel.sources import append_store
+from laurel.sources import batches
 from laurel.sources.schema import STORED
 from laurel.sources.tables import Catalogue
 
@@ -44,23 +44,23 @@ def _restrict(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed counts, one row per entity."""
-    df = (append_store.read(spark, root, "counts", COUNTS, with_batch=True)
+    """The latest counts, one row per entity."""
+    df = (batches.read(spark, root, "counts", COUNTS, with_batch=True)
           .withColumn("newest", -F.col("batch")))
     return keep_first(df, ["entity_id"], ["newest"], ["nominations", "wins"]).select(*COUNTS.fieldNames())
 
 
-def add_batch(spark: SparkSession, links: DataFrame, cat: Catalogue, root: str, number: int,
-              snapshot_every: int = 50, origin: str = "") -> bool:
-    """Add one batch of links to the running counts as batch ``number``.
+def add_batch(spark: SparkSession, links: DataFrame, cat: Catalogue, root: str, origin: str | int,
+              snapshot_every: int = 50) -> bool:
+    """Add the batch of links known as ``origin`` (a number, or a stream and its epoch) to the running counts.
 
     Every ``snapshot_every`` batches the batch carries the totals of every
     entity and is marked as a snapshot, so reading the current counts never
     goes back further than the last snapshot. Returns False without writing
-    when that batch is already committed. ``origin`` names the stream and
-    epoch of a streamed batch.
+    when that batch is counted already.
     """
-    if append_store.is_committed(spark, root, number):
+    number = batches.begin(spark, root, origin)
+    if number is None:
         return False
     links = links.select("entity_id", "nomination_id").persist()
     try:
@@ -78,10 +78,8 @@ def add_batch(spark: SparkSession, links: DataFrame, cat: Catalogue, root: str,
                           (F.coalesce("nominations", F.lit(0)) + F.coalesce("n_add", F.lit(0)))
                           .alias("nominations"),
                           (F.coalesce("wins", F.lit(0)) + F.coalesce("w_add", F.lit(0))).alias("wins")))
-        attempt = append_store.write_batch({"counts": totals}, root, number)
-        append_store.commit(spark, root, number, attempt, origin)
-        if snapshot:
-            append_store.mark_base(spark, root, number)
+        batches.write({"counts": totals}, root, number)
+        batches.finish(spark, root, number, origin, snapshot)
     finally:
         links.unpersist()
     return True
@@ -95,8 +93,7 @@ def stream_entity_wins(spark: SparkSession, links_source: str, cat: Catalogue, r
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        origin = append_store.stream_epoch(session, checkpoint, epoch_id)
-        add_batch(session, batch, cat, root, append_store.batch_number(session, root, origin), origin=origin)
+        add_batch(session, batch, cat, root, batches.stream_epoch(session, checkpoint, epoch_id))
 
     writer = (links.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).queryName("entity_wins"))

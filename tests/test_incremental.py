@@ -74,17 +74,17 @@ def test_stream_entity_wins_equals_batch_counts(spark, data_root, tmp_path):
 
 
 def test_interrupted_attempt_is_never_read(spark, data_root, tmp_path):
-    from laurel.sources import append_store
+    from laurel.sources import batches
     from laurel.sources.schema import LOADED
     sheet = read_sheet(spark, f"{data_root}/sf0.001/award_sheet.parquet")
     root = str(tmp_path / "store")
     incremental.merge_batch(spark, root, sheet.where("sheet_row <= 300"), 1)
     before = incremental.table_counts(spark, root).collect()
-    # A try at batch 2 that stopped before its commit: rows written, no marker.
+    # A try at batch 2 that stopped before its end: rows written, but not finished.
     partial = incremental._new_rows(sheet.where("sheet_row > 300"),
-                                    {name: append_store.read(spark, root, name, schema)
+                                    {name: batches.read(spark, root, name, schema)
                                      for name, schema in {**LOADED, **incremental.STATE}.items()})
-    append_store.write_batch(partial, root, 2)
+    batches.write(partial, root, batches.begin(spark, root, 2))
     assert incremental.table_counts(spark, root).collect() == before
     assert incremental.merge_batch(spark, root, sheet.where("sheet_row > 300"), 2) is True
     assert_same_tables(spark, root, sheet)
@@ -106,18 +106,18 @@ def test_entity_counts_batch_rerun_counts_nothing_twice(spark, data_root, tmp_pa
 
 def test_entity_count_snapshots_bound_what_is_read(spark, data_root, tmp_path):
     from laurel.plans.analytics import entity_scores
-    from laurel.sources import append_store
+    from laurel.sources import batches
     cat = Catalogue.read(spark, f"{data_root}/sf0.001")
     root = str(tmp_path / "counts")
     links = cat.nomination_entity.withColumn("k", F.abs(F.xxhash64("nomination_id", "entity_id")) % 5)
     for i in range(5):
         entity_wins.add_batch(spark, links.where(F.col("k") == i).drop("k"), cat, root, i + 1,
                               snapshot_every=2)
-    assert append_store.base(spark, root) == 4
+    assert batches.last_snapshot(spark, root) == 4
     got = entity_wins.current_counts(spark, root)
     want = entity_scores(cat).select("entity_id", "nominations", "wins")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    read = append_store.read(spark, root, "counts", entity_wins.COUNTS, with_batch=True)
+    read = batches.read(spark, root, "counts", entity_wins.COUNTS, with_batch=True)
     assert read.agg(F.min("batch")).first()[0] == 4
 
 
@@ -141,11 +141,18 @@ def test_a_new_checkpoint_on_a_filled_store_loses_nothing(spark, data_root, tmp_
 
 
 def test_an_epoch_keeps_its_number_and_another_stream_gets_the_next(spark, tmp_path):
-    from laurel.sources import append_store
-    root = str(tmp_path)
-    assert append_store.batch_number(spark, root, "a-b-0") == 1
-    append_store.commit(spark, root, 1, "x1", "a-b-0")
-    append_store.commit(spark, root, 2, "x2")
-    assert append_store.batch_number(spark, root, "a-b-0") == 1
-    assert append_store.batch_number(spark, root, "c-d-0") == 3
-    assert append_store.committed(spark, root) == {1: "x1", 2: "x2"}
+    from laurel.sources import batches
+    root, rows = str(tmp_path), spark.createDataFrame([("a",), ("b",)], "k string")
+    assert batches.begin(spark, root, "a-b-0") == 1 == batches.begin(spark, root, "a-b-0")
+    batches.write({"t": rows}, root, 1)
+    assert batches.read(spark, root, "t", rows.schema).count() == 0
+    assert batches.begin(spark, root, "c-d-0") == 2
+    batches.write({"t": rows}, root, 2)
+    batches.finish(spark, root, 2, "c-d-0")
+    # The first batch stays hidden until its own stream has repeated and finished it.
+    assert batches.read(spark, root, "t", rows.schema).count() == 2
+    assert batches.begin(spark, root, "a-b-0") == 1
+    batches.write({"t": rows.limit(1)}, root, 1)
+    batches.finish(spark, root, 1, "a-b-0")
+    assert batches.read(spark, root, "t", rows.schema).count() == 3
+    assert batches.begin(spark, root, "a-b-0") is None and batches.begin(spark, root, "c-d-1") == 3
