@@ -487,3 +487,8 @@ def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_prominence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each entity is among its collaborators."""
     return network.entity_prominence(_cat(spark, data_dir))
+
+
+def publish_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute every detail page ahead of time, each view laid out by its key, and publish them together."""
+    return publishing.publish_detail_pages(spark, _cat(spark, data_dir), work_dir(spark, "detail_pages"))

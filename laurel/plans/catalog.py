@@ -117,6 +117,11 @@ def category_editions(cat: Catalogue) -> DataFrame:
 
 def category_edition_nominations(cat: Catalogue, category_edition_id=1478) -> DataFrame:
     """All nominations of one category edition with work, display name, entities and outcome."""
+    return keyed_category_edition_nominations(cat, category_edition_id).drop("category_edition_id")
+
+
+def keyed_category_edition_nominations(cat: Catalogue, category_edition_id) -> DataFrame:
+    """``category_edition_nominations`` with the category edition each row belongs to."""
     ce = key_filter(cat.category_edition, "category_edition_id", category_edition_id) \
         .select("category_edition_id", "label")
     noms = nominations(cat).join(ce, "category_edition_id")
@@ -124,7 +129,7 @@ def category_edition_nominations(cat: Catalogue, category_edition_id=1478) -> Da
         cat.nomination_entity.join(noms.select("nomination_id"), "nomination_id", "left_semi")
         .join(entities(cat), "entity_id"), "nomination_id")
     return (left_join_present(noms, cat.film, "film_id", "film_id").join(ents, "nomination_id", "left")
-            .select("nomination_id", "label",
+            .select("category_edition_id", "nomination_id", "label",
                     F.when(F.col("title").isNotNull(), F.col("film_id")).alias("work_id"),
                     "title", "display_name", "won", empty_if_null("entities").alias("entities")))
 
@@ -188,7 +193,7 @@ def entities_list(cat: Catalogue) -> DataFrame:
 def entity_detail(cat: Catalogue, entity_id="co0000001") -> DataFrame:
     """One entity's nominations (those with a known film) with label, work and edition."""
     ent = key_filter(entities(cat), "entity_id", entity_id)
-    links = cat.nomination_entity.join(ent, "entity_id")
+    links = skew_join(cat.nomination_entity, ent, "entity_id")
     ce = cat.category_edition.select("category_edition_id", "edition_id", "label")
     return (links.join(cat.nomination.select("nomination_id", "category_edition_id", "film_id")
                        .where(is_present("film_id")), "nomination_id")

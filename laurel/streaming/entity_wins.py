@@ -7,8 +7,8 @@ Links stream in as files. Each micro-batch is handled as a batch job:
    threshold they filter the stored tables where they lie, so a small batch
    costs a scan of those tables' key columns, never a shuffle of them;
 2. the batch's counts per entity are added to the entity's current counts;
-3. the new totals of the touched entities are appended to a table that grows batch by batch
-   table, marked with stream and epoch (``laurel.sources.batches``); every
+3. the new totals of the touched entities become a batch of their own in a
+   table that grows batch by batch (``laurel.sources.batches``); every
    few batches the batch holds the totals of all entities and is marked as a
    snapshot, so reads of the current totals start there.
 
