@@ -187,5 +187,6 @@ def identify_language(docs: DataFrame, model: PieceUnigrams, text: str = "text",
                 labels, scores = model.predict(rows.column(place).to_pylist())
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(labels, pa.string()), pa.array(scores)],
                                                  names=schema.names)
+            pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(predict, schema)
