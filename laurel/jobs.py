@@ -492,3 +492,9 @@ def entity_prominence(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every detail page ahead of time, each view laid out by its key, and publish them together."""
     return publishing.publish_detail_pages(spark, _cat(spark, data_dir), work_dir(spark, "detail_pages"))
+
+
+def refresh_stored_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add what a newer sheet brings to the stored catalogue and correct what it changes, in one run."""
+    return maintenance.refresh_stored_catalogue(spark, _sheet(spark, data_dir), _cat(spark, data_dir),
+                                                work_dir(spark, "refreshed_catalogue"))

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurel.functions.sentinels import double_is_one
+from laurel.functions.sentinels import double_is_one, is_present
 from laurel.operators.keep_first import keep_first
 from laurel.operators.numbering import number_rows
 from laurel.operators.skew import hot_counts, skew_join
@@ -122,7 +122,7 @@ def _generated_id() -> Column:
                        F.col("sheet_row").cast("string"), F.col("position").cast("string"))
 
 
-def resolve_entities(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def resolve_entities(positions: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The entity table and each position's resolved entity id.
 
     Sequential rule, in (sheet_row, position) order: a position with an id
@@ -137,16 +137,24 @@ def resolve_entities(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
     id-less position of a name resolves to the best candidate of the name,
     and a NULL name never matches, so each such position keeps its own id.
 
+    Entities in ``known`` (``entity_id``, ``name``) count as registered before
+    all positions, the smallest id first, and are left out of the result.
+
     Returns (entity, resolved) where resolved has sheet_row, position,
     entity_id and nomination_id.
     """
     real = positions.where(F.col("raw_id").isNotNull())
     registered = keep_first(real, ["raw_id"], ["sheet_row", "position"], ["name"])
+    if known is not None:
+        registered = registered.join(known.select(F.col("entity_id").alias("raw_id")), "raw_id", "left_anti")
     noid = positions.where(F.col("raw_id").isNull()).withColumn("gen_id", _generated_id())
     candidates = (registered.where(F.col("name").isNotNull())
                   .select("name", "sheet_row", "position", F.col("raw_id").alias("cid"))
                   .unionByName(noid.where(F.col("name").isNotNull())
                                .select("name", "sheet_row", "position", F.col("gen_id").alias("cid"))))
+    if known is not None:
+        candidates = candidates.unionByName(known.where(is_present("name")).select(
+            "name", F.lit(-1).cast("long").alias("sheet_row"), F.lit(0).alias("position"), F.col("entity_id").alias("cid")))
     best = (candidates.groupBy("name")
             .agg(F.min(F.struct("sheet_row", "position", "cid")).alias("b"))
             .select("name", F.col("b.cid").alias("best_id")))
@@ -155,6 +163,8 @@ def resolve_entities(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
                      .withColumn("entity_id", F.coalesce("best_id", "gen_id")))
     generated = (noid_resolved.where(F.col("entity_id") == F.col("gen_id"))
                  .select("entity_id", "name"))
+    if known is not None:
+        generated = generated.join(known.select("entity_id"), "entity_id", "left_anti")
     entity = registered.select(F.col("raw_id").alias("entity_id"), "name").unionByName(generated)
     resolved = (real.select("sheet_row", "position", F.col("raw_id").alias("entity_id"),
                             "nomination_id")

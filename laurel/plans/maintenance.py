@@ -13,7 +13,9 @@ from laurel.functions.sentinels import MISSING, TRUE_TEXT, is_present
 from laurel.functions.text import normalise_blanks_lower
 from laurel.operators.components import connected_components
 from laurel.operators.skew import skew_join
-from laurel.plans.load import first_nomination_rows
+from laurel.operators.numbering import number_rows
+from laurel.plans.load import (CE_KEY, category_keys, explode_nominees, first_nomination_rows, load_editions,
+                               load_nomination_links, load_works, resolve_entities)
 from laurel.plans.quality import decode_sentinels
 from laurel.session import stored
 from laurel.sources import store
@@ -36,14 +38,18 @@ def sheet_corrections(sheet: DataFrame, cat: Catalogue) -> DataFrame:
     return both.select("nomination_id", F.inline(F.array_compact(F.array(*map(change, CORRECTED)))))
 
 
+def _stored_text(field: str, value: Column) -> Column:
+    """A decoded value (flags as 'true' or 'false') in the text form of the stored table."""
+    return F.when(value == "true", TRUE_TEXT).otherwise(MISSING) if field in FLAGS else F.coalesce(value, F.lit(MISSING))
+
+
 def corrected_nominations(nominations: DataFrame, corrections: DataFrame) -> DataFrame:
     """The stored nomination table with the corrected values in place, in its own text form."""
     changes = corrections.groupBy("nomination_id").agg(
         F.map_from_entries(F.collect_list(F.struct("field", "new_value"))).alias("changes"))
     columns = {}
     for field, column in CORRECTED.items():
-        value = F.col("changes")[field]
-        text = F.when(value == "true", TRUE_TEXT).otherwise(MISSING) if field in FLAGS else F.coalesce(value, F.lit(MISSING))
+        text = _stored_text(field, F.col("changes")[field])
         changed = F.coalesce(F.map_contains_key("changes", field), F.lit(False))
         columns[column] = F.when(changed, text).otherwise(F.col(column))
     return nominations.join(changes, "nomination_id", "left").withColumns(columns).select(*nominations.columns)
@@ -108,3 +114,69 @@ def merge_duplicate_entities(spark: SparkSession, cat: Catalogue, root: str) ->
     store.write_tables({"entity": cat.entity.join(merged, "entity_id", "left_anti"), "nomination_entity": links}, version)
     store.publish(spark, root, version)
     return merged
+
+
+def _numbered_after(rows: DataFrame, stored_ids: DataFrame, name: str) -> DataFrame:
+    """New ids in order of ``sheet_row``, above all stored ones."""
+    above = stored_ids.agg(F.max(name)).first()[0] or 0
+    return number_rows(rows, ["sheet_row"], "_n").withColumn(name, F.col("_n") + above).drop("_n")
+
+
+def new_rows(sheet: DataFrame, cat: Catalogue) -> dict[str, DataFrame]:
+    """What a sheet adds to each stored table: rows whose key the table does not hold yet.
+
+    New nominations refer to the stored category edition of the same label,
+    edition and category where there is one. Nominees without an id take the
+    stored entity of their name before any that the sheet brings.
+    """
+    editions = (load_editions(sheet).join(cat.edition.select("edition_id"), "edition_id", "left_anti")
+                .join(cat.edition.select("year"), "year", "left_anti"))
+    labels = category_keys(sheet)
+    pair = ["canonical_category", "class"]
+    known = cat.category.withColumnRenamed("canonical", "canonical_category")
+    categories = stored(_numbered_after(
+        labels.groupBy(*pair).agg(F.min("sheet_row").alias("sheet_row")).join(known.select(*pair), pair, "left_anti"),
+        cat.category, "category_id"), "new_categories")
+    all_categories = known.select(*pair, "category_id").unionByName(categories.select(*pair, "category_id"))
+    held = (cat.category_edition.join(known, "category_id")
+            .groupBy(F.col("label").alias("category"), *pair, F.col("edition_id").alias("ceremony"))
+            .agg(F.min("category_edition_id").alias("category_edition_id")))
+    added = (labels.join(held.select(*CE_KEY), CE_KEY, "left_anti")
+             .join(all_categories.groupBy(*pair).agg(F.min("category_id").alias("category_id")), pair))
+    added = stored(_numbered_after(added, cat.category_edition, "category_edition_id"), "new_category_editions")
+    places = stored(held.unionByName(added.select(*held.columns)), "category_editions")
+
+    first = first_nomination_rows(sheet).join(cat.nomination.select("nomination_id"), "nomination_id", "left_anti")
+    first = stored(first, "new_nominations")
+    texts = [_stored_text(field, F.col(field).cast("string")).alias(column) for field, column in CORRECTED.items()]
+    entity, resolved = resolve_entities(stored(explode_nominees(sheet), "nominees"), cat.entity)
+    return {
+        "edition": editions,
+        "category": categories.withColumnRenamed("canonical_category", "canonical"),
+        "category_edition": added.withColumnsRenamed({"category": "label", "ceremony": "edition_id"}),
+        "film": load_works(sheet).withColumnRenamed("work_id", "film_id").join(cat.film.select("film_id"), "film_id", "left_anti"),
+        "entity": entity,
+        "nomination": skew_join(first, places, CE_KEY).select("nomination_id", "category_edition_id", *texts),
+        "nomination_entity": load_nomination_links(resolved).join(first.select("nomination_id"), "nomination_id", "left_semi"),
+    }
+
+
+def refresh_stored_catalogue(spark: SparkSession, sheet: DataFrame, cat: Catalogue, root: str) -> DataFrame:
+    """Bring the stored catalogue up to date with a newer sheet: add what is new, correct what changed.
+
+    All seven tables are published together. Returns one row per table with
+    the rows ``added`` and ``corrected`` and its ``row_count`` afterwards. The
+    same sheet applied again adds and corrects nothing.
+    """
+    corrections = stored(sheet_corrections(sheet, cat), "corrections")
+    corrected = corrections.select("nomination_id").distinct().count()
+    version, rows = store.new_version(root), []
+    for name, new in new_rows(sheet, cat).items():
+        old = getattr(cat, name)
+        kept = corrected_nominations(old, corrections) if name == "nomination" else old
+        new = stored(new.select(*old.columns), f"new_{name}")
+        kept.unionByName(new).write.parquet(f"{version}/{name}")
+        rows.append((name, new.count(), corrected if name == "nomination" else 0,
+                     spark.read.parquet(f"{version}/{name}").count()))
+    store.publish(spark, root, version)
+    return spark.createDataFrame(rows, "table_name string, added long, corrected long, row_count long")

@@ -127,3 +127,62 @@ def test_exported_sheet_holds_what_the_catalogue_holds(spark, data_root):
     got = [tuple(r) for r in export.award_sheet(Catalogue.read(spark, folder)).collect()]
     assert len(got) == len(want) and set(got) == {tuple(float(v) if i in (11, 15) and v else v for i, v in enumerate(r))
                                                   for r in want}
+
+
+def expected_refresh(folder):
+    """Rows that the sheet adds, found by going through it row by row."""
+    def rows(table, columns, order=""):
+        return duckdb.execute(f"SELECT {columns} FROM read_parquet('{folder}/{table}.parquet') {order}").fetchall()
+
+    names, entities = {}, set()
+    for entity, name in sorted(rows("entity", "entity_id, name")):
+        entities.add(entity)
+        if name not in (None, "nan"):
+            names.setdefault(name, entity)
+    held = {"nomination": {n for n, in rows("nomination", "nomination_id")}, "film": {f for f, in rows("film", "film_id")},
+            "entity": set(entities)}
+    categories = {i: (c, k) for i, c, k in rows("category", "category_id, canonical, class")}
+    held["category"] = set(categories.values())
+    held["category_edition"] = {(label, e, *categories.get(c, (None, None))) for label, e, c in
+                                rows("category_edition", "label, edition_id, category_id")}
+    new, links = {name: set() for name in held}, set()
+    for row, ceremony, canonical, kind, label, nom, film, title, nominees, ids in rows(
+            "award_sheet", "sheet_row, ceremony, canonical_category, class, category, nom_id, film_id, film, nominees, "
+            "nominee_ids", "ORDER BY sheet_row"):
+        nom = nom or f"anw-{ceremony}-{row}"
+        found = {"nomination": nom, "category": (canonical, kind), "category_edition": (label, ceremony, canonical, kind)}
+        if film is not None and title is not None:
+            found["film"] = film
+        ids = [i.strip(" ") for i in ids.split(",")] if ids is not None else []
+        people = [n.strip(" ") for n in nominees.split(",")] if nominees is not None else [None] * len(ids)
+        for at, name in enumerate(people):
+            entity = ids[at] if at < len(ids) and ids[at] not in ("", "?") else None
+            entity = entity or names.get(name) or f"nn-{ceremony}-{row}-{at}"
+            if entity not in entities:
+                entities.add(entity)
+                new["entity"].add(entity)
+                if name is not None:
+                    names.setdefault(name, entity)
+            if nom not in held["nomination"]:
+                links.add((entity, nom))
+        for table, key in found.items():
+            if key not in held[table]:
+                new[table].add(key)
+    return new, links
+
+
+def test_refresh_adds_what_is_new_and_only_once(spark, folder, tmp_path):
+    sheet, cat, root = read_sheet(spark, f"{folder}/award_sheet.parquet"), Catalogue.read(spark, folder), str(tmp_path / "r")
+    counts = {r["table_name"]: r for r in maintenance.refresh_stored_catalogue(spark, sheet, cat, root).collect()}
+    new, links = expected_refresh(folder)
+    assert {name: counts[name]["added"] for name in new} == {name: len(keys) for name, keys in new.items()}
+    assert counts["nomination_entity"]["added"] == len(links) and counts["nomination"]["corrected"] > 0
+    fresh = Catalogue(**{name: store.read_current(spark, root, name) for name in counts})
+    for name, row in counts.items():
+        assert row["row_count"] == getattr(cat, name).count() + row["added"] == getattr(fresh, name).count()
+    stored_links = {tuple(r) for r in fresh.nomination_entity.select("entity_id", "nomination_id").collect()}
+    assert links <= stored_links and {r[0] for r in fresh.entity.select("entity_id").collect()} >= new["entity"]
+    dangling = fresh.nomination.join(fresh.category_edition, "category_edition_id", "left_anti").count()
+    assert dangling == cat.nomination.join(cat.category_edition, "category_edition_id", "left_anti").count()
+    again = maintenance.refresh_stored_catalogue(spark, sheet, fresh, root).collect()
+    assert all(r["added"] == r["corrected"] == 0 for r in again)
