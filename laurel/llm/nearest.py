@@ -95,11 +95,23 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 5, tables: in
     ``rows`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on ``vec_id``.
     """
     vectors = stored(usable_vectors(rows), "nearest")
-    queries, index = in_blocks(_with_buckets(vectors.where(is_query), tables, probes, seed),
-                               _with_buckets(vectors, tables, 1, seed), "bucket", "vec_id")
-    keys = ["bucket", "_l", "_r"]
-    found = (queries.groupBy(*keys).cogroup(index.groupBy(*keys))
-             .applyInPandas(lambda q, r: _best(q, r, k), "query_id long, vec_id long, score double"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+    queries = vectors.where(is_query)
+
+    def search(asked: DataFrame, index: DataFrame) -> DataFrame:
+        """The best answers among the rows that share a bucket with their query."""
+        asked, index = in_blocks(asked, index, "bucket", "vec_id")
+        keys = ["bucket", "_l", "_r"]
+        found = (asked.groupBy(*keys).cogroup(index.groupBy(*keys))
+                 .applyInPandas(lambda q, r: _best(q, r, k), "query_id long, vec_id long, score double"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+
+    answers = stored(search(_with_buckets(queries, tables, probes, seed), _with_buckets(vectors, tables, 1, seed)), "nearest")
+    answered = answers.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = queries.join(answered, "vec_id", "left_anti").withColumn("bucket", F.lit(0).cast("long"))
+    if short.isEmpty():
+        return answers
+    # In small tables, buckets can hold fewer than k rows: such queries see every row, in blocks.
+    whole = search(short, vectors.withColumn("bucket", F.lit(0).cast("long")))
+    return answers.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(whole)

@@ -60,6 +60,19 @@ def test_neighbours_of_a_full_search(table, vectors):
     assert found >= 8
 
 
+def test_small_tables_give_every_candidate(spark):
+    for n in (1, 2, 6, 9):
+        x = np.random.default_rng(n).standard_normal((n, 64))
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        got = nearest_neighbours(rows, F.col("vec_id") >= 0).collect()
+        unit = x / np.linalg.norm(x, axis=1)[:, None]
+        for q in range(n):
+            near = unit @ unit[q]
+            want = [int(i) for i in np.argsort(-near) if i != q][:5]
+            own = [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q]
+            assert len(own) == len(want) and (n > 6 or own == want)
+
+
 def test_the_longest_rule_decides(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "example.net", "/en/")]
     urls = ["https://A.Example.NET/en/1?x", "http://example.net/de", "http://example.net", "no url", None,
