@@ -7,22 +7,23 @@ document with a smaller id. The search follows prefix-free parsing:
   bytes is owned by the smallest hash in it, so equal strings have the same
   trigger wherever they stand. Neighbouring strings with one trigger form a
   phrase, and the phrases of a document are its parse.
-* Only phrases whose trigger also occurs in another document can repeat. They
-  are brought together by trigger, and equal ones become one entry of a
-  dictionary that remembers the smallest document.
-* The suffixes of the dictionary are sorted (a suffix array of each part).
-  Phrases overlap so far that every string lies within one, so what follows a
-  phrase in the parse is part of the comparison and this order is the corpus
-  order. Equal neighbours are repeats.
+* Each phrase has a digest. A phrase that a smaller document holds too goes as a
+  whole: trigger and digest, 128 bits of hash, tell that without its bytes.
+* What is left is the first copy of each phrase. It can still repeat in part
+  where its trigger has other phrases. Only such phrases travel as bytes: they
+  form a dictionary, brought together by trigger.
+* The suffixes of the dictionary are sorted by their first ``LENGTH`` bytes (a
+  suffix array of each part, as deep as a match needs). Phrases overlap so far
+  that every string lies within one, so this order is the order of the corpus.
+  Equal neighbours are repeats.
 * The repeats go back along the parse to their places in the documents.
 
-Texts that repeat as a whole cost one dictionary entry however often they
-occur. The phrases of a trigger are read as a stream in order of document id,
-keeping only the distinct ones. Where a passage is very common, nearly every
-document adds a phrase with its own context to the trigger at the passage's
-edge. Phrases of a trigger with more than ``OFTEN`` different ones are therefore split
-into their strings, and each string is its own trigger: the strings spread over
-all tasks, and a task remembers one at a time.
+Texts that repeat as a whole cost one dictionary entry at most, however often
+they occur. Where a passage is very common, nearly every document adds a phrase
+with its own context to the trigger at the passage's edge. Phrases of a trigger
+with more than ``OFTEN`` different ones are therefore split into their strings,
+and each string is its own trigger: the strings spread over all tasks, and a
+task remembers one at a time.
 
 Defined cases: null text is empty; matches never cross documents; rows without
 an id neither lose nor lend passages; of rows with the same id none is earlier.
@@ -42,6 +43,7 @@ GRAM = 16
 SLICE_BYTES = 2**20
 OFTEN = 10_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
+PHRASE = ["trigger", "doc_id", "tag", "start", "stop", "phrase"]
 PLACE_BITS = np.uint64(28)  # of a position within a slice
 
 
@@ -59,7 +61,7 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Parse texts that stand end to end: each phrase's trigger, text, first and last string start, and a hash of its ends."""
+    """Parse texts that stand end to end: each phrase's trigger, text, first and last string start, and digest."""
     n = len(data) - LENGTH + 1
     if n <= 0:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64, np.uint64))
@@ -85,21 +87,25 @@ def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     new = np.r_[True, (np.diff(owner[inside]) != 0) | (np.diff(text[inside]) != 0)]
     first = inside[new]
     last = inside[np.r_[np.flatnonzero(new)[1:] - 1, len(inside) - 1]]
-    return code[owner[first]], text[first], first, last, (code[first] * MIX) ^ code[last + LENGTH - GRAM]
+    # The grams from both ends meet, since no phrase is longer than 2 * LENGTH - GRAM.
+    digest = (last - first).astype(np.uint64)
+    for start in (first, first + GRAM, first + 2 * GRAM, last + 2, last + 2 + GRAM, last + 2 + 2 * GRAM):
+        digest = (digest ^ code[start]) * MIX
+        digest ^= digest >> np.uint64(32)
+    return code[owner[first]], text[first], first, last, digest
 
 
 def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for at, ends, data in _slices(batch.column("text")):
-            trigger, text, _, _, edges = phrases(data, ends)
-            order = np.lexsort((trigger, text))
-            trigger, text = trigger[order], text[order]
-            new = np.r_[True, (np.diff(text) != 0) | (trigger[1:] != trigger[:-1])][:len(text)]
+            trigger, text, _, _, digest = phrases(data, ends)
+            order = np.lexsort((digest, text))
+            trigger, text, digest = trigger[order], text[order], digest[order]
+            new = np.r_[True, (np.diff(text) != 0) | (digest[1:] != digest[:-1])][:len(text)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(trigger[new].astype(np.int64)), pa.array(ids[at + text[new]]),
-                 pa.array((edges[order][new] >> np.uint64(48)).astype(np.uint16).view(np.int16))],
-                names=["trigger", "doc_id", "edges"])
+                [pa.array(trigger[new].view(np.int64)), pa.array(digest[new].view(np.int64)), pa.array(ids[at + text[new]])],
+                names=["trigger", "digest", "doc_id"])
 
 
 def _gather(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -129,30 +135,41 @@ def _split(data: np.ndarray, often: np.ndarray, trigger: np.ndarray, text: np.nd
             np.r_[first[~often], start], np.r_[last[~often], start])
 
 
+def _listed(digest: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each phrase stands in the list of its own text."""
+    wanted = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    return np.isin((digest ^ (text.astype(np.uint64) * MIX)) * MIX, (wanted ^ (row.astype(np.uint64) * MIX)) * MIX)
+
+
 def _shared_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of phrases that go as a whole (without bytes), and the phrases to compare."""
     for whole in batches:
-        batch = whole.filter(whole.column("triggers").is_valid())
+        batch = whole.filter(whole.column("repeated").is_valid())
         ids, tags = batch.column("doc_id").to_numpy(), batch.column("tag").to_numpy()
-        shared = batch.column("triggers")
         for at, ends, data in _slices(batch.column("text")):
-            trigger, text, first, last, _ = phrases(data, ends)
+            trigger, text, first, last, digest = phrases(data, ends)
             begins = np.r_[0, ends[:-1]]
-            part = shared.slice(at, len(ends))
-            wanted = part.flatten().to_numpy(zero_copy_only=False).astype(np.int64).astype(np.uint64)
-            row = np.repeat(np.arange(len(ends)), part.value_lengths().to_numpy(zero_copy_only=False))
-            keep = np.isin((trigger ^ (text.astype(np.uint64) * MIX)) * MIX, (wanted ^ (row.astype(np.uint64) * MIX)) * MIX)
-            trigger, text, first, last = trigger[keep], text[keep], first[keep], last[keep]
-            common = batch.column("common").slice(at, len(ends)).flatten().to_numpy(zero_copy_only=False)
-            # A trigger is common in every document or in none.
-            often = np.isin(trigger, common.astype(np.int64).astype(np.uint64))
+            repeated, compared, common = (
+                _listed(digest, text, batch.column(c).slice(at, len(ends))) for c in ("repeated", "compared", "common"))
+            gone = np.flatnonzero(repeated)
+            new = np.r_[True, (np.diff(gone) != 1) | (np.diff(text[gone]) != 0)][:len(gone)]
+            end = gone[np.r_[new[1:], True][:len(gone)]]
+            gone = gone[new]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(trigger[gone].view(np.int64)), pa.array(ids[at + text[gone]]), pa.array(tags[at + text[gone]]),
+                 pa.array(first[gone] - begins[text[gone]]), pa.array(last[end] + LENGTH - begins[text[gone]]),
+                 pa.nulls(len(gone), pa.binary())], names=PHRASE)
+            often = common[compared]
+            trigger, text, first, last = trigger[compared], text[compared], first[compared], last[compared]
             if often.any():
                 trigger, text, first, last = _split(data, often, trigger, text, first, last)
             size = last - first + LENGTH
             buffers = [None, pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.py_buffer(_gather(data, first, size))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(trigger.astype(np.int64)), pa.array(ids[at + text]), pa.array(tags[at + text]),
-                 pa.array(first - begins[text]), pa.Array.from_buffers(pa.binary(), len(first), buffers)],
-                names=["trigger", "doc_id", "tag", "at", "phrase"])
+                [pa.array(trigger.view(np.int64)), pa.array(ids[at + text]), pa.array(tags[at + text]),
+                 pa.array(first - begins[text]), pa.array(last + LENGTH - begins[text]),
+                 pa.Array.from_buffers(pa.binary(), len(first), buffers)], names=PHRASE)
 
 
 def _earlier(trigger: np.ndarray, doc: np.ndarray, data: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,14 +188,15 @@ def _earlier(trigger: np.ndarray, doc: np.ndarray, data: np.ndarray, size: np.nd
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated runs of phrases that arrive in order of trigger and document."""
-    names = ["trigger", "doc_id", "tag", "at", "phrase"]
     known: pa.RecordBatch | None = None
-    for batch in batches:
+    for arrived in batches:
+        yield arrived.filter(arrived.column("phrase").is_null()).select(PHRASE[1:5])
+        batch = arrived.filter(arrived.column("phrase").is_valid())
         carried = known.num_rows if known is not None else 0
         rows = pa.Table.from_batches([b for b in (known, batch) if b is not None]).combine_chunks()
         if not rows.num_rows:
             continue
-        trigger, doc, tag, at = (rows.column(c).to_numpy() for c in names[:4])
+        trigger, doc, tag, at = (rows.column(c).to_numpy() for c in PHRASE[:4])
         coded = rows.column("phrase").combine_chunks().dictionary_encode()
         code = coded.indices.to_numpy()
         # Rows come in order of document, so an entry's first row has its smallest one.
@@ -234,14 +252,20 @@ def remove_repeated_passages(docs: DataFrame, often: int = OFTEN) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("tag"))
     known = texts.where(F.col("doc_id").isNotNull())
     same = Window.partitionBy("trigger")
-    shared = (known.select("doc_id", "text").mapInArrow(_triggers, "trigger long, doc_id long, edges short")
+    first, several = F.col("first") == F.col("doc_id"), F.col("least") < F.col("most")
+    shared = (known.select("doc_id", "text").mapInArrow(_triggers, "trigger long, digest long, doc_id long")
+              .repartition("trigger")
+              .withColumn("first", F.min("doc_id").over(Window.partitionBy("trigger", "digest")))
+              .withColumn("least", F.min("digest").over(same)).withColumn("most", F.max("digest").over(same))
               .withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
-              .withColumn("common", F.when(F.approx_count_distinct("edges").over(same) > often, F.col("trigger")))
-              .where("low < high").groupBy("doc_id").agg(F.collect_list("trigger").alias("triggers"),
-                                                         F.collect_list("common").alias("common")))
+              .withColumn("often", F.approx_count_distinct("digest").over(same) > often)
+              .where((F.col("low") < F.col("high")) & (~first | several))
+              .groupBy("doc_id").agg(F.collect_list(F.when(~first, F.col("digest"))).alias("repeated"),
+                                     F.collect_list(F.when(first, F.col("digest"))).alias("compared"),
+                                     F.collect_list(F.when(first & F.col("often"), F.col("digest"))).alias("common")))
     # Both joins keep all texts and go by id alone, so Spark shuffles the texts once for the two.
     repeats = (texts.join(shared.hint("merge"), "doc_id", "left").mapInArrow(
-                   _shared_phrases, "trigger long, doc_id long, tag long, at long, phrase binary")
+                   _shared_phrases, "trigger long, doc_id long, tag long, start long, stop long, phrase binary")
                .repartition("trigger").sortWithinPartitions("trigger", "doc_id")
                .mapInArrow(_repeats, "doc_id long, tag long, start long, stop long")
                .groupBy("doc_id").agg(F.collect_list("tag").alias("tags"), F.collect_list("start").alias("starts"),

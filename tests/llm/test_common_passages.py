@@ -18,11 +18,12 @@ def made_texts(n):
 
 def test_common_triggers_hold_one_string_each():
     texts = made_texts(60)
-    triggers = [np.unique(phrases(np.frombuffer(t.encode(), np.uint8), np.array([len(t)]))[0]).astype(np.int64) for t in texts]
-    found, times = np.unique(np.concatenate(triggers), return_counts=True)
-    shared = [t[np.isin(t, found[times > 1])].tolist() for t in triggers]
-    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(60)), "text": texts, "tag": [0] * 60, "triggers": shared,
-                                        "common": shared})
+    parsed = [phrases(np.frombuffer(t.encode(), np.uint8), np.array([len(t)])) for t in texts]
+    found, times = np.unique(np.concatenate([np.unique(p[0]) for p in parsed]), return_counts=True)
+    shared = [p[4][np.isin(p[0], found[times > 1])].view(np.int64).tolist() for p in parsed]
+    batch = pa.RecordBatch.from_pydict({
+        "doc_id": list(range(60)), "text": texts, "tag": [0] * 60, "repeated": pa.array([[]] * 60, pa.list_(pa.int64())),
+        "compared": shared, "common": shared})
     phrases_of = defaultdict(set)
     for part in _shared_phrases(iter([batch])):
         for trigger, phrase in zip(part.column("trigger").to_pylist(), part.column("phrase").to_pylist(), strict=True):
@@ -34,3 +35,16 @@ def test_splitting_removes_the_same_passages(spark):
     docs = spark.createDataFrame(list(enumerate(made_texts(60))), "doc_id long, text string").repartition(3)
     whole, split = ({tuple(r) for r in remove_repeated_passages(docs, often).collect()} for often in (1000, 3))
     assert whole == split and sum(r[2] > 100 for r in split) == 59
+
+
+def test_phrases_of_copies_travel_without_bytes(spark):
+    text = made_texts(1)[0]
+    parsed = phrases(np.frombuffer(text.encode(), np.uint8), np.array([len(text)]))
+    everything, nothing = [parsed[4].view(np.int64).tolist()], pa.array([[]], pa.list_(pa.int64()))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [7], "text": [text], "tag": [0], "repeated": everything,
+                                        "compared": nothing, "common": nothing})
+    rows = pa.Table.from_batches(_shared_phrases(iter([batch]))).to_pylist()
+    assert [(r["start"], r["stop"], r["phrase"]) for r in rows] == [(0, len(text), None)]
+    copies = spark.createDataFrame([(i, text) for i in range(40)], "doc_id long, text string").repartition(4)
+    left = {r.doc_id: bytes(r.kept) for r in remove_repeated_passages(copies).collect()}
+    assert left == {i: b"" if i else text.encode() for i in range(40)}
