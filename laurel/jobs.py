@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laurel.plans import (analytics, catalog, countries, export, incremental, load, maintenance, network,
-                          prediction, publishing, quality, rankings, search)
+                          prediction, publishing, quality, rankings, search, strength)
 from laurel.session import stored, work_dir
 from laurel.sources.tables import Catalogue, read_country_renames, read_sheet
 
@@ -489,6 +489,11 @@ def entity_prominence(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.entity_prominence(_cat(spark, data_dir))
 
 
+def nominee_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nominees rated by whom they won against, so that strong rivals count more than weak ones."""
+    return strength.nominee_strength(_cat(spark, data_dir))
+
+
 def publish_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every detail page ahead of time, each view laid out by its key, and publish them together."""
     return publishing.publish_detail_pages(spark, _cat(spark, data_dir), work_dir(spark, "detail_pages"))
