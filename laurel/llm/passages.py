@@ -8,7 +8,7 @@ document with a smaller id. The search follows prefix-free parsing:
   trigger wherever they stand. Neighbouring strings with one trigger form a
   phrase, and the phrases of a document are its parse.
 * Each phrase has a digest. A phrase that a smaller document holds too goes as a
-  whole: trigger and digest, 128 bits of hash, tell that without its bytes.
+  whole: trigger and digest, 112 bits of hash, tell that without its bytes.
 * What is left is the first copy of each phrase. It can still repeat in part
   where its trigger has other phrases. Only such phrases travel as bytes: they
   form a dictionary, brought together by trigger.
@@ -103,9 +103,10 @@ def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.lexsort((digest, text))
             trigger, text, digest = trigger[order], text[order], digest[order]
             new = np.r_[True, (np.diff(text) != 0) | (digest[1:] != digest[:-1])][:len(text)]
+            # 48 bits of a trigger are enough to meet by, and take less to shuffle: a chance meeting only costs a comparison.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(trigger[new].view(np.int64)), pa.array(digest[new].view(np.int64)), pa.array(ids[at + text[new]])],
-                names=["trigger", "digest", "doc_id"])
+                [pa.array(digest[new].view(np.int64)), pa.array((trigger[new] >> np.uint64(16)).view(np.int64)),
+                 pa.array(ids[at + text[new]])], names=["digest", "trigger", "doc_id"])
 
 
 def _gather(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -253,7 +254,7 @@ def remove_repeated_passages(docs: DataFrame, often: int = OFTEN) -> DataFrame:
     known = texts.where(F.col("doc_id").isNotNull())
     same = Window.partitionBy("trigger")
     first, several = F.col("first") == F.col("doc_id"), F.col("least") < F.col("most")
-    shared = (known.select("doc_id", "text").mapInArrow(_triggers, "trigger long, digest long, doc_id long")
+    shared = (known.select("doc_id", "text").mapInArrow(_triggers, "digest long, trigger long, doc_id long")
               .repartition("trigger")
               .withColumn("first", F.min("doc_id").over(Window.partitionBy("trigger", "digest")))
               .withColumn("least", F.min("digest").over(same)).withColumn("most", F.max("digest").over(same))
