@@ -41,8 +41,9 @@ Shard = tuple[str, np.ndarray, pa.Array]  # language, word numbers (0 between pi
 
 def _tokens(texts: pa.Array) -> pa.Array:
     """Words of all texts in order, with '.' where a piece or a text ends."""
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    texts = pc.replace_substring_regex(texts, "[.,;:!?\\n\\x0b\\f\\r]+", " . ")
+    texts = pc.replace_substring_regex(pc.fill_null(texts.cast(pa.large_string()), ""), "[.,;:!?\\n\\x0b\\f\\r]+", " . ")
+    # After the replacement, which copies: ascii_lower reads the wrong bytes of a slice that was cast.
+    texts = pc.ascii_lower(texts)
     texts = pc.binary_join_element_wise(pc.replace_substring(texts, "\t", " "), pa.scalar(".", texts.type),
                                         pa.scalar(" ", texts.type))
     words = pc.split_pattern(texts, " ").flatten()

@@ -64,6 +64,13 @@ def test_equals_a_direct_count(spark, monkeypatch, shard_words):
     assert len(got) == len(set(got)) and set(got) == direct(rows, 5, 40)
 
 
+def test_part_of_an_array_has_its_own_words():
+    texts = pa.array([f"Made up text {i}, and more" for i in range(1500)])
+    for start in (0, 500, 1000):
+        want = [w for i in range(start, start + 500) for w in ["made", "up", "text", str(i), ".", "and", "more", "."]]
+        assert module._tokens(texts.slice(start, 500)).to_pylist() == want
+
+
 def test_empty_table_and_long_text(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(1, "en", "Left right " * 100_000)], SCHEMA)
