@@ -1,18 +1,16 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
 A text is cut where no piece of the vocabulary can cross: before each run of
-word marks, after each run of letters and around characters that only stand
-alone. Each part is
-encoded with a score-ordered agenda: its characters are the first symbols,
+word marks. Each word is encoded with a score-ordered agenda: its characters are the first symbols,
 every adjacent pair that forms a piece waits on the agenda, and the pair with
 the best score (the leftmost among equals) is merged until none is left.
-Symbols outside the vocabulary become bytes or the unknown piece. Parts repeat
+Symbols outside the vocabulary become bytes or the unknown piece. Words repeat
 a lot, so each worker process remembers a bounded number of them.
 
 Documents pass through in Arrow batches, whole and in place: nothing is
-shuffled. In every batch the first documents are also encoded by the
-sentencepiece library, and any difference stops the job. Decoding is the
-library's own.
+shuffled. Every word that a worker encodes is also encoded by the sentencepiece
+library, and any difference stops the job; so no text goes unchecked. Decoding is
+the library's own.
 
 Defined cases: null text counts as empty, and an empty text is just the end id.
 """
@@ -21,21 +19,26 @@ from __future__ import annotations
 
 import heapq
 import re
+import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 MARK = "▁"  # stands for a blank in pieces
-REMEMBERED = 50_000  # parts that a worker remembers, about 12 MB
-SHORT_PART = 50  # characters
-NEVER = float("inf")  # cost of a pair that forms no piece
-CHECKED_CHARS = 50_000  # per Arrow batch, compared with the library
-SLICE_CHARS = 500_000  # of text that a worker encodes before handing it on
+WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+REMEMBERED = 250_000  # words that a worker remembers, about 50 MB
+SHORT_WORD = 24  # characters
+CHECKED_AT_ONCE = 1000  # words
+ID_RANGE = 2**31
+SLICE_CHARS = 1_000_000  # of text that a worker encodes before handing it on
 
 
 class PieceEncoder:
@@ -51,64 +54,99 @@ class PieceEncoder:
         self.bytes = {b: sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)}
         if any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.ids):
             raise ValueError("pieces of this vocabulary run across words")
-        self.parts = self._part_pattern()
-        self.known: dict[str, list[int]] = {}
-
-    def _part_pattern(self) -> re.Pattern[str]:
-        """Parts that no piece crosses: they end after letters and around characters without longer pieces."""
-        longer = [piece for piece in self.ids if len(piece) > 1]
-        joined = {c for piece in longer for c in piece if c != MARK}
-        letters = {c for c in joined if c.isalnum()}
-        follows = {(a, b) for piece in longer for a, b in zip(piece, piece[1:], strict=False)}
-        while crossing := {a for a, b in follows if a in letters and b not in letters}:
-            letters -= crossing
-        ends = "".join(map(re.escape, sorted(letters)))
-        others = "".join(map(re.escape, sorted(joined - letters)))
-        return re.compile(f"{MARK}*[{others}]*[{ends}]+|{MARK}*[{others}]+|{MARK}+|[^{ends}{others}{MARK}]")
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text, without begin or end ids."""
-        out: list[int] = []
-        if text:
-            known = self.known
-            for part in self.parts.findall(MARK + text.replace(" ", MARK)):
-                ids = known.get(part)
-                out += ids if ids is not None else self._remember(part)
-        return out
-
-    def _remember(self, part: str) -> list[int]:
-        if len(self.known) >= REMEMBERED:
+        self._pair_table()
+        self.known: dict[str, bytes] = {}  # ids as 32-bit integers: far smaller than lists
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, with the end id."""
+        split = [WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        coded = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = [word for word in words if word not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-        ids = self.known[part] = self._merge(part)
-        return ids
-
-    def _merge(self, part: str) -> list[int]:
-        symbols = self._merge_short(part) if len(part) <= SHORT_PART else self._merge_long(part)
-        known = self.ids
-        if all(symbol in known for symbol in symbols):
-            return [known[symbol] for symbol in symbols]
-        out: list[int] = []
-        for symbol in symbols:
-            out += [known[symbol]] if symbol in known else self._spelled(symbol)
-        return out
-
-    def _merge_short(self, part: str) -> list[str]:
-        """The agenda as a plain list of the adjacent pairs' costs: fastest for words."""
-        symbols, cost = list(part), self.cost.get
-        agenda = [cost(a + b, NEVER) for a, b in zip(part, part[1:], strict=False)]
-        while agenda and (best := min(agenda)) < NEVER:
-            i = agenda.index(best)
-            symbols[i] += symbols.pop(i + 1)
-            del agenda[i]
-            if i < len(agenda):
-                agenda[i] = cost(symbols[i] + symbols[i + 1], NEVER)
-            if i:
-                agenda[i - 1] = cost(symbols[i - 1] + symbols[i], NEVER)
-        return symbols
-
-    def _merge_long(self, part: str) -> list[str]:
-        """The agenda as a heap: time stays near-linear for parts of any length."""
-        symbols = list(part)
+            new = words
+        self._learn(new)
+        # Each distinct word is looked up once; Arrow lines up the ids of all.
+        ids = pa.array([self.known[word] for word in words], pa.large_binary()).take(coded.indices)
+        joined, starts, end = np.empty(0, np.int32), np.cumsum([0, *map(len, split)]), np.int32(self.library.eos_id())
+        if words:
+            joined, starts = np.frombuffer(ids.buffers()[2], np.int32), np.frombuffer(ids.buffers()[1], np.int64)[starts] // 4
+        return [np.append(joined[start:stop], end) for start, stop in pairwise(starts)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, and compare each with the library."""
+        by_length: dict[int, list[str]] = defaultdict(list)
+        for word in words:
+            by_length[len(word)].append(word)
+        for length, group in by_length.items():
+            if length <= SHORT_WORD:
+                self._merge_short(group, length)
+            else:
+                self._merge_each(group)
+        # The library puts the first mark there itself, but not into an empty text.
+        checked = [word for word in words if word != MARK]
+        for start in range(0, len(checked), CHECKED_AT_ONCE):
+            some = checked[start:start + CHECKED_AT_ONCE]
+            right = self.library.encode([word[1:] for word in some], num_threads=1)
+            own = [self.known[word] for word in some]
+            if (list(map(len, own)) != [4 * len(ids) for ids in right]
+                    or b"".join(own) != np.fromiter(chain.from_iterable(right), np.int32).tobytes()):
+                raise ValueError(f"encoding differs from the library's for one of {len(some)} words from {some[0][:80]!r} on")
+
+    def _merge_each(self, words: list[str]) -> None:
+        for word in words:
+            ids: list[int] = []
+            for symbol in self._merge_long(word):
+                ids += [self.ids[symbol]] if symbol in self.ids else self._spelled(symbol)
+            self.known[word] = np.array(ids, np.int32).tobytes()
+
+    def _pair_table(self) -> None:
+        """Pairs of pieces that form a piece: their codes in order, and the ranks (by cost) and ids of what they form."""
+        rank = {cost: i for i, cost in enumerate(sorted(set(self.cost.values())))}
+        pairs = sorted((self.ids[piece[:k]] * ID_RANGE + self.ids[piece[k:]], rank[self.cost[piece]], i)
+                       for piece, i in self.ids.items() for k in range(1, len(piece))
+                       if piece[:k] in self.ids and piece[k:] in self.ids)
+        # The last entry stands for all pairs that form no piece.
+        self.pairs, self.ranks, self.results = np.array([*pairs, (2**62, len(rank), -1)]).T.copy()
+        self.id_of_character = np.full(sys.maxunicode + 1, -1)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.id_of_character[ord(piece)] = i
+
+    def _pairs_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Place of each pair in the table."""
+        codes = left * ID_RANGE + right
+        at = np.searchsorted(self.pairs, codes)
+        return np.where(self.pairs[at] == codes, at, len(self.pairs) - 1)
+
+    def _merge_short(self, words: list[str], length: int) -> None:
+        """The agendas of many words of one length side by side: each step merges the best pair of every word."""
+        ids = self.id_of_character[np.array(words, f"U{length}").view(np.uint32).reshape(-1, length)]
+        whole = (ids >= 0).all(1)
+        # Characters that are no pieces have no id to merge by.
+        self._merge_each([words[i] for i in np.nonzero(~whole)[0]])
+        rows, ids, none = np.nonzero(whole)[0], ids[whole], len(self.pairs) - 1
+        # After the last id stands no pair.
+        agenda = np.c_[self._pairs_of(ids[:, :-1], ids[:, 1:]), np.full(len(rows), none)]
+        while len(rows):
+            best = self.ranks[agenda].argmin(1)
+            pair = agenda[np.arange(len(rows)), best]
+            ended, going = pair == none, pair != none
+            merged = ids[ended].astype(np.int32).view(f"V{4 * ids.shape[1]}").ravel().tolist()
+            self.known.update(zip(map(words.__getitem__, rows[ended].tolist()), merged, strict=True))
+            rows, ids, agenda, best = rows[going], ids[going], agenda[going], best[going]
+            each, places, left = np.arange(len(rows)), np.arange(ids.shape[1]), ids.shape[1] - 1
+            ids[each, best] = self.results[pair[going]]
+            ids = ids[places != best[:, None] + 1].reshape(len(rows), left)
+            agenda = agenda[places != best[:, None]].reshape(len(rows), left)
+            for at, paired in ((best, best < left - 1), (best - 1, best > 0)):
+                row, at = each[paired], at[paired]
+                agenda[row, at] = self._pairs_of(ids[row, at], ids[row, at + 1])
+
+    def _merge_long(self, word: str) -> list[str]:
+        """The agenda as a heap: time stays near-linear for words of any length."""
+        symbols = list(word)
         last = len(symbols) - 1
         before, after = list(range(-1, last)), list(range(1, last + 2))
         cost, agenda = self.cost, []
@@ -176,24 +214,17 @@ def encode_and_decode(docs: DataFrame, model_path: str, text: str = "text", ids:
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        end = encoder.library.eos_id()
         for batch in batches:
-            done, checked = 0, 0
+            done = 0
             for texts in _slices(batch.column(place)):
-                coded = [encoder.encode(t) for t in texts]
-                for t, own in zip(texts, coded, strict=True):
-                    if checked >= CHECKED_CHARS:
-                        break
-                    checked += len(t) + 1
-                    if len(t) <= CHECKED_CHARS and encoder.library.encode(t) != own:
-                        raise ValueError(f"encoding differs from the library's for {t[:80]!r}")
-                for own in coded:
-                    own.append(end)
+                coded = encoder.encode(texts)
                 rows = batch.slice(done, len(texts))
                 done += len(texts)
+                ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+                texts = encoder.library.decode([own.tolist() for own in coded], num_threads=1)
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(coded, pa.list_(pa.int32())),
-                     pa.array(encoder.library.decode(coded, num_threads=1), pa.string())], names=schema.names)
+                    [*rows.columns, pa.ListArray.from_arrays(ends, np.concatenate(coded)), pa.array(texts, pa.string())],
+                    names=schema.names)
             # A worker serves several stages: what one no longer needs goes back to the system.
             pa.default_memory_pool().release_unused()
 

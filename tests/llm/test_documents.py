@@ -12,7 +12,7 @@ from laurel.llm.language_id import identify_language, learn_languages
 from laurel.llm.language_model import score_documents, word_units
 from laurel.llm.mixing import mix_sources, repeat_as_mixed, word_count
 from laurel.llm.passages import remove_repeated_passages
-from laurel.llm.pieces import encode_and_decode
+from laurel.llm.pieces import PieceEncoder, encode_and_decode
 from laurel.llm.pseudonyms import pseudonymise
 from laurel.llm.shingle_join import keep_one_of_each_group, near_duplicate_documents, shingle_set
 
@@ -119,6 +119,15 @@ def test_pieces_equal_the_library(docs, empty):
     assert encode_and_decode(empty, model_path()).count() == 0
 
 
+def test_every_word_is_compared_with_the_library():
+    with open(model_path(), "rb") as file:
+        encoder = PieceEncoder(file.read())
+    encoder.id_of_character[ord("q")] = encoder.ids["x"]  # a made-up fault in one letter
+    assert len(encoder.encode(["a word " * 20_000])[0]) > 20_000
+    with pytest.raises(ValueError, match="differs from the library"):
+        encoder.encode(["a word " * 20_000 + "q"])
+
+
 def test_languages_on_held_out_texts(spark, docs, empty):
     r = random.Random(1)
     vocabulary = {"en": "the of and that with this from have were which".split(),
