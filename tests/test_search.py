@@ -105,3 +105,12 @@ def test_mentions_of_long_overlapping_and_odd_names(spark, data_root):
     assert {tuple(r) for r in search.citation_mentions(cat).collect()} == {
         ("n1", "work", "go", 4, 1), ("n1", "entity", "go", 4, 1), ("n1", "work", "go go go", 2, 1),
         ("n2", "work", "the édith s 2", 1, 1), ("n3", "work", "a b c d", 1, 1), ("n3", "work", "b c", 2, 1)}
+
+
+def test_names_that_share_words_with_a_text_are_not_taken_for_mentions(spark):
+    texts = spark.createDataFrame([("n1", ["the", "sea", "at", "night"]), ("n2", []), ("n3", ["night"])],
+                                  "nomination_id string, words array<string>")
+    names = spark.createDataFrame([(f"the sea {i}",) for i in range(500)] + [("sea at",), ("night",), ("night the",)],
+                                  "phrase string")
+    assert sorted(map(tuple, search.possible_mentions(texts, names).collect())) == [
+        ("n1", "night"), ("n1", "sea at"), ("n3", "night")]
