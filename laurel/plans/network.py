@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurel.operators.skew import fits_broadcast, hot_keys, skew_join
+from laurel.operators.skew import DealtRows, fits_broadcast, hot_keys, skew_join
 from laurel.session import stored, work_dir
 from laurel.sources.tables import Catalogue
 
@@ -53,14 +53,27 @@ def collaboration_distance(cat: Catalogue, entity_id: str = "co0000001") -> Data
         distance += 1
 
 
+def _close_enough(state: DataFrame, follow: float, tolerance: float) -> bool:
+    """Whether the values in ``last``, which a round moved by ``change``, are within ``tolerance`` of the solution.
+
+    If each change is at most s * (1 + k * weight), what follows from it adds up to at most
+    s * (solution + k * weight / (1 - follow)), since a round passes on a share ``follow`` of the weights.
+    With the k below, the second part is at most s times the value itself.
+    """
+    least = state.agg(F.min(F.col("last") / F.col("weight"))).first()[0] or 0.0
+    allowed = 1 + max(least, 0.0) * (1 - follow) * F.col("weight")
+    return (state.agg(F.max(F.col("change") / allowed)).first()[0] or 0.0) <= tolerance / (2 + tolerance)
+
+
 def entity_prominence(cat: Catalogue, follow: float = 0.85, tolerance: float = 0.002) -> DataFrame:
     """How central each entity is: PageRank over shared nominations, within ``tolerance`` of the exact values.
 
     In multiples of the least prominence, an entity's value is 1 plus
     ``follow`` times what its neighbours pass on. Since the network has no
     direction, Chebyshev's iteration solves this in about a third of the
-    rounds that plain repetition takes. If a round changes no value by more
-    than ``tolerance``, every value is within that share of the solution.
+    rounds that plain repetition takes. It ends when no round could change an
+    entity by more than a share of its value, so very prominent entities, whose
+    values grow with the catalogue, don't add rounds (see ``_close_enough``).
     """
     links = counted_links(cat)
     sizes = links.groupBy("nomination_id").agg((F.count(F.lit(1)) - 1).alias("others"))
@@ -72,23 +85,25 @@ def entity_prominence(cat: Catalogue, follow: float = 0.85, tolerance: float = 0
         return entities.select("entity_id", F.lit(0.0).alias("prominence"))
     least = (1 - follow) / (total - follow * alone)
     links = stored(others.where(F.col("others") > 0).select("entity_id", "nomination_id"), "prominence")
-    hot = _hot_entities(links)
+    by_entity, by_nomination = DealtRows(links, "entity_id", "links"), DealtRows(links, "nomination_id", "links")
 
     state = entities.where(F.col("weight") > 0).select("*", F.lit(1.0).alias("value"), F.lit(0.0).alias("last"))
     step = 1.0
     while True:
         passed = state.select("entity_id", (F.col("value") / F.col("weight")).alias("passed"))
-        pooled = skew_join(links, passed, "entity_id", hot=hot).groupBy("nomination_id").agg(F.sum("passed").alias("pool"))
-        received = links.join(pooled, "nomination_id").groupBy("entity_id").agg(F.sum("pool").alias("pool"))
+        pooled = by_entity.join(passed).groupBy("nomination_id").agg(F.sum("passed").alias("pool"))
+        received = by_nomination.join(pooled).groupBy("entity_id").agg(F.sum("pool").alias("pool"))
         own = F.col("value") / F.col("weight") * F.col("shared")
         moved = (state.join(received, "entity_id")
                  .withColumn("next", 1 + follow * (F.col("pool") - own))
                  .select("entity_id", "weight", "shared", (F.lit(step) * (F.col("next") - F.col("last")) + F.col("last"))
                          .alias("new"), F.col("value").alias("last"), F.abs(F.col("next") - F.col("value")).alias("change")))
         state = stored(moved, "prominence").withColumnRenamed("new", "value")
-        if (state.agg(F.max("change")).first()[0] or 0.0) <= tolerance:
+        if _close_enough(state, follow, tolerance):
             break
         step = 1 / (1 - follow ** 2 / 2) if step == 1.0 else 1 / (1 - follow ** 2 * step / 4)
+    by_entity.forget()
+    by_nomination.forget()
     # The last round measured the values before it.
     values = state.select("entity_id", F.col("last").alias("value"))
     return (entities.join(values, "entity_id", "left")

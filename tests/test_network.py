@@ -6,8 +6,10 @@ from dataclasses import replace
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from laurel import jobs
+from laurel.operators.skew import DealtRows
 from laurel.plans import network
 from laurel.sources.tables import Catalogue
 
@@ -100,3 +102,19 @@ def test_prominence_of_those_alone_and_of_a_star(spark, data_root):
     assert max(abs(got[e] / p - 1) for e, p in want.items()) < 0.002
     assert got["one"] == got["two"] == min(got.values())
     assert network.entity_prominence(made_up(spark, data_root, [{"one"}])).first()["prominence"] == pytest.approx(1)
+
+
+def test_dealt_rows_stay_in_place_when_values_join_them(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") < 1000, F.lit(-1)).otherwise(F.col("id") % 500).alias("key"), "id")
+    values = spark.range(-1, 400).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    dealt = DealtRows(rows, "key", "dealt")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = dealt.join(values)
+        to_rows = joined._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")[2].partition("FileScan")[0]
+        assert to_rows and "Exchange" not in to_rows
+        assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, rows.join(values, "key").collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        dealt.forget()
