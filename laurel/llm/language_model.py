@@ -56,19 +56,19 @@ def word_units(tokens: int) -> int:
     return max(FREQUENT, int(tokens ** 0.4))
 
 
-class Units(dict):
-    """Unit of each word (as bytes), remembered up to a bound; ``own`` has those of frequent words by code."""
+class Ranks(dict):
+    """Rank of each common word (as bytes), and -1 less its class for any other; remembered up to a bound."""
 
-    def __init__(self, own: dict[int, int]) -> None:
+    def __init__(self, ranks: dict[int, int]) -> None:
         super().__init__()
-        self.own = own
+        self.ranks = ranks
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        unit = self.own.get(CODES[word])
-        unit = self[word] = _class_of(word) if unit is None else unit
-        return unit
+        rank = self.ranks.get(CODES[word])
+        rank = self[word] = -1 - _class_of(word) if rank is None else rank
+        return rank
 
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
@@ -98,10 +98,14 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.min("class").alias("class"), F.sum("n").alias("n")))
 
 
-def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add ``values`` to rows of ``matrix``, some of them repeated; numpy is much faster at this in one dimension."""
-    places = rows[..., None] * matrix.shape[1] + np.arange(matrix.shape[1])
-    np.add.at(matrix.reshape(-1), places.ravel(), values.ravel())
+def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` in order, and for each the sum of its ``values`` (an even number of 32-bit columns)."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    # Two columns add up as one complex number, in half the time.
+    pairs = values.view(np.complex64).take(order, 0)
+    return rows[first], np.add.reduceat(pairs, first, axis=0).view(np.float32)
 
 
 class LogBilinear:
@@ -115,7 +119,7 @@ class LogBilinear:
         values = np.concatenate([random.normal(0, 0.1, (2 * units + 1) * SIZE), np.full(CONTEXT * SIZE, 1 / CONTEXT),
                                  np.log(self.shares)])
         # All parameters, and below them the sums of their squared gradients.
-        self.state = np.stack([values, np.full(len(values), 1e-3)]).astype(np.float32)
+        self.state = np.stack([values, np.full(len(values), 1e-5)]).astype(np.float32)
 
     def parts(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Views of ``values``: input vectors, output vectors, weights of the places, biases."""
@@ -123,60 +127,96 @@ class LogBilinear:
         inputs, outputs, places, bias = np.split(values, np.cumsum([(units + 1) * SIZE, units * SIZE, CONTEXT * SIZE]))
         return inputs.reshape(-1, SIZE), outputs.reshape(-1, SIZE), places.reshape(-1, SIZE), bias
 
-    def contexts(self, units: np.ndarray) -> np.ndarray:
-        """The units before each token, nearest first."""
-        padded = np.r_[np.full(CONTEXT, len(self.shares)), units]
-        return np.stack([padded[CONTEXT - i - 1:len(padded) - i - 1] for i in range(CONTEXT)], 1)
-
-    def train(self, texts: list[np.ndarray], random: np.random.Generator, noise: int = 25, batch: int = 512,
-              rate: float = 0.1) -> None:
-        """Noise-contrastive estimation: tell each token from ``noise`` draws of the unigram distribution."""
-        context = np.concatenate([self.contexts(t) for t in texts])
-        target = np.concatenate(texts)
-        values, squares = self.state
-        inputs, outputs, places, bias = self.parts(values)
-        step = np.empty_like(values)
-        to_inputs, to_outputs, to_places, to_bias = self.parts(step)
+    def blocks(self, texts: list[np.ndarray], size: int) -> np.ndarray:
+        """The texts end to end in rows of ``size`` tokens, each after the ``CONTEXT`` tokens before it.
+
+        The unit of the places before a text stands between texts and fills the last row.
+        """
+        gap = np.full(CONTEXT, len(self.shares), np.int32)
+        tokens = np.concatenate([part for text in texts for part in (gap, text)])
+        tokens = np.r_[tokens, np.full((CONTEXT - len(tokens)) % size, len(self.shares), np.int32)]
+        return np.lib.stride_tricks.sliding_window_view(tokens, size + CONTEXT)[::size]
+
+    @staticmethod
+    def expected(before: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What the vectors ``before`` each token of a block add up to, the nearest weighted by the first place."""
+        return sum(before[:, CONTEXT - 1 - i:-1 - i] * places[i] for i in range(CONTEXT))
+
+    def train(self, texts: list[np.ndarray], random: np.random.Generator, noise: int = 25, block: int = 128,
+              blocks: int = 16, rate: float = 0.1) -> None:
+        """Noise-contrastive estimation: tell each token from ``noise`` draws of the unigram distribution.
+
+        A step takes ``blocks`` blocks from all over the texts. The tokens of a block share their draws.
+        """
+        units = len(self.shares)
+        inputs, outputs, places, bias = self.parts(self.state[0])
+        squares = self.parts(self.state[1])
         log_noise = np.log(self.shares * noise).astype(np.float32)
         reach = np.cumsum(self.shares)
-        order = random.permutation(len(target))
-        for at in range(0, len(order), batch):
-            rows = order[at:at + batch]
-            before, right = inputs[context[rows]], target[rows]
-            hidden = (before * places).sum(1)
-            drawn = np.minimum(np.searchsorted(reach, random.random(noise), side="right"), len(reach) - 1)
+        tokens = self.blocks(texts, block)
+
+        def move(values: np.ndarray, sums: np.ndarray, rows: np.ndarray | slice, step: np.ndarray) -> None:
+            total = sums[rows] + step * step
+            sums[rows] = total
+            values[rows] -= rate * step / np.sqrt(total)
+
+        order = random.permutation(len(tokens))
+        for at in range(0, len(order), blocks):
+            part = tokens[order[at:at + blocks]]
+            before, right = inputs.take(part, 0), part[:, CONTEXT:]
+            real = (right < units).astype(np.float32)
+            right = np.minimum(right, units - 1)
+            drawn = np.minimum(np.searchsorted(reach, random.random((len(part), noise)), side="right"), units - 1)
+            hidden, ahead = self.expected(before, places), outputs.take(right, 0)
+            other, offset = outputs.take(drawn, 0), bias - log_noise
             # Probability that a token is data, minus whether it is: the gradient of each score.
-            good = -1 / (1 + np.exp((hidden * outputs[right]).sum(1) + bias[right] - log_noise[right]))
-            bad = 1 / (1 + np.exp(log_noise[drawn] - hidden @ outputs[drawn].T - bias[drawn]))
-            back = good[:, None] * outputs[right] + bad @ outputs[drawn]
-            step[:] = 0
-            _add_rows(to_inputs, context[rows], back[:, None] * places)
-            _add_rows(to_outputs, right, good[:, None] * hidden)
-            _add_rows(to_outputs, drawn, bad.T @ hidden)
-            to_places += (before * back[:, None]).sum(0)
-            np.add.at(to_bias, right, good)
-            np.add.at(to_bias, drawn, bad.sum(0))
-            step /= len(rows)
-            squares += step * step
-            values -= rate * step / np.sqrt(squares)
-
-    def log_probability(self, units: np.ndarray) -> float:
-        """Sum of the natural log probabilities of a text's units."""
-        total = 0.0
+            good = -real / (1 + np.exp(np.einsum("bij,bij->bi", hidden, ahead) + offset.take(right)))
+            bad = hidden @ other.transpose(0, 2, 1) + offset.take(drawn)[:, None]
+            bad = real[..., None] / (1 + np.exp(-bad))
+            back = bad @ other + good[..., None] * ahead
+            # One row for each token and each draw: the steps of its input vector, output vector and bias.
+            steps = np.zeros((part.size + drawn.size, 2 * SIZE + 2), np.float32)
+            seen, noisy = steps[:part.size].reshape(*part.shape, -1), steps[part.size:].reshape(*drawn.shape, -1)
+            to_places = np.empty_like(places)
+            for i in range(CONTEXT):
+                place = slice(CONTEXT - 1 - i, -1 - i)
+                seen[:, place, :SIZE] += back * places[i]
+                to_places[i] = np.einsum("bij,bij->j", before[:, place], back)
+            seen[:, CONTEXT:, SIZE:-2], seen[:, CONTEXT:, -2] = hidden * good[..., None], good
+            noisy[..., SIZE:-2], noisy[..., -2] = bad.transpose(0, 2, 1) @ hidden, bad.sum(1)
+            rows, steps = _sums_by_row(np.r_[part.ravel(), drawn.ravel()].astype(np.min_scalar_type(units)), steps)
+            size = max(1.0, real.sum())
+            steps /= size
+            move(inputs, squares[0], rows, steps[:, :SIZE])
+            move(places, squares[2], slice(None), to_places / size)
+            known = np.searchsorted(rows, units)
+            move(outputs, squares[1], rows[:known], steps[:known, SIZE:-2])
+            move(bias, squares[3], rows[:known], steps[:known, -2])
+
+    def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Sum of the binary log probabilities of each text's units."""
         inputs, outputs, places, bias = self.parts(self.state[0])
-        context, ones = self.contexts(units), np.ones(len(bias), np.float32)
-        # The bias is one more component, whose partner is always 1.
-        outputs = np.c_[outputs, bias].T
-        rows = 2**18 // len(bias) + 1  # scores that stay in the processor's cache
-        for at in range(0, len(units), rows):
-            hidden = (inputs[context[at:at + rows]] * places).sum(1)
-            scores = np.c_[hidden, ones[:1].repeat(len(hidden))] @ outputs
-            top = scores.max(1, keepdims=True)
-            if np.abs(top).max() > 60:  # near the end of what exp can take
-                scores -= top
-            right = scores[np.arange(len(scores)), units[at:at + rows]]
-            total += float((right - np.log(np.exp(scores, out=scores) @ ones)).sum(dtype=np.float64))
-        return total
+        # The bias is one more component, whose partner is always 1. Powers of 2 are faster than those of e.
+        outputs = (np.c_[outputs, bias] / np.log(2)).astype(np.float32)
+        across, ones = outputs.T.copy(), np.ones(len(bias), np.float32)
+        found = []
+        for part in self.blocks(texts, 2**13):
+            hidden = np.c_[self.expected(inputs.take(part, 0)[None], places)[0], np.ones(2**13, np.float32)]
+            right = np.einsum("ij,ij->i", hidden, outputs.take(np.minimum(part[CONTEXT:], len(bias) - 1), 0))
+            rows = 2**18 // len(bias) + 1  # scores that stay in the processor's cache
+            for at in range(0, len(hidden), rows):
+                scores = hidden[at:at + rows] @ across
+                with np.errstate(over="ignore"):
+                    total = np.exp2(scores, out=scores) @ ones
+                if np.isfinite(total).all() and total.all():
+                    found.append(right[at:at + rows] - np.log2(total))
+                else:  # beyond what exp2 can take
+                    scores = hidden[at:at + rows] @ across
+                    top = scores.max(1)
+                    found.append(right[at:at + rows] - top - np.log2(np.exp2(scores - top[:, None]) @ ones))
+        sizes = np.array([len(t) for t in texts])
+        starts = np.cumsum(sizes + CONTEXT) - sizes - CONTEXT
+        return np.add.reduceat(np.r_[*found, 0.0], np.c_[starts, starts + sizes].ravel())[::2]
 
 
 def train_on_all(model: LogBilinear, coded: DataFrame, passes: int = PASSES) -> None:
@@ -186,9 +226,10 @@ def train_on_all(model: LogBilinear, coded: DataFrame, passes: int = PASSES) ->
         for batch in batches:
             for n, state in zip(batch.column("tokens"), batch.column("state"), strict=True):
                 tokens += n.as_py()
-                total += np.frombuffer(state.as_py()) * n.as_py()
+                total += np.frombuffer(state.as_py(), np.float32) * float(n.as_py())
         if tokens:
-            yield pa.RecordBatch.from_pydict({"part": [0], "tokens": [tokens], "state": [(total / tokens).tobytes()]})
+            mean = (total / tokens).astype(np.float32)
+            yield pa.RecordBatch.from_pydict({"part": [0], "tokens": [tokens], "state": [mean.tobytes()]})
 
     for turn in range(passes):
         def learn(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
@@ -205,13 +246,13 @@ def train_on_all(model: LogBilinear, coded: DataFrame, passes: int = PASSES) ->
                         texts, size = [], 0
             if tokens:
                 yield pa.RecordBatch.from_pydict({"part": [part], "tokens": [tokens],
-                                                  "state": [model.state.astype(float).tobytes()]})
+                                                  "state": [model.state.tobytes()]})
 
         schema = "part long, tokens long, state binary"
         sums = coded.mapInArrow(learn, schema).repartition(SUMS, "part").mapInArrow(add, schema).collect()
         if sums:
-            model.state = np.average([np.frombuffer(r["state"]) for r in sums], 0, [r["tokens"] for r in sums]).astype(
-                np.float32).reshape(2, -1)
+            states = [np.frombuffer(r["state"], np.float32) for r in sums]
+            model.state = np.average(states, 0, [r["tokens"] for r in sums]).astype(np.float32).reshape(2, -1)
 
 
 def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
@@ -232,17 +273,20 @@ def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
     for name, pair in classes.items():
         mass[name] = pair
     np.subtract.at(mass, frequent["class"].to_numpy(int), np.stack([frequent["n"], np.ones(len(frequent))], 1))
-    unit_of = Units({int(c) % 2**64: CLASSES + i for i, c in enumerate(frequent["code"])})
-    # Logarithms of the smoothed counts, taken once per word and not once per token.
-    log_of = dict(zip((int(c) % 2**64 for c in common["code"]), np.log10(common["n"].to_numpy(float) + 0.5).tolist(),
-                      strict=True))
+    ranks = Ranks({int(c) % 2**64: i for i, c in enumerate(common["code"])})
+    # By rank, and from the end by class: each word's unit, and the logarithm of its smoothed count.
+    unit_of = np.r_[common["class"].to_numpy(np.int32), np.arange(CLASSES, dtype=np.int32)[::-1]]
+    unit_of[:len(frequent)] = CLASSES + np.arange(len(frequent))
+    log_of = np.r_[np.log10(common["n"].to_numpy(float) + 0.5), np.zeros(CLASSES)]
     model = LogBilinear(np.r_[mass[:, 0] + 0.5, frequent["n"]])
     within = np.log10(mass[:, 0] + 0.5 * (mass[:, 1] + 1))
     base = np.log10(tokens + 0.5 * (distinct + 1))
+    # What a word adds to its unit's score: words in a class have a share of it, frequent ones are their unit.
+    share_of = np.where(unit_of < CLASSES, log_of - within[np.minimum(unit_of, CLASSES - 1)], 0)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            coded = [unit_of.of([*words_of(t.as_py()), END]).tobytes() for t in batch.column("text")]
+            coded = [unit_of[ranks.of([*words_of(t.as_py()), END])].tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("deal"), pa.array(coded, pa.binary())], names=["deal", "units"])
 
     # Dealt at random, so that every task sees all kinds of documents.
@@ -255,20 +299,18 @@ def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
         row = (TaskContext.get().partitionId()) << 33
         for batch in batches:
             out: list[tuple] = []
+            units: list[np.ndarray] = []
             for text in batch.column("text"):
                 words = [*words_of(text.as_py()), END]
-                codes, unit = [CODES[w] for w in words], unit_of.of(words)
-                logs = [log_of.get(c) for c in codes]
-                rare = Counter(c for c, log in zip(codes, logs, strict=True) if log is None)
-                seen = np.array([log for log in logs if log is not None])
-                # Words in a class also have a share of it; frequent ones are their unit.
-                single = unit >= CLASSES
-                shares = (np.array([log or 0.0 for log in logs])[~single].sum() - within[unit[~single]].sum())
-                out.append((row, len(codes), len(seen), float(seen.sum()) - base * len(codes),
-                            model.log_probability(unit) / np.log(10) + float(shares),
-                            [c - 2**64 if c >= 2**63 else c for c in rare], list(rare.values())))
+                rank = ranks.of(words)
+                units.append(unit_of[rank])
+                rare = Counter(CODES[words[i]] for i in np.flatnonzero(rank < 0))
+                out.append((row, len(words), len(words) - rare.total(), float(log_of[rank].sum()) - base * len(words),
+                            float(share_of[rank].sum()), [c - 2**64 if c >= 2**63 else c for c in rare], list(rare.values())))
                 row += 1
             columns = list(zip(*out, strict=True)) or [[]] * 7
+            if units:
+                columns[4] = np.array(columns[4]) + model.log_probabilities(units) * np.log10(2)
             types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("learned"),

@@ -5,11 +5,12 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from laurel.llm.language_id import identify_language, learn_languages
-from laurel.llm.language_model import score_documents, word_units
+from laurel.llm.language_model import CONTEXT, LogBilinear, score_documents, word_units
 from laurel.llm.mixing import mix_sources, repeat_as_mixed, word_count
 from laurel.llm.passages import remove_repeated_passages
 from laurel.llm.pieces import PieceEncoder, encode_and_decode
@@ -170,3 +171,20 @@ def test_language_model_learns_from_every_document(spark):
     got = score_documents(table, F.col("doc_id") < 5000).where("doc_id = 5000").first()
     assert got["score"] > got["base_score"] + 5
     assert word_units(10**10) > word_units(10**8) > word_units(10**6)
+
+
+def test_language_model_probabilities_of_many_texts_at_once():
+    random = np.random.default_rng(0)
+    texts = [random.integers(0, 79, n).astype(np.int32) for n in (1, 3, 9000, 2, 8188, 1)]
+    for scale in (1, 300):  # the larger one takes scores beyond the range of 32-bit powers
+        model = LogBilinear(np.arange(1, 80.))
+        model.state[0] *= scale
+        inputs, outputs, places, bias = model.parts(model.state[0].astype(float))
+        want = []
+        for text in texts:
+            before = np.r_[np.full(CONTEXT, 79), text]
+            hidden = sum(inputs[before[CONTEXT - 1 - i:-1 - i]] * places[i] for i in range(CONTEXT))
+            scores = hidden @ outputs.T + bias
+            scores -= scores.max(1, keepdims=True)
+            want.append((scores[np.arange(len(text)), text] - np.log(np.exp(scores).sum(1))).sum() / np.log(2))
+        np.testing.assert_allclose(model.log_probabilities(texts), want, rtol=1e-5)
