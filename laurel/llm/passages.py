@@ -8,7 +8,7 @@ document with a smaller id. The search follows prefix-free parsing:
   trigger wherever they stand. Neighbouring strings with one trigger form a
   phrase, and the phrases of a document are its parse.
 * Each phrase has a digest. A phrase that a smaller document holds too goes as a
-  whole: trigger and digest, 112 bits of hash, tell that without its bytes.
+  whole: trigger and digest, 88 bits of hash, tell that without its bytes.
 * What is left is the first copy of each phrase. It can still repeat in part
   where its trigger has other phrases. Only such phrases travel as bytes: they
   form a dictionary, brought together by trigger.
@@ -44,6 +44,8 @@ SLICE_BYTES = 2**20
 OFTEN = 10_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PHRASE = ["trigger", "doc_id", "tag", "start", "stop", "phrase"]
+CUT_BITS = 24  # 40 bits of a trigger are enough to meet by: a chance meeting only costs a comparison
+SHARED_BITS = 2**16 - 1  # of a digest: those it has from its trigger, which need not be sent twice
 PLACE_BITS = np.uint64(28)  # of a position within a slice
 
 
@@ -92,7 +94,8 @@ def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     for start in (first, first + GRAM, first + 2 * GRAM, last + 2, last + 2 + GRAM, last + 2 + 2 * GRAM):
         digest = (digest ^ code[start]) * MIX
         digest ^= digest >> np.uint64(32)
-    return code[owner[first]], text[first], first, last, digest
+    trigger, shared = code[owner[first]], np.uint64(SHARED_BITS)
+    return trigger, text[first], first, last, (digest & ~shared) | (trigger >> np.uint64(CUT_BITS) & shared)
 
 
 def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +106,9 @@ def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.lexsort((digest, text))
             trigger, text, digest = trigger[order], text[order], digest[order]
             new = np.r_[True, (np.diff(text) != 0) | (digest[1:] != digest[:-1])][:len(text)]
-            # 48 bits of a trigger are enough to meet by, and take less to shuffle: a chance meeting only costs a comparison.
+            # The digest has the other 16 bits of the trigger.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digest[new].view(np.int64)), pa.array((trigger[new] >> np.uint64(16)).view(np.int64)),
+                [pa.array(digest[new].view(np.int64)), pa.array((trigger[new] >> np.uint64(CUT_BITS + 16)).view(np.int64)),
                  pa.array(ids[at + text[new]])], names=["digest", "trigger", "doc_id"])
 
 
@@ -158,7 +161,7 @@ def _shared_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             end = gone[np.r_[new[1:], True][:len(gone)]]
             gone = gone[new]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(trigger[gone].view(np.int64)), pa.array(ids[at + text[gone]]), pa.array(tags[at + text[gone]]),
+                [pa.array(trigger[gone].view(np.int64) & -2**CUT_BITS), pa.array(ids[at + text[gone]]), pa.array(tags[at + text[gone]]),
                  pa.array(first[gone] - begins[text[gone]]), pa.array(last[end] + LENGTH - begins[text[gone]]),
                  pa.nulls(len(gone), pa.binary())], names=PHRASE)
             often = common[compared]
@@ -168,7 +171,7 @@ def _shared_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             size = last - first + LENGTH
             buffers = [None, pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.py_buffer(_gather(data, first, size))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(trigger.view(np.int64)), pa.array(ids[at + text]), pa.array(tags[at + text]),
+                [pa.array(trigger.view(np.int64) & -2**CUT_BITS), pa.array(ids[at + text]), pa.array(tags[at + text]),
                  pa.array(first - begins[text]), pa.array(last + LENGTH - begins[text]),
                  pa.Array.from_buffers(pa.binary(), len(first), buffers)], names=PHRASE)
 
@@ -249,14 +252,17 @@ def remove_repeated_passages(docs: DataFrame, often: int = OFTEN) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed)
     and ``kept`` (the remaining bytes, which may cut through characters).
     """
-    # The tag tells apart rows that share an id but not a text.
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("tag"))
+    # The tag tells apart rows that share an id but not a text. It travels with every phrase, so it has 40 bits;
+    # zeros below them compress together with those of the id.
+    tag = F.xxhash64("text").bitwiseAND(F.lit(-2**CUT_BITS)).alias("tag")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", tag)
     known = texts.where(F.col("doc_id").isNotNull())
-    same = Window.partitionBy("trigger")
+    rest = F.col("digest").bitwiseAND(F.lit(SHARED_BITS))
+    same = Window.partitionBy("trigger", "rest")
     first, several = F.col("first") == F.col("doc_id"), F.col("least") < F.col("most")
     shared = (known.select("doc_id", "text").mapInArrow(_triggers, "digest long, trigger long, doc_id long")
-              .repartition("trigger")
-              .withColumn("first", F.min("doc_id").over(Window.partitionBy("trigger", "digest")))
+              .repartition("trigger", rest).withColumn("rest", rest)
+              .withColumn("first", F.min("doc_id").over(Window.partitionBy("trigger", "rest", "digest")))
               .withColumn("least", F.min("digest").over(same)).withColumn("most", F.max("digest").over(same))
               .withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
               .withColumn("often", F.approx_count_distinct("digest").over(same) > often)

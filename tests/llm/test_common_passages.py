@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 
-from laurel.llm.passages import _shared_phrases, phrases, remove_repeated_passages
+from laurel.llm.passages import SHARED_BITS, _shared_phrases, _triggers, phrases, remove_repeated_passages
 
 
 def made_texts(n):
@@ -48,3 +48,14 @@ def test_phrases_of_copies_travel_without_bytes(spark):
     copies = spark.createDataFrame([(i, text) for i in range(40)], "doc_id long, text string").repartition(4)
     left = {r.doc_id: bytes(r.kept) for r in remove_repeated_passages(copies).collect()}
     assert left == {i: b"" if i else text.encode() for i in range(40)}
+
+
+def test_triggers_travel_once():
+    text = "".join(chr(97 + i * i % 23) + str(i) for i in range(300))
+    trigger, _, _, _, digest = phrases(np.frombuffer(text.encode(), np.uint8), np.array([len(text)]))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    rows = pa.Table.from_batches(_triggers(iter([batch]))).to_pylist()
+    # A digest and 24 more bits hold 40 bits of the trigger.
+    met = {r["trigger"] << 16 | r["digest"] & SHARED_BITS for r in rows}
+    assert met == {int(t) >> 24 for t in trigger} and all(r["trigger"] < 2**24 for r in rows)
+    assert len(rows) == len(set(digest.tolist()))
