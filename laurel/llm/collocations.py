@@ -32,6 +32,7 @@ from laurel.session import stored
 SHARD_WORDS = 1_000_000  # words of a shard, which bounds a task's memory
 LONGEST = 4  # words of a phrase
 BITMAP_BITS = 2 ** 27
+SPARE_BITS = 24  # of a pair's code: zeros instead of these take no room in the shuffle, and 40 bits tell pairs apart
 BITMAP_ROW = 2 ** 15  # bits of one row that Spark aggregates
 EMITTED_ROWS = 100_000
 SLICES = 64  # parts in which a language's phrases are ranked before their leaders meet
@@ -186,7 +187,8 @@ def _count_pairs(frequent_words: Callable[[], np.ndarray]) -> Callable:
             index = TwoWayIndex(_merge_ends(np.where(_holds(frequent_words(), codes)[x], x, 0)))
             index.extend("before")
             first, second = index.phrases
-            yield from _emit(["code", "a"], [_pair_codes(codes[first], codes[second]).view(np.int64), index.counts])
+            pairs = _pair_codes(codes[first], codes[second]) << np.uint64(SPARE_BITS)
+            yield from _emit(["code", "a"], [pairs.view(np.int64), index.counts])
     return count
 
 
@@ -240,7 +242,8 @@ def collocations(docs: DataFrame, least: int = 30, keep: int = 2000, inside_perc
     words = words.where(F.col("a") >= least)
     frequent_words = shared(words.select(F.xxhash64("lang", "phrase").alias("code")))
     pairs = (texts.mapInArrow(_count_pairs(frequent_words), "code long, a long")
-             .groupBy("code").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
+             .groupBy("code").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+             .select(F.shiftrightunsigned("code", SPARE_BITS).alias("code")))
     counted = _count_phrases(frequent_words, shared(pairs))
     phrases = stored(texts.mapInArrow(counted, "lang string, phrase string, words int, a long")
                      .groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= least),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from laurel.llm import collocations as module
-from laurel.llm.collocations import TwoWayIndex, collocations, word_codes
+from laurel.llm.collocations import BITMAP_BITS, SPARE_BITS, TwoWayIndex, _count_pairs, collocations, word_codes
 
 SCHEMA = "doc_id long, lang string, text string"
 
@@ -96,3 +96,10 @@ def test_word_codes_are_those_of_spark(spark):
     rows = spark.createDataFrame([("en", w) for w in words], "lang string, word string")
     want = [r[0] for r in rows.select(F.xxhash64("lang", "word")).collect()]
     assert word_codes("en", pa.array(words)).view(np.int64).tolist() == want
+
+
+def test_pairs_travel_as_short_codes():
+    every_word = np.full(BITMAP_BITS // 8, 255, np.uint8)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [" ".join(f"w{i}" for i in range(1000))]})
+    codes = [c for part in _count_pairs(lambda: every_word)(iter([batch])) for c in part.column("code").to_pylist()]
+    assert len(set(codes)) == 999 and not any(c % 2**SPARE_BITS for c in codes)
