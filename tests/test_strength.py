@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from laurel import jobs
+from laurel.plans import strength
 from laurel.plans.strength import nominee_strength
 from laurel.sources.tables import Catalogue
 
@@ -45,6 +46,14 @@ def test_ratings_are_the_best_ones(spark, data_root, folder):
     assert math.hypot(*slopes(got, members, nominations).values()) <= 0.01
 
 
+def test_blocks_and_parts_do_not_change_the_ratings(spark, data_root, monkeypatch):
+    cat = Catalogue.read(spark, f"{data_root}/sf0.001")
+    whole = dict(map(tuple, nominee_strength(cat).collect()))
+    monkeypatch.setattr(strength, "BLOCK_LINKS", 200)
+    monkeypatch.setattr(strength, "PART_LINKS", 300)
+    assert dict(map(tuple, nominee_strength(cat).collect())) == pytest.approx(whole, rel=0.02)
+
+
 def made_up(spark, data_root, nominations, links):
     cat = Catalogue.read(spark, f"{data_root}/sf0.001")
     wanted = spark.createDataFrame(nominations, "nomination_id string, category_edition_id string, won string")
