@@ -7,10 +7,10 @@ that stand before or after them are the interval's entries in the transformed
 text. Counts of all shards are summed; a phrase that is rare in every shard can
 still be frequent in total, so shards drop nothing by their own counts.
 
-Three passes keep the sums small. A phrase is frequent only if its words and
-its word pairs are, so the first pass counts words, the second word pairs by
-their code, and the last indexes only runs of frequent pairs. What is
-frequent reaches the tasks as a bitmap of 16 MB at any size of the corpus. Codes that
+Four passes keep the sums small. A phrase is frequent only if all shorter ones
+in it are, so the first pass counts words, the second word pairs by their code,
+the third triples by their code, in runs of frequent pairs, and only the last
+one writes phrases out. What is frequent reaches the tasks as a bitmap of 16 MB at any size of the corpus. Codes that
 fall together only let a rare phrase be counted in vain: the counts that
 decide are those of the phrases themselves.
 """
@@ -32,7 +32,7 @@ from laurel.session import stored
 SHARD_WORDS = 1_000_000  # words of a shard, which bounds a task's memory
 LONGEST = 4  # words of a phrase
 BITMAP_BITS = 2 ** 27
-SPARE_BITS = 24  # of a pair's code: zeros instead of these take no room in the shuffle, and 40 bits tell pairs apart
+SPARE_BITS = 24  # of the code of a pair or triple: zeros instead of these take no room in the shuffle, and 40 bits tell them apart
 BITMAP_ROW = 2 ** 15  # bits of one row that Spark aggregates
 EMITTED_ROWS = 100_000
 SLICES = 64  # parts in which a language's phrases are ranked before their leaders meet
@@ -165,6 +165,12 @@ class TwoWayIndex:
         kept = [numbers[owner] for numbers in self.phrases]
         self.phrases = [number, *kept] if side == "before" else [*kept, number]
 
+    def keep(self, chosen: np.ndarray) -> None:
+        """Go on with the ``chosen`` phrases only."""
+        self.phrases = [numbers[chosen] for numbers in self.phrases]
+        self.counts = self.counts[chosen]
+        self.interval = {side: starts[chosen] for side, starts in self.interval.items()}
+
 
 def _emit(names: list[str], columns: list) -> Iterator[pa.RecordBatch]:
     table = pa.table(dict(zip(names, columns)))
@@ -192,18 +198,41 @@ def _count_pairs(frequent_words: Callable[[], np.ndarray]) -> Callable:
     return count
 
 
-def _count_phrases(frequent_words: Callable[[], np.ndarray], frequent_pairs: Callable[[], np.ndarray]) -> Callable:
+def _runs(x: np.ndarray, codes: np.ndarray, frequent_pairs: np.ndarray) -> TwoWayIndex:
+    """Index of the runs of frequent pairs."""
+    paired = (x[:-1] > 0) & (x[1:] > 0)
+    paired[paired] = _holds(frequent_pairs, _pair_codes(codes[x[:-1][paired]], codes[x[1:][paired]]))
+    # Cut between words that are no frequent pair, and leave out words without one.
+    x = np.where(np.append(paired, False) | np.append(False, paired), x, 0)
+    return TwoWayIndex(_merge_ends(np.insert(x, np.nonzero(~paired)[0] + 1, 0)))
+
+
+def _triple_codes(codes: np.ndarray, phrases: list[np.ndarray]) -> np.ndarray:
+    first, second, third = (codes[numbers] for numbers in phrases)
+    return _pair_codes(_pair_codes(first, second), third)
+
+
+def _count_triples(frequent_words: Callable[[], np.ndarray], frequent_pairs: Callable[[], np.ndarray]) -> Callable:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, x, words in _shards(batches):
+            codes = word_codes(lang, words)
+            index = _runs(np.where(_holds(frequent_words(), codes)[x], x, 0), codes, frequent_pairs())
+            index.extend("before")
+            index.extend("after")
+            triples = _triple_codes(codes, index.phrases) << np.uint64(SPARE_BITS)
+            yield from _emit(["code", "a"], [triples.view(np.int64), index.counts])
+    return count
+
+
+def _count_phrases(frequent_pairs: Callable[[], np.ndarray], frequent_triples: Callable[[], np.ndarray]) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, x, words in _shards(batches):
             codes = word_codes(lang, words)
-            x = np.where(_holds(frequent_words(), codes)[x], x, 0)
-            paired = (x[:-1] > 0) & (x[1:] > 0)
-            paired[paired] = _holds(frequent_pairs(), _pair_codes(codes[x[:-1][paired]], codes[x[1:][paired]]))
-            # Cut between words that are no frequent pair, and leave out words without one.
-            x = np.where(np.append(paired, False) | np.append(False, paired), x, 0)
-            index = TwoWayIndex(_merge_ends(np.insert(x, np.nonzero(~paired)[0] + 1, 0)))
+            index = _runs(x, codes, frequent_pairs())
             for side in ("before", "after", "before")[:LONGEST - 1]:
                 index.extend(side)
+                for start in range(len(index.phrases) - 2):
+                    index.keep(_holds(frequent_triples(), _triple_codes(codes, index.phrases[start:start + 3])))
                 phrase = pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in index.phrases],
                                                      pa.scalar(" ", words.type))
                 n = len(phrase)
@@ -241,10 +270,14 @@ def collocations(docs: DataFrame, least: int = 30, keep: int = 2000, inside_perc
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     words = words.where(F.col("a") >= least)
     frequent_words = shared(words.select(F.xxhash64("lang", "phrase").alias("code")))
-    pairs = (texts.mapInArrow(_count_pairs(frequent_words), "code long, a long")
-             .groupBy("code").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
-             .select(F.shiftrightunsigned("code", SPARE_BITS).alias("code")))
-    counted = _count_phrases(frequent_words, shared(pairs))
+
+    def frequent(count: Callable) -> Callable[[], np.ndarray]:
+        return shared(texts.mapInArrow(count, "code long, a long")
+                      .groupBy("code").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+                      .select(F.shiftrightunsigned("code", SPARE_BITS).alias("code")))
+
+    frequent_pairs = frequent(_count_pairs(frequent_words))
+    counted = _count_phrases(frequent_pairs, frequent(_count_triples(frequent_words, frequent_pairs)))
     phrases = stored(texts.mapInArrow(counted, "lang string, phrase string, words int, a long")
                      .groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= least),
                      "collocations")

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from laurel.llm import collocations as module
-from laurel.llm.collocations import BITMAP_BITS, SPARE_BITS, TwoWayIndex, _count_pairs, collocations, word_codes
+from laurel.llm.collocations import (BITMAP_BITS, SPARE_BITS, TwoWayIndex, _count_pairs, _count_phrases, collocations,
+                                     word_codes)
 
 SCHEMA = "doc_id long, lang string, text string"
 
@@ -103,3 +104,11 @@ def test_pairs_travel_as_short_codes():
     batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [" ".join(f"w{i}" for i in range(1000))]})
     codes = [c for part in _count_pairs(lambda: every_word)(iter([batch])) for c in part.column("code").to_pylist()]
     assert len(set(codes)) == 999 and not any(c % 2**SPARE_BITS for c in codes)
+
+
+def test_phrases_around_rare_triples_are_not_written_out():
+    every, none = np.full(BITMAP_BITS // 8, 255, np.uint8), np.zeros(BITMAP_BITS // 8, np.uint8)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": ["one two three four five"]})
+    for triples, lengths in ((every, [2, 2, 2, 2, 3, 3, 3, 4, 4]), (none, [2, 2, 2, 2])):
+        parts = _count_phrases(lambda: every, lambda triples=triples: triples)(iter([batch]))
+        assert [n for part in parts for n in part.column("words").to_pylist()] == lengths
