stream_catalogue_load: each merge computes what its tables share once

Symptom: every micro-batch read the batch log once per table and worked out category keys, first rows and entity registrations again for each table it wrote.
Evidence: for a sheet of 8,000 rows in four batches, 195,480 rows were read and 9.5 MB shuffled; with 80,000 rows the run was stopped when the driver passed 1,500 MB.
Fix: the log is read once for all tables, shared frames are kept until the batch is written, so joins know their exact size, and joins with a store that is still empty fall away.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2381 -> 1839 s, shuffle 6.76 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 44.44 -> 21.30 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 252 -> 202 MB; at 6 GB of input CPU 7300 -> 4806 s, shuffle 42.06 -> 21.73 GB, spill 0.00 -> 0.00 GB, read 240.04 -> 127.75 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 1111 -> 541 MB; with hot keys, at 1 GB of input CPU 2691 -> 1780 s, shuffle 6.50 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 42.52 -> 20.51 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 202 MB.

@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 
 from laurel.operators.keep_first import keep_first
 from laurel.operators.numbering import number_rows
-from laurel.operators.skew import fits_broadcast, skew_join
-from laurel.plans.load import (CE_KEY, NOMINATION_COLUMNS, explode_nominees,
+from laurel.operators.skew import fits_broadcast, hot_counts, skew_join
+from laurel.plans.load import (CE_KEY, NOMINATION_COLUMNS, category_keys, explode_nominees,
                                first_nomination_rows, load_works, nomination_id, _generated_id)
 from laurel.sources import batches
 from laurel.sources.schema import LOADED, LOADED_TABLES
@@ -50,7 +50,7 @@ STATE = {
 
 def read_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The committed catalogue tables of an incremental store."""
-    return {name: batches.read(spark, root, name, LOADED[name]) for name in LOADED_TABLES}
+    return batches.read_all(spark, root, {name: LOADED[name] for name in LOADED_TABLES})
 
 
 def _new_keys(batch: DataFrame, stored: DataFrame, on: str | list[str]) -> DataFrame:
@@ -67,6 +67,14 @@ def _new_keys(batch: DataFrame, stored: DataFrame, on: str | list[str]) -> DataF
     return batch.join(stored.select(*cols), cols, "left_anti")
 
 
+def _held(df: DataFrame, cached: list[DataFrame]) -> DataFrame:
+    """``df``, computed now and kept for all its uses; joins are planned by its exact size."""
+    df = df.persist()
+    cached.append(df)
+    df.count()
+    return df
+
+
 def _max_id(df: DataFrame, column: str) -> int:
     value = df.agg(F.max(column)).first()[0]
     return int(value or 0)
@@ -84,9 +92,7 @@ def merge_batch(spark: SparkSession, root: str, rows: DataFrame, origin: str | i
     rows = rows.persist()
     cached: list[DataFrame] = []
     try:
-        stored = {name: batches.read(spark, root, name, schema)
-                  for name, schema in {**LOADED, **STATE}.items()}
-        new = _new_rows(rows, stored, cached)
+        new = _new_rows(rows, batches.read_all(spark, root, {**LOADED, **STATE}), cached)
         batches.write(new, root, batch)
         batches.finish(spark, root, batch, origin)
     finally:
@@ -100,14 +106,15 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
               cached: list[DataFrame] | None = None) -> dict[str, DataFrame]:
     """New rows of every table for one batch.
 
-    Frames that several outputs read (the nominee positions and their
-    resolution) are persisted and listed in ``cached`` for the caller to
-    release after writing.
+    Frames that several outputs read (first rows of ceremonies, category
+    edition keys, nominee positions, new registrations and the resolution of
+    nominees) are persisted and listed in ``cached`` for the caller to release
+    after writing.
     """
     cached = cached if cached is not None else []
     # Editions: first row per new ceremony; a year already kept blocks a later ceremony.
     firsts = keep_first(rows, ["ceremony"], ["sheet_row"], ["year"])
-    new_firsts = _new_keys(firsts, st["_ceremony_first"], "ceremony")
+    new_firsts = _held(_new_keys(firsts, st["_ceremony_first"], "ceremony"), cached)
     new_edition = (keep_first(new_firsts, ["year"], ["sheet_row"], ["ceremony"])
                    .join(st["edition"].select("year"), "year", "left_anti")
                    .select(F.col("ceremony").alias("edition_id"), "year"))
@@ -115,7 +122,8 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
 
     # Categories: new (canonical, class) pairs numbered after the stored ones.
     stored_pairs = st["category"].select(F.col("canonical").alias("canonical_category"), "class")
-    pairs = (rows.groupBy("canonical_category", "class").agg(F.min("sheet_row").alias("first_row"))
+    labels = category_keys(rows)
+    pairs = (labels.groupBy("canonical_category", "class").agg(F.min("sheet_row").alias("first_row"))
              .join(stored_pairs, ["canonical_category", "class"], "left_anti"))
     offset = _max_id(st["category"], "category_id")
     new_category = (number_rows(pairs, ["first_row"], "n")
@@ -124,16 +132,17 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
     all_category = st["category"].unionByName(new_category)
 
     # Category editions: new 4-column keys numbered after the stored ones.
-    tuples = (rows.groupBy(*CE_KEY).agg(F.min("sheet_row").alias("first_row"))
+    tuples = (labels.select(*CE_KEY, F.col("sheet_row").alias("first_row"))
               .join(st["_ce_keys"].select(*CE_KEY), CE_KEY, "left_anti"))
     offset_ce = _max_id(st["category_edition"], "category_edition_id")
     cats = all_category.select("category_id", F.col("canonical").alias("canonical_category"), "class")
-    new_keys = (number_rows(tuples, ["first_row"], "n")
-                .withColumn("category_edition_id", F.col("n") + offset_ce)
-                .join(cats, ["canonical_category", "class"], "left"))
-    new_ce = new_keys.select("category_edition_id", F.col("category").alias("label"), "category_id",
-                             F.col("ceremony").alias("edition_id"))
-    all_keys = st["_ce_keys"].unionByName(new_keys.select(*STATE["_ce_keys"].fieldNames()))
+    # Kept without the category ids: writing the category table would drop what is kept of a plan that reads it.
+    new_keys = _held(number_rows(tuples, ["first_row"], "n")
+                     .select(*CE_KEY, (F.col("n") + offset_ce).alias("category_edition_id")), cached)
+    new_ce = (new_keys.join(cats, ["canonical_category", "class"], "left")
+              .select("category_edition_id", F.col("category").alias("label"), "category_id",
+                      F.col("ceremony").alias("edition_id")))
+    all_keys = st["_ce_keys"].unionByName(new_keys)
 
     # Works: first title per new film id.
     new_work = _new_keys(load_works(rows), st["work"], "work_id")
@@ -142,21 +151,24 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
     positions = explode_nominees(rows).persist()
     cached.append(positions)
     real = positions.where(F.col("raw_id").isNotNull())
-    new_reg = _new_keys(keep_first(real, ["raw_id"], ["sheet_row", "position"], ["name"]),
-                        st["_entity_reg"].select(F.col("entity_id").alias("raw_id")), "raw_id")
+    new_reg = _held(_new_keys(keep_first(real, ["raw_id"], ["sheet_row", "position"], ["name"]),
+                              st["_entity_reg"].select(F.col("entity_id").alias("raw_id")), "raw_id"), cached)
     noid = positions.where(F.col("raw_id").isNull()).withColumn("gen_id", _generated_id())
     noid_names = noid.where(F.col("name").isNotNull()).select("name").distinct()
     stored_reg = st["_entity_reg"].where(F.col("name").isNotNull())
     names_filter = F.broadcast(noid_names) if fits_broadcast(noid_names) else noid_names
     candidates = (stored_reg.join(names_filter, "name", "left_semi")
-                  .select("name", "sheet_row", "position", F.col("entity_id").alias("cid"))
+                  .select("name", "sheet_row", "position", F.col("entity_id").alias("cid"), F.lit(False).alias("idless"))
                   .unionByName(new_reg.where(F.col("name").isNotNull())
-                               .select("name", "sheet_row", "position", F.col("raw_id").alias("cid")))
+                               .select("name", "sheet_row", "position", F.col("raw_id").alias("cid"),
+                                       F.lit(False).alias("idless")))
                   .unionByName(noid.where(F.col("name").isNotNull())
-                               .select("name", "sheet_row", "position", F.col("gen_id").alias("cid"))))
-    best = (candidates.groupBy("name")
-            .agg(F.min(F.struct("sheet_row", "position", "cid")).alias("b"))
-            .select("name", F.col("b.cid").alias("best_id")))
+                               .select("name", "sheet_row", "position", F.col("gen_id").alias("cid"),
+                                       F.lit(True).alias("idless"))))
+    # Only names of nominees without id are looked up below.
+    best = _held(candidates.groupBy("name")
+                 .agg(F.min(F.struct("sheet_row", "position", "cid")).alias("b"), F.bool_or("idless").alias("idless"))
+                 .where("idless").select("name", F.col("b.cid").alias("best_id")), cached)
     noid_resolved = (skew_join(noid, best, "name", "left")
                      .withColumn("entity_id", F.coalesce("best_id", "gen_id")).persist())
     cached.append(noid_resolved)
@@ -167,7 +179,8 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
 
     # Nominations: first row per new nomination id, with its category edition.
     new_nomination = _new_keys(first_nomination_rows(rows), st["nomination"], "nomination_id")
-    new_nomination = skew_join(new_nomination, all_keys, CE_KEY, "left").select(*NOMINATION_COLUMNS)
+    new_nomination = (skew_join(new_nomination, all_keys, CE_KEY, "left", hot=hot_counts(labels, CE_KEY))
+                      .select(*NOMINATION_COLUMNS))
 
     # Links: every position's resolved entity with its row's nomination id.
     resolved = (real.select(F.col("raw_id").alias("entity_id"), "nomination_id")

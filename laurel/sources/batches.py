@@ -69,14 +69,24 @@ def last_snapshot(spark: SparkSession, root: str) -> int:
 
 def read(spark: SparkSession, root: str, table: str, schema: T.StructType, with_batch: bool = False) -> DataFrame:
     """Rows of the finished batches of one table, from the last snapshot on (none when nothing is finished)."""
-    columns = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    return read_all(spark, root, {table: schema}, with_batch)[table]
+
+
+def read_all(spark: SparkSession, root: str, schemas: dict[str, T.StructType],
+             with_batch: bool = False) -> dict[str, DataFrame]:
+    """``read`` for several tables, which all show the same batches."""
     log = _log(spark, root)
     finished = {row["batch"] for row in log if row["finished"]}
-    if finished:
-        first = max((row["batch"] for row in log if row["snapshot"]), default=0)
-        open_batches = sorted({row["batch"] for row in log} - finished)
-        rows = spark.read.schema(columns).parquet(f"{root}/{table}").where(F.col("batch").between(first, max(finished)))
-        rows = rows.where(~F.col("batch").isin(open_batches)) if open_batches else rows
-    else:
-        rows = spark.createDataFrame([], columns)
-    return rows if with_batch else rows.drop("batch")
+    first = max((row["batch"] for row in log if row["snapshot"]), default=0)
+    open_batches = sorted({row["batch"] for row in log} - finished)
+    tables = {}
+    for table, schema in schemas.items():
+        columns = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        if finished:
+            rows = spark.read.schema(columns).parquet(f"{root}/{table}").where(F.col("batch").between(first, max(finished)))
+            rows = rows.where(~F.col("batch").isin(open_batches)) if open_batches else rows
+        else:
+            # The filter tells the optimizer that there are no rows, so joins with them fall away.
+            rows = spark.createDataFrame([], columns).where(F.lit(False))
+        tables[table] = rows if with_batch else rows.drop("batch")
+    return tables

@@ -39,6 +39,48 @@ def test_many_small_batches_equal_full_load(spark, data_root, tmp_path):
     assert_same_tables(spark, root, sheet)
 
 
+# Made up for the tests: rows with missing keys and names, a sheet row that comes twice, a film without a title.
+ODD_ROWS = [
+    (1, 1, "1901", "A", "Best", "BEST", "n1", "Film", "f1", "x", "Ann,Bob", "nm1,?"),
+    (1, 1, "1901", "A", "Best", "BEST", "n1", "Film", "f1", "x", "Ann,Bob", "nm1,?"),
+    (2, None, None, None, None, None, None, None, "f2", None, None, None),
+    (3, 2, "1902", "A", None, "BEST", "n2", "Two", "f2", "y", "Bob", None),
+    (4, 2, "1902", "A", None, "BEST", "n1", None, None, None, ",Cid", "?"),
+    (5, None, None, None, None, None, None, None, "f2", None, None, "nm1,nm2"),
+    (6, 3, "1902", "B", "Best", "BEST", "n2", "Film", "f1", "z", "Bob,Cid,Eve", "nm3,?,?,?"),
+    (7, 2, "1903", "A", "Best", "BEST", "n7", "New", "f7", "z", "Cid,Fay", None),
+]
+
+
+def odd_sheet(spark):
+    from laurel.sources.schema import SHEET
+    names = ["sheet_row", "ceremony", "year", "class", "canonical_category", "category", "nom_id", "film", "film_id",
+             "name", "nominees", "nominee_ids"]
+    return spark.createDataFrame([dict(zip(names, row, strict=True)) for row in ODD_ROWS], SHEET)
+
+
+def test_odd_rows_merge_like_one_full_load(spark, tmp_path):
+    sheet, root = odd_sheet(spark), str(tmp_path / "store")
+    for batch, rows in enumerate(["sheet_row = 1", "sheet_row between 2 and 5", "sheet_row > 5"], 1):
+        incremental.merge_batch(spark, root, sheet.where(rows), batch)
+    assert {name: sorted(map(str, df.collect())) for name, df in incremental.read_tables(spark, root).items()} == {
+        name: sorted(map(str, df.collect())) for name, df in load.normalise(sheet).tables().items()}
+
+
+def test_a_merge_reads_the_batch_log_twice_and_keeps_what_its_tables_share(spark, tmp_path, monkeypatch):
+    from laurel.sources import batches
+    from laurel.sources.schema import LOADED
+    sheet, root, reads = odd_sheet(spark), str(tmp_path / "store"), []
+    log = batches._log
+    monkeypatch.setattr(batches, "_log", lambda *a: reads.append(a) or log(*a))
+    incremental.merge_batch(spark, root, sheet.where("sheet_row <= 3"), 1)
+    assert len(reads) == 2  # for the batch's number and for the stored tables
+    new = incremental._new_rows(sheet.where("sheet_row > 3"),
+                                batches.read_all(spark, root, {**LOADED, **incremental.STATE}))
+    for name in ("entity", "_entity_reg", "_ceremony_first", "_ce_keys", "category_edition"):
+        assert "InMemoryRelation" in new[name]._jdf.queryExecution().withCachedData().toString(), name
+
+
 def stage(df, order, folder, cuts, prefix="piece"):
     bounds = [None] + cuts + [None]
     for i in range(len(bounds) - 1):
