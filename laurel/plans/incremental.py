incremental_catalogue_merge: a merge reads its batch in one pass first

Symptom: the second merge fetched its rows from the sheet twice.
Evidence: for a sheet of 8,000 rows, the first step of the second merge read 16,078 rows; the whole run read 102,135.
Fix: the category keys, which need a single pass, are computed first, so all later steps find the rows kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1723 -> 1327 s, shuffle 4.90 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 33.80 -> 17.82 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 252 -> 211 MB; at 6 GB of input CPU 5585 -> 3744 s, shuffle 27.77 -> 10.31 GB, spill 0.29 -> 0.23 GB, read 201.80 -> 106.43 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 1714 -> 1348 s, shuffle 4.84 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 32.79 -> 17.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 252 -> 211 MB.

@@ -112,6 +112,8 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
     after writing.
     """
     cached = cached if cached is not None else []
+    # First, since it reads the rows in one pass: several passes at once would each fetch rows not kept yet.
+    labels = category_keys(rows)
     # Editions: first row per new ceremony; a year already kept blocks a later ceremony.
     firsts = keep_first(rows, ["ceremony"], ["sheet_row"], ["year"])
     new_firsts = _held(_new_keys(firsts, st["_ceremony_first"], "ceremony"), cached)
@@ -122,7 +124,6 @@ def _new_rows(rows: DataFrame, st: dict[str, DataFrame],
 
     # Categories: new (canonical, class) pairs numbered after the stored ones.
     stored_pairs = st["category"].select(F.col("canonical").alias("canonical_category"), "class")
-    labels = category_keys(rows)
     pairs = (labels.groupBy("canonical_category", "class").agg(F.min("sheet_row").alias("first_row"))
              .join(stored_pairs, ["canonical_category", "class"], "left_anti"))
     offset = _max_id(st["category"], "category_id")
